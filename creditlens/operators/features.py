@@ -203,6 +203,35 @@ def default_rate_by_segment(features: DataFrame,
             .withColumn("default_rate", F.col("defaults") / F.col("applicants")))
 
 
+# DuckDB statement of the default rate by segment over table application_train.
+DEFAULT_RATE_BY_SEGMENT_SQL = """
+WITH a AS (
+  SELECT target, name_education_type,
+         coalesce(occupation_type, 'Unknown') AS occupation_type,
+         abs(days_employed) / 365.0 AS years,
+         CASE WHEN isnan(cnt_fam_members) THEN NULL ELSE cnt_fam_members END AS fam
+  FROM application_train
+),
+b AS (
+  SELECT target, name_education_type, occupation_type,
+         CASE WHEN years >= 0 AND years < 5 THEN '0-5 years' WHEN years >= 5 AND years < 10 THEN '5-10 years'
+              WHEN years >= 10 AND years < 'Infinity'::DOUBLE THEN '10+ years' ELSE 'Unknown' END AS employment_bkt,
+         CASE WHEN fam >= 0 AND fam < 1 THEN '0' WHEN fam >= 1 AND fam < 2 THEN '1'
+              WHEN fam >= 2 AND fam < 3 THEN '2' WHEN fam >= 3 AND fam < 4 THEN '3'
+              WHEN fam >= 4 AND fam < 'Infinity'::DOUBLE THEN '4 or more' ELSE 'Unknown' END AS cnt_fam_members_bkt
+  FROM a
+),
+l AS (
+  SELECT 'name_education_type' AS segment, name_education_type AS level, target FROM b UNION ALL
+  SELECT 'occupation_type', occupation_type, target FROM b UNION ALL
+  SELECT 'employment_bkt', employment_bkt, target FROM b UNION ALL
+  SELECT 'cnt_fam_members_bkt', cnt_fam_members_bkt, target FROM b
+)
+SELECT segment, level, count(*) AS applicants, count(*) FILTER (WHERE target = 1) AS defaults,
+       count(*) FILTER (WHERE target = 1) / count(*) AS default_rate
+FROM l GROUP BY segment, level
+"""
+
 # DuckDB statement of the card-history rollup over table credit_card_balance.
 CARD_HISTORY_ROLLUP_SQL = """
 WITH c AS (

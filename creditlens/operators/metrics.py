@@ -156,33 +156,54 @@ def approx_threshold_sweep(df: DataFrame, group_cols: Sequence[str], score_col:
                            label_col: str = "actual", accuracy: int = 100000) -> DataFrame:
     """Precision, recall and F1 at the 1st..99th approximate score percentiles.
 
-    Thresholds come from one ``percentile_approx`` pass; the counts at each
-    threshold are exact: each row is assigned to the highest threshold it
-    reaches and the 99 per-group counts are summed from the top down.
+    Cut points come from one ``percentile_approx`` pass.  Each row is then
+    assigned the number of cut points at or below its score (its level), and a
+    bounded table of at most 100 levels per group carries the counts.  For
+    percentile q the threshold is the cut value, or the next larger score when
+    that puts the number of rows below the threshold closer to q% of the group
+    (this matters when many rows share one score).  Counts at the chosen
+    threshold are exact.
     """
     probs = [q / 100 for q in range(1, 100)]
     s, y = F.col(score_col), F.col(label_col) == 1
+    g = list(group_cols)
     scored = df.where(s.isNotNull())
-    cuts = scored.groupBy(*group_cols).agg(
-        F.percentile_approx(score_col, probs, accuracy).alias("_cuts"),
-        F.count(F.when(y, True)).alias("P"))
-    # Number of thresholds each score reaches (thresholds are ascending).
-    reached = F.size(F.filter("_cuts", lambda c: c <= s))
-    per_level = (scored.join(cuts.select(*group_cols, "_cuts"), on=list(group_cols))
-                 .groupBy(*group_cols, reached.alias("level"))
-                 .agg(F.count(F.when(y, True)).alias("pos"), F.count(F.when(~y, True)).alias("neg")))
-    qs = cuts.select(*group_cols, "P", F.posexplode("_cuts").alias("i", "threshold"))
-    qs = qs.select(*group_cols, "P", (F.col("i") + 1).alias("q"), "threshold")
-    # Rows at or above threshold q are those reaching at least the first
-    # threshold equal to it; ties between cut points share counts.
-    first_q = (qs.groupBy(*group_cols, "threshold").agg(F.min("q").alias("first_q")))
-    joined = (qs.join(first_q, on=[*group_cols, "threshold"])
-              .join(per_level, on=list(group_cols), how="left")
-              .where(F.col("level").isNull() | (F.col("level") >= F.col("first_q"))))
-    agg = joined.groupBy(*group_cols, "q", "threshold", "P").agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).alias("tp"), F.coalesce(F.sum("neg"), F.lit(0)).alias("fp"))
+    cuts = scored.groupBy(*g).agg(F.percentile_approx(score_col, probs, accuracy).alias("_cuts"),
+                                  F.count(F.when(y, True)).alias("P"), F.count(F.lit(1)).alias("m"))
+    level = F.size(F.filter("_cuts", lambda c: c <= s))
+    at_cut = F.when(F.col("level") > 0, F.element_at("_cuts", F.greatest(F.col("level"), F.lit(1))))
+    levels = (scored.join(cuts.select(*g, "_cuts"), on=g).withColumn("level", level)
+              .groupBy(*g, "level")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.count(F.when(y, True)).alias("pos"),
+                   F.count(F.when(~y, True)).alias("neg"),
+                   F.count(F.when(s == at_cut, True)).alias("eq_cnt"),
+                   F.count(F.when((s == at_cut) & y, True)).alias("eq_pos"),
+                   F.count(F.when((s == at_cut) & ~y, True)).alias("eq_neg"),
+                   F.min(F.when(at_cut.isNull() | (s > at_cut), s)).alias("min_gt")))
+    qs = cuts.select(*g, "P", "m", "_cuts", F.posexplode("_cuts").alias("i", "cut"))
+    qs = qs.select(*g, "P", "m", "_cuts", (F.col("i") + 1).alias("q"), "cut",
+                   F.array_position("_cuts", F.col("cut")).alias("first_q"),
+                   F.size(F.filter("_cuts", lambda c: c <= F.col("cut"))).alias("last_q"))
+    lv = F.col("level")
+    per_q = (qs.join(levels, on=g, how="left").groupBy(*g, "q", "cut", "first_q", "last_q", "P", "m", "_cuts")
+             .agg(F.coalesce(F.sum(F.when(lv < F.col("first_q"), F.col("cnt"))), F.lit(0)).alias("below"),
+                  F.coalesce(F.sum(F.when(lv >= F.col("first_q"), F.col("pos"))), F.lit(0)).alias("tp_a"),
+                  F.coalesce(F.sum(F.when(lv >= F.col("first_q"), F.col("neg"))), F.lit(0)).alias("fp_a"),
+                  F.coalesce(F.max(F.when(lv == F.col("last_q"), F.col("eq_cnt"))), F.lit(0)).alias("eq_cnt"),
+                  F.coalesce(F.max(F.when(lv == F.col("last_q"), F.col("eq_pos"))), F.lit(0)).alias("eq_pos"),
+                  F.coalesce(F.max(F.when(lv == F.col("last_q"), F.col("eq_neg"))), F.lit(0)).alias("eq_neg"),
+                  F.max(F.when(lv == F.col("last_q"), F.col("min_gt"))).alias("min_gt")))
+    target = F.col("q") * F.col("m") / 100.0
+    next_value = F.coalesce(F.col("min_gt"), F.element_at("_cuts", F.least(F.col("last_q") + 1, F.lit(99))))
+    has_next = next_value > F.col("cut")
+    use_next = has_next & (F.abs(F.col("below") + F.col("eq_cnt") - target) < F.abs(F.col("below") - target))
+    chosen = per_q.select(
+        *g, "q", "P",
+        F.when(use_next, next_value).otherwise(F.col("cut")).alias("threshold"),
+        F.when(use_next, F.col("tp_a") - F.col("eq_pos")).otherwise(F.col("tp_a")).alias("tp"),
+        F.when(use_next, F.col("fp_a") - F.col("eq_neg")).otherwise(F.col("fp_a")).alias("fp"))
     tp, fp, P = F.col("tp"), F.col("fp"), F.col("P")
-    return agg.select(
-        *group_cols, F.col("q").cast("int").alias("q"), "threshold", tp.cast("long").alias("tp"),
+    return chosen.select(
+        *g, F.col("q").cast("int").alias("q"), "threshold", tp.cast("long").alias("tp"),
         fp.cast("long").alias("fp"), ratio(tp, tp + fp).alias("precision"), ratio(tp, P).alias("recall"),
         F.when(tp == 0, F.lit(0.0)).otherwise(ratio(2 * tp, tp + fp + P)).alias("f1"))

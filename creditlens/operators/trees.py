@@ -16,17 +16,21 @@ with the compiled paths shipped once as a broadcast variable.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.functions import treeshap
 from creditlens.functions.columns import clean_double, log_positive
 
+# The explanation kernel runs in Python workers.  Shipping it by value lets it
+# run where this package is not installed on the executors.
+cloudpickle.register_pickle_by_value(treeshap)
+
 MAX_NODES = 2_000_000
 
 NODE_SCHEMA = T.StructType([
@@ -123,160 +127,161 @@ def model_input_columns(features: list[str], price_logged: bool = False,
 
 # ---------------------------------------------------------------- scoring
 
-def _tree_expression(nodes: dict[int, Node], node_id: int, inputs: dict[str, Column]) -> Column:
-    node = nodes[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.leaf_value))
-    value = inputs[node.feature]
-    go_left = F.when(value.isNull(), F.lit(bool(node.default_left))).otherwise(
-        value <= F.lit(float(node.threshold)))
-    return F.when(go_left, _tree_expression(nodes, node.left, inputs)).otherwise(
-        _tree_expression(nodes, node.right, inputs))
+def _node_arrays(ensemble: TreeEnsemble) -> dict[str, list]:
+    """The ensemble as flat node arrays; a leaf points to itself so that a walk
+    of fixed depth stays on the leaf it reached."""
+    feature_index = {f: i for i, f in enumerate(ensemble.features)}
+    arrays = {"feature": [], "threshold": [], "left": [], "right": [], "default_left": [],
+              "leaf": [], "roots": []}
+    depth = 0
+    for _, nodes in sorted(ensemble.trees.items()):
+        base = len(arrays["leaf"])
+        order = sorted(nodes)
+        position = {nid: base + i for i, nid in enumerate(order)}
+        arrays["roots"].append(position[0])
+        for nid in order:
+            n = nodes[nid]
+            me = position[nid]
+            if n.is_leaf:
+                arrays["feature"].append(0)
+                arrays["threshold"].append(0.0)
+                arrays["left"].append(me)
+                arrays["right"].append(me)
+                arrays["default_left"].append(True)
+                arrays["leaf"].append(float(n.leaf_value))
+            else:
+                arrays["feature"].append(feature_index[n.feature])
+                arrays["threshold"].append(float(n.threshold))
+                arrays["left"].append(position[n.left])
+                arrays["right"].append(position[n.right])
+                arrays["default_left"].append(bool(n.default_left))
+                arrays["leaf"].append(0.0)
+        depth = max(depth, _depth(nodes, 0))
+    arrays["depth"] = depth
+    return arrays
+
+
+def _depth(nodes: dict[int, Node], node_id: int) -> int:
+    n = nodes[node_id]
+    return 0 if n.is_leaf else 1 + max(_depth(nodes, n.left), _depth(nodes, n.right))
+
+
+def _literal_array(values: list, data_type: str) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast(f"array<{data_type}>")
 
 
 def margin_expression(ensemble: TreeEnsemble, inputs: dict[str, Column]) -> Column:
-    """Sum of the reached leaf of every tree, as one Spark expression."""
-    terms = [_tree_expression(nodes, 0, inputs) for _, nodes in sorted(ensemble.trees.items())]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    """Sum over trees of the leaf each row reaches, as one Spark expression.
+
+    The trees are literal node arrays walked by higher-order functions: an
+    ``aggregate`` over the tree roots, and inside it an ``aggregate`` of fixed
+    depth that moves from node to child.  The expression's size does not grow
+    with the number of trees, so large ensembles stay within the JVM's method
+    size limits.
+    """
+    a = _node_arrays(ensemble)
+    feature = _literal_array(a["feature"], "int")
+    threshold = _literal_array(a["threshold"], "double")
+    left = _literal_array(a["left"], "int")
+    right = _literal_array(a["right"], "int")
+    default_left = _literal_array(a["default_left"], "boolean")
+    leaf = _literal_array(a["leaf"], "double")
+    roots = _literal_array(a["roots"], "int")
+    x = F.array(*[inputs[f] for f in ensemble.features])
+
+    def step(node, _):
+        value = F.get(x, F.get(feature, node))
+        go_left = F.coalesce(value <= F.get(threshold, node), F.get(default_left, node))
+        return F.when(go_left, F.get(left, node)).otherwise(F.get(right, node))
+
+    steps = F.sequence(F.lit(1), F.lit(max(1, a["depth"])))
+    return F.aggregate(roots, F.lit(0.0),
+                       lambda acc, root: acc + F.get(leaf, F.aggregate(steps, root, step)))
 
 
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+CASE_NODE_LIMIT = 4000
+TREES_PER_COLUMN = 10
+
+
+def _case_tree(nodes: dict[int, Node], node_id: int, names: dict[str, str]) -> Column:
+    node = nodes[node_id]
+    if node.is_leaf:
+        return F.lit(float(node.leaf_value))
+    value = F.col(names[node.feature])
+    go_left = F.coalesce(value <= F.lit(float(node.threshold)), F.lit(bool(node.default_left)))
+    return F.when(go_left, _case_tree(nodes, node.left, names)).otherwise(
+        _case_tree(nodes, node.right, names))
+
+
+def with_margin(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,
+                keep: list[str] | None = None) -> DataFrame:
+    """Adds ``margin``, the sum over trees of the leaf each row reaches.
+
+    The model inputs are projected once; each tree becomes a nested ``CASE``
+    over them, ten trees per column, which compiles into whole-stage generated
+    code.  Ensembles above ``CASE_NODE_LIMIT`` nodes use the array walk of
+    ``margin_expression`` instead, whose size does not grow with the model.
+    """
+    inputs = model_input_columns(ensemble.features, price_logged)
+    names = {f: f"_in{i}" for i, f in enumerate(ensemble.features)}
+    kept = list(keep or df.columns)
+    staged = df.select(*kept, *[inputs[f].alias(names[f]) for f in ensemble.features])
+    size = sum(len(t) for t in ensemble.trees.values())
+    if size > CASE_NODE_LIMIT:
+        margin = margin_expression(ensemble, {f: F.col(n) for f, n in names.items()})
+        return staged.withColumn("margin", margin).drop(*names.values())
+    trees_ = [_case_tree(nodes, 0, names) for _, nodes in sorted(ensemble.trees.items())]
+    parts = []
+    for start in range(0, len(trees_), TREES_PER_COLUMN):
+        total = trees_[start]
+        for t in trees_[start + 1:start + TREES_PER_COLUMN]:
+            total = total + t
+        parts.append(total.alias(f"_part{start}"))
+    partial = staged.select(*kept, *parts)
+    part_names = [f"_part{start}" for start in range(0, len(trees_), TREES_PER_COLUMN)]
+    margin = F.col(part_names[0])
+    for name in part_names[1:]:
+        margin = margin + F.col(name)
+    return partial.withColumn("margin", margin).drop(*part_names)
+
+
 def score(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,
           keep: list[str] | None = None, cutoff: float = 0.5, inclusive: bool = False) -> DataFrame:
     """Adds ``margin``, ``probability`` and ``prediction`` to ``df``.
 
     ``prediction`` is 1 when probability > cutoff, or >= cutoff with ``inclusive``.
     """
-    inputs = model_input_columns(ensemble.features, price_logged)
-    margin = margin_expression(ensemble, inputs)
-    base = df.select(*(keep or df.columns), margin.alias("margin"))
+    base = with_margin(df, ensemble, price_logged, keep)
     probability = sigmoid(F.col("margin"))
     hit = probability >= F.lit(cutoff) if inclusive else probability > F.lit(cutoff)
     return (base.withColumn("probability", probability)
             .withColumn("prediction", F.when(hit, F.lit(1)).otherwise(F.lit(0))))
 
 
-# ---------------------------------------------------------------- TreeSHAP
-
-@dataclass
-class _CompiledTree:
-    leaf_value: np.ndarray      # (L,)
-    feature: np.ndarray         # (L, D) feature index per unique path feature, -1 = padding
-    zero: np.ndarray            # (L, D) cover fraction of the path through that feature
-    weights: np.ndarray         # (L, D) Shapley weight k!(d-k-1)!/d! by subset size k
-    cond_slot: np.ndarray       # (C,) flat index l*D+p of each path condition
-    cond_feature: np.ndarray    # (C,) feature index of the condition
-    cond_threshold: np.ndarray  # (C,)
-    cond_left: np.ndarray       # (C,) True when the path goes left at that node
-    cond_default_left: np.ndarray
-
-
-def _compile(ensemble: TreeEnsemble, feature_order: list[str]) -> list[_CompiledTree]:
-    index = {f: i for i, f in enumerate(feature_order)}
-    compiled = []
+def _paths(ensemble: TreeEnsemble) -> list[list[tuple[float, list[tuple]]]]:
+    """Per tree, per leaf: (leaf value, path of (feature, threshold, went_left,
+    default_left, cover share of the child))."""
+    out = []
     for _, nodes in sorted(ensemble.trees.items()):
         leaves = []
 
         def walk(node_id, path):
             node = nodes[node_id]
             if node.is_leaf:
-                leaves.append((node.leaf_value, list(path)))
+                leaves.append((float(node.leaf_value), list(path)))
                 return
             for child, left in ((node.left, True), (node.right, False)):
-                frac = nodes[child].cover / node.cover if node.cover > 0 else 0.0
-                path.append((node.feature, node.threshold, left, node.default_left, frac))
+                share = nodes[child].cover / node.cover if node.cover > 0 else 0.0
+                path.append((node.feature, float(node.threshold), left, bool(node.default_left), share))
                 walk(child, path)
                 path.pop()
 
         walk(0, [])
-        depth = max(1, max(len({p[0] for p in path}) for _, path in leaves))
-        n_leaves = len(leaves)
-        feat = np.full((n_leaves, depth), -1, dtype=np.int64)
-        zero = np.ones((n_leaves, depth))
-        weights = np.zeros((n_leaves, depth))
-        slots, cfeat, cthr, cleft, cdef = [], [], [], [], []
-        values = np.zeros(n_leaves)
-        for li, (value, path) in enumerate(leaves):
-            values[li] = value
-            order: list[str] = []
-            for f, thr, left, dflt, frac in path:
-                if f not in order:
-                    order.append(f)
-                p = order.index(f)
-                feat[li, p] = index[f]
-                zero[li, p] *= frac
-                slots.append(li * depth + p)
-                cfeat.append(index[f])
-                cthr.append(thr)
-                cleft.append(left)
-                cdef.append(dflt)
-            d = len(order)
-            for k in range(d):
-                weights[li, k] = math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d)
-        compiled.append(_CompiledTree(values, feat, zero, weights, np.array(slots, dtype=np.int64),
-                                      np.array(cfeat, dtype=np.int64), np.array(cthr, dtype=float),
-                                      np.array(cleft, dtype=bool), np.array(cdef, dtype=bool)))
-    return compiled
-
-
-def shap_values(x: np.ndarray, compiled: list[_CompiledTree]) -> np.ndarray:
-    """Path-dependent TreeSHAP for a batch: ``x`` is (n, M) with NaN for missing.
-
-    Per leaf, the tree's expectation given a feature subset S is a product over
-    the leaf's path features j of ``o_j`` (the row satisfies every split on j
-    along the path) when j is in S, else ``z_j`` (the cover share of the path
-    through j's splits).  The Shapley value of such a product game for feature
-    i is ``(o_i - z_i)`` times the weighted sum of elementary symmetric
-    polynomials of the other factors, which is what Algorithm 2 of Lundberg,
-    Erion and Lee (2018) accumulates while walking the tree.  Here the sums are
-    built as polynomial coefficients, vectorized over rows and leaves.
-    """
-    n, m = x.shape
-    out = np.zeros((n, m))
-    isnan = np.isnan(x)
-    for tree in compiled:
-        n_leaves, depth = tree.feature.shape
-        if tree.cond_slot.size:
-            xv = x[:, tree.cond_feature]
-            left = np.where(isnan[:, tree.cond_feature], tree.cond_default_left[None, :],
-                            xv <= tree.cond_threshold[None, :])
-            sat = left == tree.cond_left[None, :]
-            ones = np.ones((n, n_leaves * depth), dtype=bool)
-            # AND over conditions sharing a slot: a slot fails if any condition fails.
-            failed = np.zeros((n, n_leaves * depth), dtype=np.int64)
-            np.add.at(failed.T, tree.cond_slot, (~sat).T.astype(np.int64))
-            ones &= failed == 0
-            one = ones.reshape(n, n_leaves, depth).astype(float)
-        else:
-            one = np.ones((n, n_leaves, depth))
-        valid = tree.feature >= 0
-        one = np.where(valid[None], one, 0.0)
-        zero = tree.zero
-        for i in range(depth):
-            if not valid[:, i].any():
-                continue
-            coeff = np.zeros((n, n_leaves, depth + 1))
-            coeff[..., 0] = 1.0
-            for j in range(depth):
-                if j == i:
-                    continue
-                zj = zero[:, j][None, :, None]
-                oj = one[:, :, j][..., None]
-                shifted = np.zeros_like(coeff)
-                shifted[..., 1:] = coeff[..., :-1]
-                coeff = coeff * zj + shifted * oj
-            weighted = (coeff[..., :depth] * tree.weights[None]).sum(axis=2)
-            phi = tree.leaf_value[None, :] * (one[:, :, i] - zero[None, :, i]) * weighted
-            phi = np.where(valid[None, :, i], phi, 0.0)
-            feats = tree.feature[:, i]
-            for li in np.nonzero(valid[:, i])[0]:
-                out[:, feats[li]] += phi[:, li]
+        out.append(leaves)
     return out
 
 
@@ -287,27 +292,28 @@ def explain(df: DataFrame, ensemble: TreeEnsemble, key_cols: list[str],
     spark = df.sparkSession
     order = feature_order or ensemble.features
     inputs = model_input_columns(order, price_logged)
+    xs = [f"_x{i}" for i in range(len(order))]
+    ss = [f"_s{i}" for i in range(len(order))]
     prepared = df.select(*[F.col(k) for k in key_cols],
-                         F.array(*[inputs[f] for f in order]).alias("values"))
-    compiled = spark.sparkContext.broadcast(_compile(ensemble, order))
-    key_fields = [prepared.schema[k] for k in key_cols]
-    schema = T.StructType([*key_fields,
-                           T.StructField("values", T.ArrayType(T.DoubleType())),
-                           T.StructField("shap", T.ArrayType(T.DoubleType()))])
+                         *[inputs[f].alias(x) for f, x in zip(order, xs)])
+    tables = treeshap.add_pattern_tables(treeshap.compile_paths(_paths(ensemble), order))
+    compiled = spark.sparkContext.broadcast(tables)
+    schema = T.StructType([*prepared.schema.fields,
+                           *[T.StructField(c, T.DoubleType()) for c in ss]])
 
     def run(batches):
-        trees = compiled.value
+        trees_ = compiled.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack([np.asarray(v, dtype=float) for v in pdf["values"]])
-            phi = shap_values(x, trees)
-            out = pdf[key_cols].copy()
-            out["values"] = [[None if np.isnan(v) else float(v) for v in row] for row in x]
-            out["shap"] = [row.tolist() for row in phi]
-            yield out
-
-    return prepared.mapInPandas(run, schema)
+            x = pdf[xs].to_numpy(dtype=float, na_value=np.nan)
+            phi = treeshap.shap_values(x, trees_)
+            for i, c in enumerate(ss):
+                pdf[c] = phi[:, i]
+            yield pdf
+
+    return (prepared.mapInPandas(run, schema)
+            .select(*key_cols, F.array(*xs).alias("values"), F.array(*ss).alias("shap")))
 
 
 def explain_long(df: DataFrame, ensemble: TreeEnsemble, key_cols: list[str],

@@ -4,9 +4,11 @@ feature tables for training and scoring."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.operators import features as feat
 from creditlens.plans import inputs
+from creditlens.schema import LABEL
 
 
 def load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +61,14 @@ def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.default_rate_by_segment(feature_table(spark, data_dir))
+    """Default rate by education, filled occupation, employment and family buckets.
+
+    Every segment is a row feature of the application, so the card history is
+    not read: the feature table has one row per application either way.
+    """
+    apps = inputs.applications(spark, data_dir)
+    rows = feat.row_feature_columns()
+    segments = apps.select(F.col(LABEL), "name_education_type",
+                           *[rows[c].alias(c) for c in ("occupation_type", "employment_bkt",
+                                                        "cnt_fam_members_bkt")])
+    return feat.default_rate_by_segment(segments)
