@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,6 +26,10 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, places: int):
     if v is None:
         return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        t = pd.Timestamp(v)
+        t = t.tz_convert("UTC").tz_localize(None) if t.tzinfo is not None else t
+        return t.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
