@@ -16,6 +16,8 @@ with the compiled paths shipped once as a broadcast variable.
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +33,8 @@ from creditlens.functions.columns import clean_double, log_positive
 # run where this package is not installed on the executors.
 cloudpickle.register_pickle_by_value(treeshap)
 
+log = logging.getLogger("creditlens")
+
 MAX_NODES = 2_000_000
 
 NODE_SCHEMA = T.StructType([
@@ -49,7 +53,7 @@ class Node:
     threshold: float | None
     left: int | None
     right: int | None
-    default_left: bool
+    default_left: bool | None
     cover: float
     leaf_value: float | None
 
@@ -72,34 +76,95 @@ class TreeEnsemble:
             node = Node(int(r["node_id"]), r["feature"], r["threshold"],
                         None if r["left_child"] is None else int(r["left_child"]),
                         None if r["right_child"] is None else int(r["right_child"]),
-                        bool(r["default_left"]) if r["default_left"] is not None else True,
-                        float(r["cover"]), r["leaf_value"])
+                        r["default_left"], float(r["cover"]), r["leaf_value"])
             trees.setdefault(int(r["tree_id"]), {})[node.node_id] = node
-        features = sorted({n.feature for t in trees.values() for n in t.values() if n.feature})
-        ensemble = cls(trees, features)
-        ensemble.validate()
-        return ensemble
-
-    def validate(self) -> None:
-        for tid, nodes in self.trees.items():
-            if 0 not in nodes:
-                raise ValueError(f"tree {tid} has no root node 0")
-            for n in nodes.values():
-                if n.is_leaf:
-                    if n.leaf_value is None:
-                        raise ValueError(f"tree {tid} leaf {n.node_id} has no leaf_value")
-                elif n.left not in nodes or n.right not in nodes:
-                    raise ValueError(f"tree {tid} node {n.node_id} points to a missing child")
+        repairs = _repair(trees)
+        if repairs:
+            log.warning("node table repaired: %s", "; ".join(repairs[:20]))
+        features = sorted({n.feature for t in trees.values() for n in t.values() if not n.is_leaf})
+        return cls(trees, features)
 
     def base_value(self) -> float:
-        """Cover-weighted mean leaf value summed over trees: the expected margin."""
+        """Expected margin: leaf values weighted by the cover share of their paths."""
         total = 0.0
         for nodes in self.trees.values():
-            root = nodes[0].cover
-            total += sum(n.leaf_value * n.cover / root for n in nodes.values() if n.is_leaf)
+            total += sum(value * math.prod(p[4] for p in path)
+                         for value, path in _tree_paths(nodes))
         return total
 
 
+def _repair(trees: dict[int, dict[int, Node]]) -> list[str]:
+    """Make every tree walkable, recording what was changed.
+
+    A split with one usable child sends every row to it, and so does a split
+    without a threshold to its default side; a node without a
+    usable child becomes a leaf (its leaf value, or 0); a leaf without a value
+    is worth 0; a NULL default direction sends NULL values left.  A child is
+    unusable when it is missing from the table, NULL, or an ancestor.
+    """
+    repairs = []
+    for tid, nodes in trees.items():
+        if 0 not in nodes:
+            nodes[0] = Node(0, None, None, None, None, True, 1.0, 0.0)
+            repairs.append(f"tree {tid}: no root, scored as 0")
+
+        def fix(node_id: int, ancestors: frozenset):
+            n = nodes[node_id]
+            if n.feature is not None:
+                usable = [c for c in (n.left, n.right) if c is not None and c in nodes and c not in ancestors
+                          and c != node_id]
+                left_ok = n.left in usable
+                right_ok = n.right in usable
+                if not usable:
+                    repairs.append(f"tree {tid} node {node_id}: no usable child, made a leaf")
+                    n.feature = None
+                elif not (left_ok and right_ok):
+                    only = n.left if left_ok else n.right
+                    repairs.append(f"tree {tid} node {node_id}: one usable child")
+                    n.left = n.right = only
+                if n.feature is not None and n.default_left is None:
+                    n.default_left = True
+                    repairs.append(f"tree {tid} node {node_id}: no default direction, NULL goes left")
+                if n.feature is not None and n.left != n.right and (
+                        n.threshold is None or math.isnan(n.threshold)):
+                    n.left = n.right = n.left if n.default_left else n.right
+                    repairs.append(f"tree {tid} node {node_id}: no threshold, rows go the default way")
+            if n.feature is None:
+                if n.leaf_value is None:
+                    n.leaf_value = 0.0
+                    repairs.append(f"tree {tid} node {node_id}: leaf without value, 0")
+                return
+            for child in {n.left, n.right}:
+                fix(child, ancestors | {node_id})
+
+        fix(0, frozenset())
+    return repairs
+
+
+def _tree_paths(nodes: dict[int, Node]) -> list[tuple[float, list[tuple]]]:
+    """Leaves reachable from the root, each with its path of
+    (feature, threshold, went_left, default_left, cover share of the child).
+    A split whose two branches lead to the same node is no split at all."""
+    leaves = []
+
+    def walk(node_id, path):
+        node = nodes[node_id]
+        if node.is_leaf:
+            leaves.append((float(node.leaf_value), list(path)))
+            return
+        if node.left == node.right:
+            walk(node.left, path)
+            return
+        for child, left in ((node.left, True), (node.right, False)):
+            share = nodes[child].cover / node.cover if node.cover > 0 else 0.0
+            path.append((node.feature, float(node.threshold), left, bool(node.default_left), share))
+            walk(child, path)
+            path.pop()
+
+    walk(0, [])
+    return leaves
+
+
 def load_ensemble(nodes: DataFrame, max_nodes: int = MAX_NODES) -> TreeEnsemble:
     """Collect a node table after checking that it is model-sized."""
     size = nodes.count()
@@ -211,6 +276,8 @@ def _case_tree(nodes: dict[int, Node], node_id: int, names: dict[str, str]) -> C
     node = nodes[node_id]
     if node.is_leaf:
         return F.lit(float(node.leaf_value))
+    if node.left == node.right:
+        return _case_tree(nodes, node.left, names)
     value = F.col(names[node.feature])
     go_left = F.coalesce(value <= F.lit(float(node.threshold)), F.lit(bool(node.default_left)))
     return F.when(go_left, _case_tree(nodes, node.left, names)).otherwise(
@@ -263,26 +330,7 @@ def score(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,
 
 
 def _paths(ensemble: TreeEnsemble) -> list[list[tuple[float, list[tuple]]]]:
-    """Per tree, per leaf: (leaf value, path of (feature, threshold, went_left,
-    default_left, cover share of the child))."""
-    out = []
-    for _, nodes in sorted(ensemble.trees.items()):
-        leaves = []
-
-        def walk(node_id, path):
-            node = nodes[node_id]
-            if node.is_leaf:
-                leaves.append((float(node.leaf_value), list(path)))
-                return
-            for child, left in ((node.left, True), (node.right, False)):
-                share = nodes[child].cover / node.cover if node.cover > 0 else 0.0
-                path.append((node.feature, float(node.threshold), left, bool(node.default_left), share))
-                walk(child, path)
-                path.pop()
-
-        walk(0, [])
-        out.append(leaves)
-    return out
+    return [_tree_paths(nodes) for _, nodes in sorted(ensemble.trees.items())]
 
 
 def explain(df: DataFrame, ensemble: TreeEnsemble, key_cols: list[str],

@@ -126,3 +126,23 @@ SELECT request_id, k AS feature, CAST(json_extract(payload, '$."' || k || '"') A
 FROM v CROSS JOIN (SELECT unnest({_KEYS_SQL}) AS k) keys
 WHERE error IS NULL
 """
+
+
+def serve_score_requests(spark: SparkSession, data_dir: str, output: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
+    """Run the streaming server over the request log until it has caught up and
+    return the responses it wrote (one per request id)."""
+    from creditlens.session import fresh_dir
+    from creditlens.streaming.serve import serve
+
+    base = fresh_dir(spark, "served_requests")
+    output = output or f"{base}/responses"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    # A one-name glob makes the stream read exactly the request table's file(s)
+    # inside the data folder.
+    source = f"{data_dir.rstrip('/')}/{{score_requests.parquet}}"
+    query = serve(spark, source, frozen_model(spark, data_dir), output, checkpoint, base_path=data_dir)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(output)
