@@ -17,8 +17,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the checkout.
+    os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
     scratch = tempfile.mkdtemp(prefix="creditlens-tests-")
     session = build_session("local[4]", shuffle_partitions=8, extra={
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
@@ -37,3 +42,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
