@@ -58,7 +58,10 @@ def compile_paths(trees: list, feature_order: list[str]) -> list[dict]:
     return compiled
 
 
-MAX_TABLE_DEPTH = 10
+# Pattern tables hold L * 2^D * D numbers per tree; they are built only for
+# shallow trees and within a total budget so the broadcast model stays small.
+MAX_TABLE_DEPTH = 6
+MAX_TABLE_ENTRIES = 1 << 22
 
 
 def _leaf_phi(value: float, zero: np.ndarray, one: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -84,11 +87,15 @@ def _leaf_phi(value: float, zero: np.ndarray, one: np.ndarray, weights: np.ndarr
 def add_pattern_tables(compiled: list[dict]) -> list[dict]:
     """Adds ``table`` (L, 2^D, D): each leaf's contributions for every pattern of
     satisfied path features.  Done once per model; trees deeper than
-    ``MAX_TABLE_DEPTH`` keep the polynomial path in ``shap_values``."""
+    ``MAX_TABLE_DEPTH``, and trees past the ``MAX_TABLE_ENTRIES`` budget, keep
+    the polynomial path in ``shap_values``."""
+    budget = MAX_TABLE_ENTRIES
     for tree in compiled:
         n_leaves, depth = tree["feature"].shape
-        if depth > MAX_TABLE_DEPTH:
+        size = n_leaves * (1 << depth) * depth
+        if depth > MAX_TABLE_DEPTH or size > budget:
             continue
+        budget -= size
         table = np.zeros((n_leaves, 1 << depth, depth))
         for li in range(n_leaves):
             d = int((tree["feature"][li] >= 0).sum())

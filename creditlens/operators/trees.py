@@ -166,12 +166,15 @@ def _tree_paths(nodes: dict[int, Node]) -> list[tuple[float, list[tuple]]]:
 
 
 def load_ensemble(nodes: DataFrame, max_nodes: int = MAX_NODES) -> TreeEnsemble:
-    """Collect a node table after checking that it is model-sized."""
-    size = nodes.count()
-    if size > max_nodes:
-        raise ValueError(f"node table has {size} rows, more than the {max_nodes} allowed")
+    """Collect a node table, refusing one above ``max_nodes`` rows (a model, not data).
+
+    One job: at most ``max_nodes + 1`` rows are fetched.  Rows repeating a
+    (tree_id, node_id) pair are copies and collapse into one node.
+    """
     cols = [f.name for f in NODE_SCHEMA.fields]
-    rows = nodes.select(*cols).dropDuplicates(["tree_id", "node_id"]).collect()
+    rows = nodes.select(*cols).limit(max_nodes + 1).collect()
+    if len(rows) > max_nodes:
+        raise ValueError(f"node table has more than the {max_nodes} rows allowed")
     return TreeEnsemble.from_rows([r.asDict() for r in rows])
 
 
@@ -272,16 +275,24 @@ CASE_NODE_LIMIT = 4000
 TREES_PER_COLUMN = 10
 
 
-def _case_tree(nodes: dict[int, Node], node_id: int, names: dict[str, str]) -> Column:
+def _double_sql(value: float) -> str:
+    """An exact double literal in Spark SQL."""
+    text = repr(float(value))
+    if "e" in text or "inf" in text or "nan" in text:
+        return f"CAST('{text}' AS DOUBLE)"
+    return f"{text}D"
+
+
+def _case_tree_sql(nodes: dict[int, Node], node_id: int, names: dict[str, str]) -> str:
     node = nodes[node_id]
     if node.is_leaf:
-        return F.lit(float(node.leaf_value))
+        return _double_sql(node.leaf_value)
     if node.left == node.right:
-        return _case_tree(nodes, node.left, names)
-    value = F.col(names[node.feature])
-    go_left = F.coalesce(value <= F.lit(float(node.threshold)), F.lit(bool(node.default_left)))
-    return F.when(go_left, _case_tree(nodes, node.left, names)).otherwise(
-        _case_tree(nodes, node.right, names))
+        return _case_tree_sql(nodes, node.left, names)
+    go_left = (f"coalesce(`{names[node.feature]}` <= {_double_sql(node.threshold)}, "
+               f"{'true' if node.default_left else 'false'})")
+    return (f"CASE WHEN {go_left} THEN {_case_tree_sql(nodes, node.left, names)} "
+            f"ELSE {_case_tree_sql(nodes, node.right, names)} END")
 
 
 def with_margin(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,
@@ -289,8 +300,8 @@ def with_margin(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = Fals
     """Adds ``margin``, the sum over trees of the leaf each row reaches.
 
     The model inputs are projected once; each tree becomes a nested ``CASE``
-    over them, ten trees per column, which compiles into whole-stage generated
-    code.  Ensembles above ``CASE_NODE_LIMIT`` nodes use the array walk of
+    over them (written as SQL text and parsed once), ten trees per column,
+    which compiles into whole-stage generated code.  Ensembles above ``CASE_NODE_LIMIT`` nodes use the array walk of
     ``margin_expression`` instead, whose size does not grow with the model.
     """
     inputs = model_input_columns(ensemble.features, price_logged)
@@ -301,13 +312,12 @@ def with_margin(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = Fals
     if size > CASE_NODE_LIMIT:
         margin = margin_expression(ensemble, {f: F.col(n) for f, n in names.items()})
         return staged.withColumn("margin", margin).drop(*names.values())
-    trees_ = [_case_tree(nodes, 0, names) for _, nodes in sorted(ensemble.trees.items())]
+    # Generated as SQL text: one parser call instead of one JVM call per node.
+    trees_ = [_case_tree_sql(nodes, 0, names) for _, nodes in sorted(ensemble.trees.items())]
     parts = []
     for start in range(0, len(trees_), TREES_PER_COLUMN):
-        total = trees_[start]
-        for t in trees_[start + 1:start + TREES_PER_COLUMN]:
-            total = total + t
-        parts.append(total.alias(f"_part{start}"))
+        total = " + ".join(f"({t})" for t in trees_[start:start + TREES_PER_COLUMN])
+        parts.append(F.expr(total).alias(f"_part{start}"))
     partial = staged.select(*kept, *parts)
     part_names = [f"_part{start}" for start in range(0, len(trees_), TREES_PER_COLUMN)]
     margin = F.col(part_names[0])
