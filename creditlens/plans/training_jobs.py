@@ -9,6 +9,7 @@ rows (one per fold or trial) come back to the driver.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import logging
@@ -17,6 +18,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -301,11 +303,35 @@ def _search_fit(folded: DataFrame, trial: int, setting: dict, fold: int, metric:
     return (trial, params, fold, test_score, train_score, fit_seconds, score_seconds)
 
 
+def _search_key(spark: SparkSession, data_dir: str, *settings) -> str:
+    """Names a search by its inputs (folder and table sizes) and settings."""
+    sizes = [inputs.table(spark, data_dir, t).count() for t in ("application_train", "credit_card_balance")]
+    text = json.dumps([data_dir.rstrip("/"), sizes, [str(x) for x in settings]])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                         seed: int = 42, fold_seed: int = 101, metric: str = "roc_auc",
                         spec: FeatureSpec = DEFAULT_FEATURES,
-                        parallelism: int = PARALLEL_FITS) -> DataFrame:
-    """Cross-validate ``n_trials`` sampled settings on shared stratified folds."""
+                        parallelism: int = PARALLEL_FITS, reuse: bool = True) -> DataFrame:
+    """Cross-validate ``n_trials`` sampled settings on shared stratified folds.
+
+    The (trial, fold) table is written to the shared work folder under a key of
+    the inputs and settings; with ``reuse`` an existing table is read instead
+    of repeating the fits (the search is seeded, so only timings would differ).
+    """
+    path = f"{_trial_folder(spark)}/search-{_search_key(spark, data_dir, n_trials, k, seed, fold_seed, metric, spec)}"
+    if reuse:
+        written = _read_if_written(spark, path)
+        if written is not None:
+            return written
     folded = _fold_frames(spark, data_dir, k, fold_seed)
     settings = sample_settings(n_trials, seed)
     unmapped = models.classifier("lightgbm", settings[0])[1]
@@ -314,7 +340,9 @@ def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20,
     tasks = list(itertools.product(range(len(settings)), range(k)))
     with ThreadPoolExecutor(parallelism) as pool:
         rows = list(pool.map(lambda t: _search_fit(folded, t[0], settings[t[0]], t[1], metric, spec), tasks))
-    return spark.createDataFrame(rows, SEARCH_SCHEMA)
+    spark.createDataFrame(rows, SEARCH_SCHEMA).write.mode("overwrite").parquet(path)
+    folded.unpersist()
+    return spark.read.parquet(path)
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,8 +381,8 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 20,
                          metric: str = "roc_auc", output: str | None = None) -> DataFrame:
     """Random search, the ranked trial table (written best first as CSV with a
     header), and the best setting refitted on the whole train split and saved."""
-    out = (output or _trial_folder(spark)).rstrip("/")
-    search = random_search_table(spark, data_dir, n_trials, k, metric=metric).persist()
+    out = (output or _tuning_output(spark, data_dir, n_trials, k, metric)).rstrip("/")
+    search = random_search_table(spark, data_dir, n_trials, k, metric=metric)
     table = summarize_trials(search, k).orderBy("rank_test_score", "trial").persist()
     (table.withColumn("params", F.to_json("params")).coalesce(1).write.mode("overwrite")
      .option("header", True).csv(f"{out}/trials_csv"))
@@ -385,11 +413,19 @@ REFIT_SCHEMA = T.StructType([
 ])
 
 
+def _tuning_output(spark: SparkSession, data_dir: str, n_trials: int, k: int, metric: str) -> str:
+    return f"{_trial_folder(spark)}/tuned-{_search_key(spark, data_dir, n_trials, k, metric)}"
+
+
 def refit_best_model(spark: SparkSession, data_dir: str, trials_path: str | None = None) -> DataFrame:
-    """Refit the best trial of a tuning run; tunes first when no trial table is given."""
-    if trials_path:
-        trials = spark.read.parquet(trials_path)
-    else:
+    """Refit the best trial of a tuning run.
+
+    Uses ``trials_path``, else the trial table of an earlier tuning run over
+    the same inputs in the work folder, else tunes first.
+    """
+    trials = spark.read.parquet(trials_path) if trials_path else _read_if_written(
+        spark, f"{_tuning_output(spark, data_dir, 20, 5, 'roc_auc')}/trials")
+    if trials is None:
         trials = tune_hyperparameters(spark, data_dir)
     best = refit(spark, data_dir, trials, f"{work_dir(spark)}/refit_best_model")
     row = (best["best_trial"], best["best_params"], best["best_score"], best["test_auc"])
