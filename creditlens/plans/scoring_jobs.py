@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.operators import features as feat
 from creditlens.operators import metrics as M
@@ -34,14 +35,23 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.score(apps, model, keep=[KEY]).select(KEY, "margin", "probability", "prediction")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and read it back."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df``, replacing earlier output, and read it back.
+
+    ``fmt="csv"`` writes delimited text with a header; array, map, struct and
+    vector columns, which text cannot hold, are left out.
+    """
+    if fmt == "csv":
+        simple = [f.name for f in df.schema.fields
+                  if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.UserDefinedType))]
+        df.select(*simple).write.mode("overwrite").option("header", True).csv(path)
+        return df.sparkSession.read.option("header", True).schema(df.select(*simple).schema).csv(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def batch_inference(spark: SparkSession, data_dir: str, output: str | None = None,
-                    threshold: float | None = SERVING_THRESHOLD) -> DataFrame:
+                    threshold: float | None = SERVING_THRESHOLD, fmt: str = "parquet") -> DataFrame:
     """Featurise and score every application to score; write and summarise the predictions.
 
     The model and the inputs are checked before any work: a missing model
@@ -54,7 +64,7 @@ def batch_inference(spark: SparkSession, data_dir: str, output: str | None = Non
     scored = trees.score(features, model, price_logged=True, cutoff=cutoff, inclusive=True)
     predictions = scored.select(*features.columns, "probability", "prediction")
     path = output or f"{work_dir(spark)}/batch_predictions"
-    result = write_table(predictions, path)
+    result = write_table(predictions, path, fmt)
     summary = summarize_predictions(result).first()
     log.info("scored %s records, %s predicted positive (rate %s), mean probability %s",
              summary["total_records"], summary["predicted_positive"], summary["positive_rate"],

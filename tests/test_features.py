@@ -117,3 +117,26 @@ def test_missing_column_fails_fast(spark, tmp_path):
     with pytest.raises(MissingColumnsError) as err:
         load_card_history(spark, path, report=False)
     assert "amt_balance" in str(err.value) and "sk_dpd" in str(err.value)
+
+
+def test_csv_source_reads_null_tokens(spark, tmp_path):
+    from creditlens.sources.tables import load_card_history
+    path = str(tmp_path / "cards_csv")
+    # Made-up card rows with the text tokens a CSV export uses for missing values.
+    rows = [("1", "10", "-1", "NA", "1000", "3", "0", "10", "10", "80"),
+            ("2", "11", "-2", "250.5", "NaN", "null", "5", "", "1", "7")]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [
+        "SK_ID_PREV", "SK_ID_CURR", "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL",
+        "CNT_INSTALMENT_MATURE_CUM", "SK_DPD", "AMT_PAYMENT_TOTAL_CURRENT", "AMT_INST_MIN_REGULARITY",
+        "AMT_RECEIVABLE_PRINCIPAL"])).write.option("header", True).csv(path)
+    got = {r["sk_id_prev"]: r for r in load_card_history(spark, path, fmt="csv", report=False).collect()}
+    assert got[1]["amt_balance"] is None and got[1]["months_balance"] == -1
+    assert got[2]["amt_credit_limit_actual"] is None and got[2]["amt_payment_total_current"] is None
+    assert got[2]["amt_balance"] == 250.5 and got[2]["sk_dpd"] == 5
+
+
+def test_csv_predictions_sink(spark, sf0001, tmp_path):
+    from creditlens.plans import scoring_jobs
+    out = scoring_jobs.batch_inference(spark, sf0001, output=str(tmp_path / "pred"), fmt="csv")
+    assert out.count() == spark.read.parquet(f"{sf0001}/application_test.parquet").count()
+    assert "probability" in out.columns
