@@ -56,7 +56,9 @@ def train_and_score(spark: SparkSession, data_dir: str, algorithm: str, settings
                     spec: FeatureSpec = DEFAULT_FEATURES, seed: int = 42) -> DataFrame:
     """Fit on the train split, score the test split (probability, prediction at > 0.5)."""
     data = prepared(spark, data_dir)
-    pipeline, _ = models.build_pipeline(algorithm, settings, spec, seed=seed)
+    pipeline, unmapped = models.build_pipeline(algorithm, settings, spec, seed=seed)
+    if unmapped:
+        log.warning("settings without a Spark ML counterpart, not applied: %s", unmapped)
     model = models.fit(pipeline, data.where(F.col("split") == "train"))
     return _test_predictions(model, data.where(F.col("split") == "test"))
 
