@@ -35,7 +35,7 @@ EXACT_BRACKET_LIMIT = 100_000
 
 # ------------------------------------------------------------------ medians
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 1_000_000,
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000,
                   limit: int = EXACT_BRACKET_LIMIT) -> dict[str, float | None]:
     """Exact median of each column's non-null values (mean of the two middle
     values when the count is even); ``None`` for a column with no value.

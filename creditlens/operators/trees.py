@@ -35,7 +35,8 @@ cloudpickle.register_pickle_by_value(treeshap)
 
 log = logging.getLogger("creditlens")
 
-MAX_NODES = 2_000_000
+# Node tables describe models: a larger table is refused rather than collected.
+MAX_NODES = 200_000
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()), T.StructField("node_id", T.IntegerType()),
