@@ -200,7 +200,7 @@ def _fit_fold(folded: DataFrame, fold: int, algorithm: str, settings: dict, spec
     start = time.perf_counter()
     scored = (models.predict(model, folded, [LABEL, "fold"])
               .select(F.when(F.col("fold") == fold, "test").otherwise("train").alias("side"),
-                      F.col(LABEL).alias("actual"), "probability"))
+                      F.col(LABEL), "probability"))
     rows = split_report(scored, ["side"]).collect()
     score_seconds = time.perf_counter() - start
     return {"fold": fold, "fit_seconds": fit_seconds, "score_seconds": score_seconds,
