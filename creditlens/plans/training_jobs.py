@@ -34,7 +34,13 @@ from creditlens.session import ensure_checkpoint_dir, work_dir
 
 log = logging.getLogger("creditlens")
 
-PARALLEL_FITS = 8
+PARALLEL_FITS = None  # default: the cluster's parallelism, between 2 and 16 fits
+
+
+def _fit_threads(spark: SparkSession, requested: int | None) -> int:
+    if requested:
+        return requested
+    return max(2, min(16, spark.sparkContext.defaultParallelism))
 
 
 def prepared(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 101,
@@ -218,11 +224,11 @@ CV_SCHEMA = T.StructType([
 
 def cross_validate(spark: SparkSession, data_dir: str, algorithm: str = "lightgbm",
                    settings: dict | None = None, spec: FeatureSpec = DEFAULT_FEATURES, k: int = 5,
-                   seed: int = 101, parallelism: int = PARALLEL_FITS) -> DataFrame:
+                   seed: int = 101, parallelism: int | None = PARALLEL_FITS) -> DataFrame:
     """Per (fold, side): rows, AUC, F1, precision, recall and timings."""
     folded = _fold_frames(spark, data_dir, k, seed)
     settings = settings or models.SHIPPED_SETTINGS
-    with ThreadPoolExecutor(max(1, min(parallelism, k))) as pool:
+    with ThreadPoolExecutor(max(1, min(_fit_threads(spark, parallelism), k))) as pool:
         results = list(pool.map(lambda f: _fit_fold(folded, f, algorithm, settings, spec), range(k)))
     rows = []
     for r in results:
@@ -322,7 +328,7 @@ def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
 def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                         seed: int = 42, fold_seed: int = 101, metric: str = "roc_auc",
                         spec: FeatureSpec = DEFAULT_FEATURES,
-                        parallelism: int = PARALLEL_FITS, reuse: bool = True) -> DataFrame:
+                        parallelism: int | None = PARALLEL_FITS, reuse: bool = True) -> DataFrame:
     """Cross-validate ``n_trials`` sampled settings on shared stratified folds.
 
     The (trial, fold) table is written to the shared work folder under a key of
@@ -340,7 +346,7 @@ def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20,
     if unmapped:
         log.warning("search settings without a counterpart: %s", sorted(unmapped))
     tasks = list(itertools.product(range(len(settings)), range(k)))
-    with ThreadPoolExecutor(parallelism) as pool:
+    with ThreadPoolExecutor(_fit_threads(spark, parallelism)) as pool:
         rows = list(pool.map(lambda t: _search_fit(folded, t[0], settings[t[0]], t[1], metric, spec), tasks))
     spark.createDataFrame(rows, SEARCH_SCHEMA).write.mode("overwrite").parquet(path)
     folded.unpersist()
