@@ -113,8 +113,3 @@ def load_card_history(spark: SparkSession, path: str, fmt: str = "parquet",
     """Monthly card statements, every row kept (repeats and NULL owners included)."""
     return read_table(spark, path, CARD_COLUMNS, CARD_REQUIRED, name="credit_card_balance",
                       fmt=fmt, report=report)
-
-
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
-    """Plain Parquet read for tables without a declared schema here."""
-    return spark.read.parquet(path)
