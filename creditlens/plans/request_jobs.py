@@ -68,11 +68,37 @@ def score_requests(spark: SparkSession, data_dir: str, output: str | None = None
     return write_table(out, output or f"{work_dir(spark)}/request_responses")
 
 
+def _sent_day():
+    return F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+def score_drift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day sent and channel: requests, rejections, rejection rate, mean
+    default probability and share decided high risk among valid requests.
+
+    Watches the serving traffic: a channel whose rejection rate or mean score
+    moves away from the others points at a client or population change.
+    """
+    from creditlens.operators import trees
+    parsed = rq.parse_requests(rq.distinct_requests(request_log(spark, data_dir)))
+    model = frozen_model(spark, data_dir)
+    keep = ["sent_at", "channel", "error", *[rq.model_feature(k) for k in REQUEST_KEYS]]
+    scored = trees.score(parsed, model, keep=keep, cutoff=rq.SERVING_THRESHOLD, inclusive=True)
+    ok = F.col("error").isNull()
+    return (scored.groupBy(_sent_day().alias("day"), "channel")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(~ok, True)).alias("rejected"),
+                 F.avg(F.when(ok, F.col("probability"))).alias("mean_probability"),
+                 F.avg(F.when(ok, F.col("prediction").cast("double"))).alias("high_risk_share"))
+            .withColumn("rejection_rate", F.col("rejected") / F.col("requests"))
+            .select("day", "channel", "requests", "rejected", "rejection_rate", "mean_probability",
+                    "high_risk_share"))
+
+
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day they were sent and validation outcome."""
     parsed = rq.parse_requests(rq.distinct_requests(request_log(spark, data_dir)))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / F.lit(86_400_000_000)).cast("int"))
-    return (parsed.select(day.alias("day"), F.coalesce("error", F.lit("ok")).alias("outcome"))
+    return (parsed.select(_sent_day().alias("day"), F.coalesce("error", F.lit("ok")).alias("outcome"))
             .groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("requests")))
 
 

@@ -81,3 +81,20 @@ def test_stream_restart_does_not_repeat(spark, sf0001, tmp_path):
     first = rj.serve_score_requests(spark, sf0001, output=out, checkpoint=ckpt).count()
     again = rj.serve_score_requests(spark, sf0001, output=out, checkpoint=ckpt).count()
     assert first == again
+
+
+def test_score_drift_by_channel_agrees_with_requests(spark, sf001):
+    drift = rj.score_drift_by_channel(spark, sf001)
+    daily = {r["day"]: r["n"] for r in drift.groupBy("day").agg(F.sum("requests").alias("n")).collect()}
+    summary = {r["day"]: r["n"] for r in rj.request_rejection_summary(spark, sf001)
+               .groupBy("day").agg(F.sum("requests").alias("n")).collect()}
+    assert daily == summary
+    log = spark.read.parquet(f"{sf001}/score_requests.parquet").dropDuplicates(["request_id"])
+    verdicts = rj.risk_verdict(spark, sf001).join(log, "request_id")
+    day = F.to_date(F.col("sent_at"))
+    want = {(r["d"], r["channel"]): r["m"] for r in verdicts.groupBy(day.alias("d"), "channel")
+            .agg(F.avg("probability").alias("m")).collect()}
+    for r in drift.collect():
+        if r["mean_probability"] is not None:
+            assert r["mean_probability"] == pytest.approx(want[(r["day"], r["channel"])])
+        assert 0 <= r["rejection_rate"] <= 1
