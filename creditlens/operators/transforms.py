@@ -41,72 +41,79 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000,
     values when the count is even); ``None`` for a column with no value.
 
     Spark's exact ``median`` gathers a column's values in one task.  Instead an
-    approximate quantile pass brackets the middle ranks, the rows below the
-    bracket are counted, and once a bracket holds at most ``limit`` values
-    those are sorted to read off the exact middle values.  Each pass narrows
-    the bracket by about ``accuracy``, so large tables need two or three passes.
+    approximate quantile pass brackets the middle ranks and the rows below the
+    bracket are counted; once a bracket holds at most ``limit`` rows, its
+    distinct values are fetched with their counts and the middle ranks read
+    off.  Each pass narrows the bracket by about ``accuracy``.  A bracket that
+    stops narrowing holds few distinct values with many ties; those are
+    fetched as (value, count) pairs too, and more than ``limit`` of them raises.
     """
     cols = list(cols)
     values = {c: clean_double(F.col(c).cast("double")) for c in cols}
     counts = df.agg(*[F.count(values[c]).alias(c) for c in cols]).first().asDict()
     out: dict[str, float | None] = {c: None for c in cols if counts[c] == 0}
-    # Per column: target 0-based ranks, current bracket [lo, hi] and rows below lo.
     state = {c: {"m": counts[c], "lo": None, "hi": None, "below": 0, "inside": counts[c]}
              for c in cols if counts[c] > 0}
+
+    def in_bracket(c):
+        s, v = state[c], values[c]
+        cond = v.isNotNull()
+        if s["lo"] is not None:
+            cond = cond & (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
+        return cond
+
     while state:
-        small = [c for c, s in state.items() if s["inside"] <= limit]
-        if small:
-            aggs = []
-            for c in small:
-                s = state[c]
-                v = values[c]
-                cond = v.isNotNull()
-                if s["lo"] is not None:
-                    cond = cond & (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
-                aggs.append(F.sort_array(F.collect_list(F.when(cond, v))).alias(c))
-            got = df.agg(*aggs).first().asDict()
-            for c in small:
+        ready = [c for c, s in state.items() if s["inside"] <= limit or s.get("stuck")]
+        if ready:
+            pairs = F.explode(F.array(*[
+                F.struct(F.lit(c).alias("c"), values[c].alias("v"), in_bracket(c).alias("keep"))
+                for c in ready])).alias("p")
+            distinct = (df.select(pairs).where("p.keep").groupBy("p.c", "p.v").count())
+            cap = limit * len(ready)
+            rows = distinct.limit(cap + 1).collect()
+            if len(rows) > cap:
+                raise ValueError("median bracket holds too many distinct values")
+            by_col: dict[str, list] = {c: [] for c in ready}
+            for r in rows:
+                by_col[r["c"]].append((r["v"], r["count"]))
+            for c in ready:
                 s = state.pop(c)
                 k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
-                inside = got[c]
-                out[c] = (inside[k1 - s["below"]] + inside[k2 - s["below"]]) / 2.0
+                seen, v1, v2 = s["below"], None, None
+                for value, n in sorted(by_col[c]):
+                    if v1 is None and seen + n > k1:
+                        v1 = value
+                    if seen + n > k2:
+                        v2 = value
+                        break
+                    seen += n
+                out[c] = (v1 + v2) / 2.0
         if not state:
             break
         # Narrow the remaining brackets with approximate quantiles of their insides.
         aggs = []
         for c, s in state.items():
-            v = values[c]
-            cond = v.isNotNull()
-            if s["lo"] is not None:
-                cond = cond & (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
             k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
             margin = 3.0 / accuracy
             q_lo = max(0.0, (k1 - s["below"]) / s["inside"] - margin)
             q_hi = min(1.0, (k2 - s["below"] + 1) / s["inside"] + margin)
-            aggs.append(F.percentile_approx(F.when(cond, v), [q_lo, q_hi], accuracy).alias(c))
+            aggs.append(F.percentile_approx(F.when(in_bracket(c), values[c]), [q_lo, q_hi], accuracy).alias(c))
         brackets = df.agg(*aggs).first().asDict()
         aggs = []
-        for c, s in state.items():
+        for c in state:
             lo, hi = brackets[c]
             v = values[c]
             aggs.append(F.count(F.when(v < F.lit(lo), True)).alias(f"{c}__below"))
             aggs.append(F.count(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), True)).alias(f"{c}__inside"))
-            s["next"] = (lo, hi)
         sizes = df.agg(*aggs).first().asDict()
         for c, s in state.items():
-            lo, hi = s.pop("next")
+            lo, hi = brackets[c]
             below, inside = sizes[f"{c}__below"], sizes[f"{c}__inside"]
             k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
-            if below <= k1 and below + inside > k2 and lo == hi:
-                # Both middle ranks fall on one repeated value.
-                out[c] = float(lo)
-                s["done"] = True
-            elif below <= k1 and below + inside > k2 and inside < s["inside"]:
+            if below <= k1 and below + inside > k2 and inside < s["inside"]:
                 s.update(lo=lo, hi=hi, below=below, inside=inside)
             else:
-                # The bracket did not shrink or missed: resolve from the current one.
-                s["inside"] = min(s["inside"], limit)
-        state = {c: s for c, s in state.items() if not s.get("done")}
+                s["stuck"] = True
     return out
 
 

@@ -80,3 +80,11 @@ def test_assemble_features_width(spark, sf001):
     out = tj.assemble_features(spark, sf001).collect()
     widths = {len(r["features"]) for r in out}
     assert len(widths) == 1
+
+
+def test_exact_median_heavy_ties(spark):
+    # Half the values at 1.0 and half at 2.0: a bracket cannot narrow.
+    df = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500 + [(3.0,)], "x double")
+    assert tf.exact_medians(df, ["x"], accuracy=50, limit=10)["x"] == 2.0
+    even = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500, "x double")
+    assert tf.exact_medians(even, ["x"], accuracy=50, limit=10)["x"] == 1.5
