@@ -118,15 +118,18 @@ def split_report(scored: DataFrame, group: list[str]) -> DataFrame:
     return conf.join(auc, group, "left").join(best, group, "left")
 
 
-def _score(metric: str, scored: DataFrame) -> float | None:
-    """One metric of a scored DataFrame (``actual``, ``probability``)."""
-    scored = scored.withColumn("g", F.lit(0))
+def _scores(metric: str, scored: DataFrame, group: str) -> dict:
+    """One metric per value of ``group`` over a scored DataFrame (``actual``, ``probability``)."""
     if metric == "roc_auc":
-        return M.roc_auc(M.cumulative(M.score_counts(scored, ["g"]), ["g"]), ["g"]).first()["auc"]
-    row = M.confusion(scored, ["g"], cutoff=0.5).first()
+        rows = M.roc_auc(M.cumulative(M.score_counts(scored, [group]), [group]), [group]).collect()
+        return {r[group]: r["auc"] for r in rows}
     if metric not in ("accuracy", "precision", "recall", "f1"):
         raise ValueError(f"unknown metric {metric!r}")
-    return row[metric]
+    return {r[group]: r[metric] for r in M.confusion(scored, [group], cutoff=0.5).collect()}
+
+
+def _score(metric: str, scored: DataFrame) -> float | None:
+    return _scores(metric, scored.withColumn("_all", F.lit(0)), "_all").get(0)
 
 
 def train_default_model(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -302,11 +305,11 @@ def _search_fit(folded: DataFrame, trial: int, setting: dict, fold: int, metric:
     start = time.perf_counter()
     scored = (models.predict(model, folded, [LABEL, "fold"])
               .select((F.col("fold") == fold).alias("held_out"), F.col(LABEL).alias("actual"),
-                      "probability")).persist()
-    test_score = _score(metric, scored.where("held_out"))
+                      "probability"))
+    # Both sides in one grouped pass; the time covers scoring both.
+    by_side = _scores(metric, scored, "held_out")
     score_seconds = time.perf_counter() - start
-    train_score = _score(metric, scored.where("NOT held_out"))
-    scored.unpersist()
+    test_score, train_score = by_side.get(True), by_side.get(False)
     params = {k: json.dumps(v) for k, v in setting.items()}
     return (trial, params, fold, test_score, train_score, fit_seconds, score_seconds)
 
