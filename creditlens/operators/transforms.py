@@ -293,10 +293,12 @@ class FeatureAssemblerModel(Model, _AssemblerParams, DefaultParamsReadable, Defa
         for c in self.getOrDefault(self.numericCols):
             median = s["medians"].get(c)
             mean, sd = s["scales"][c]
-            x = clean_double(F.col(c).cast("double"))
-            if median is not None:
-                x = F.coalesce(x, F.lit(float(median)))
-            out.append((c, c, (x - F.lit(mean if mean is not None else 0.0)) / F.lit(sd)))
+            if median is None:
+                # No training value: the column carries no information.
+                out.append((c, c, F.lit(0.0)))
+                continue
+            x = F.coalesce(clean_double(F.col(c).cast("double")), F.lit(float(median)))
+            out.append((c, c, (x - F.lit(mean)) / F.lit(sd)))
         out += one_hot_columns(s["levels"])
         for c in self.getOrDefault(self.ordinalCols):
             out.append((c, c, ordinal_code(c, s["ordinal"][c])))

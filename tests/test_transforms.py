@@ -88,3 +88,11 @@ def test_exact_median_heavy_ties(spark):
     assert tf.exact_medians(df, ["x"], accuracy=50, limit=10)["x"] == 2.0
     even = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500, "x double")
     assert tf.exact_medians(even, ["x"], accuracy=50, limit=10)["x"] == 1.5
+
+
+def test_assembler_with_all_null_column(spark):
+    train = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    model = tf.FeatureAssembler(numericCols=["a", "b"]).fit(train)
+    rows = model.transform(train).collect()
+    assert all(r["features"][1] == 0.0 for r in rows)
+    assert [r["features"][0] for r in rows] == [-1.0, 1.0]
