@@ -34,13 +34,22 @@ from creditlens.session import ensure_checkpoint_dir, work_dir
 
 log = logging.getLogger("creditlens")
 
-PARALLEL_FITS = None  # default: the cluster's parallelism, between 2 and 16 fits
+PARALLEL_FITS = None  # default: from the cluster's parallelism and the driver's heap, 2 to 16 fits
+
+
+def _memory_gb(text: str) -> float:
+    units = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text and text[-1] in units else float(text) / (1 << 30)
 
 
 def _fit_threads(spark: SparkSession, requested: int | None) -> int:
+    """Concurrent fits: bounded by the cores and by the driver heap, which holds
+    every running fit's trees and job bookkeeping (two fits per GB)."""
     if requested:
         return requested
-    return max(2, min(16, spark.sparkContext.defaultParallelism))
+    heap = _memory_gb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    return max(2, min(16, spark.sparkContext.defaultParallelism, int(2 * heap)))
 
 
 def prepared(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 101,
