@@ -18,6 +18,7 @@ from functools import cmp_to_key
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -237,7 +238,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Overlapping and touching spans joined, in order."""
     out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans or ()):
+    for start, stop in sorted((s["start"], s["stop"]) for s in (() if spans is None else spans)):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(stop, out[-1][1]))
         else:
@@ -288,8 +289,9 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Bytes of characters that a cut divides go too.  Null texts stay null.
     """
     @F.pandas_udf("string")
-    def cut(texts, spans):
-        return texts.combine(spans, lambda t, s: kept_bytes(t, merged(s)).decode("utf-8", "ignore"))
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else kept_bytes(t, merged(s)).decode("utf-8", "ignore")
+                          for t, s in zip(texts, spans)], dtype=object)
 
     found = _with_spans(docs, length)
     rest = F.when(F.col("spans").isNotNull(), cut(F.col("text").cast("binary"), F.col("spans"))).otherwise(F.col("text"))
