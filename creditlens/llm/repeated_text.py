@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.storage import bound_batches, saved
+from creditlens.llm.storage import bound_batches, saved, scratch_table
 
 LENGTH = 400
 GRAM = 32
@@ -169,12 +169,11 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
 def _segment_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the ``wanted`` segments, each from the document that was noted for it."""
     by_doc = wanted.groupBy("doc_key").agg(
-        F.collect_list(F.struct("anchor", "segment", "start", "lead", "size", "hot")).alias("found"))
+        F.collect_list(F.struct("anchor", "segment", "start", "lead", "size")).alias("found"))
     return (docs.join(by_doc, "doc_key")
             .select(F.explode("found").alias("s"), "text")
-            .select("s.anchor", "s.segment", "s.lead", "s.hot",
-                    F.expr("substring(text, CAST(s.start + 1 AS INT), CAST(s.size AS INT))").alias("bytes"))
-            .dropDuplicates(["anchor", "segment"]))
+            .select("s.anchor", "s.segment", "s.lead",
+                    F.expr("substring(text, CAST(s.start + 1 AS INT), CAST(s.size AS INT))").alias("bytes")))
 
 
 def _by_sorting(found: DataFrame, length: int) -> DataFrame:
@@ -182,25 +181,30 @@ def _by_sorting(found: DataFrame, length: int) -> DataFrame:
     def resolve(batches):
         rows = (r for b in batches for r in b.to_pylist())
         for anchor, group in groupby(rows, key=lambda r: r["anchor"]):
-            group = list(group)
+            # Repeated rows of the input bring the same segment more than once.
+            group = list({r["segment"]: r for r in group}.values())
             shared = shared_stretches([(r["bytes"], r["lead"]) for r in group], length)
             out = [(anchor, r["segment"], *s) for r, s in zip(group, shared) if s]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                                  names=["anchor", "segment", "low", "high"])
 
-    return (found.select("anchor", "segment", "lead", "bytes")
-            .repartition("anchor").sortWithinPartitions("anchor")
+    return (found.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(resolve, "anchor long, segment long, low long, high long"))
 
 
 def _by_counting(found: DataFrame, length: int) -> DataFrame:
     """The same for anchors with any number of segments: their strings are counted one by one."""
     string = F.expr(f"substring(bytes, lead - distance + 1, {length})")
-    strings = (found.withColumn("distance", F.explode(F.sequence(F.greatest(F.lit(0), F.lit(length) + F.col("lead") - F.length("bytes")), "lead")))
+    least = F.greatest(F.lit(0), F.lit(length) + F.col("lead") - F.length("bytes"))
+    strings = (found.withColumn("distance", F.explode(F.sequence(least, "lead")))
                .select("anchor", "segment", "distance", F.xxhash64(string).alias("h1"),
                        F.xxhash64(F.lit(1), string).alias("h2")))
-    return (strings.join(strings.groupBy("h1", "h2").count().where("count > 1").drop("count"), ["h1", "h2"])
+    repeated = (strings.groupBy("h1", "h2")
+                .agg(F.min(F.struct("segment", "distance")).alias("one"),
+                     F.max(F.struct("segment", "distance")).alias("other"))
+                .where("one <> other").select("h1", "h2"))
+    return (strings.join(repeated, ["h1", "h2"])
             .groupBy("anchor", "segment")
             .agg((-F.max("distance")).cast("long").alias("low"),
                  (F.lit(length) - F.min("distance")).cast("long").alias("high")))
@@ -209,11 +213,11 @@ def _by_counting(found: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_key`` and ``spans``, the stretches ``(start, stop)`` covered by repeated strings,
     for every document of ``docs(doc_key, text)`` that has any.  They may overlap."""
-    found = saved(_segment_table(docs, length))
-    anchors = (found.groupBy("anchor")
-               .agg(F.sum("times").alias("n"), F.min("segment").alias("one"), F.max("segment").alias("other"))
-               .where("n > 1").select("anchor", (F.col("one") == F.col("other")).alias("alike")))
-    shared = saved(found.join(anchors, "anchor"))
+    with scratch_table(_segment_table(docs, length), "segments") as found:
+        anchors = (found.groupBy("anchor")
+                   .agg(F.sum("times").alias("n"), F.min("segment").alias("one"), F.max("segment").alias("other"))
+                   .where("n > 1").select("anchor", (F.col("one") == F.col("other")).alias("alike")))
+        shared = saved(found.join(anchors, "anchor"))
     differing = (shared.where("NOT alike").groupBy("anchor", "segment")
                  .agg(F.sum("times").alias("copies"),
                       F.min_by(F.struct("doc_key", "start", "lead", (F.col("stop") - F.col("start")).alias("size")),
@@ -221,18 +225,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     hot = (differing.groupBy("anchor").count()
            .select("anchor", (F.col("count") > SORTED_SEGMENTS).alias("hot")))
     wanted = saved(differing.join(hot, "anchor").select("anchor", "segment", "copies", "hot", "at.*"))
-    parts = saved(_segment_bytes(docs, wanted))
-    stretches = (_by_sorting(parts.where("NOT hot"), length)
-                 .unionByName(_by_counting(parts.where("hot"), length)))
+    stretches = _by_sorting(_segment_bytes(docs, wanted.where("NOT hot")), length)
+    if not wanted.where("hot").isEmpty():
+        stretches = stretches.unionByName(_by_counting(_segment_bytes(docs, wanted.where("hot")), length))
     # A segment with copies is repeated as a whole.
     known = wanted.select("anchor", "segment", (F.col("copies") > 1).alias("whole")).join(
         stretches, ["anchor", "segment"], "left")
     anchor_at = F.col("start") + F.col("lead")
-    whole = shared.where("alike").select("doc_key", "start", "stop").unionByName(
+    covered = shared.where("alike").select("doc_key", "start", "stop").unionByName(
         shared.where("NOT alike").join(known, ["anchor", "segment"]).where("whole OR low IS NOT NULL")
         .select("doc_key", F.when(F.col("whole"), F.col("start")).otherwise(anchor_at + F.col("low")).alias("start"),
                 F.when(F.col("whole"), F.col("stop")).otherwise(anchor_at + F.col("high")).alias("stop")))
-    return whole.distinct().groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return covered.distinct().groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
