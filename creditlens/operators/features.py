@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import bucket, clean_double, log_positive, safe_ratio
@@ -140,6 +140,44 @@ def card_history_rollup(cards: DataFrame, columns: list[str] | None = None,
             .agg(*[aggs[c].alias(c) for c in wanted]))
 
 
+def card_history_rollup_by_month(cards: DataFrame, balance_fraction: float = 1.0) -> DataFrame:
+    """The history features as they stood at each month, from an owner's first to -1.
+
+    A row uses only statements up to its ``as_of_month``, so later months never
+    change it.  Statements are first summed up by owner and month, which leaves at
+    most a hundred or so rows for any owner.
+    """
+    m = _month_columns(balance_fraction)
+    past_due = flag(F.col("sk_dpd") > 0)
+    monthly = (cards.where(F.col(KEY).isNotNull() & (F.col("months_balance") <= -1))
+               .groupBy(KEY, F.col("months_balance").cast("int").alias("as_of_month"))
+               .agg(F.sum(clean_double("amt_balance")).alias("balance"),
+                    F.sum(clean_double("amt_credit_limit_actual")).alias("limit"),
+                    F.max(m["utilization_ratio"]).alias("peak"),
+                    F.max(clean_double("cnt_instalment_mature_cum")).alias("instalments"),
+                    F.max(past_due).alias("past_due"), F.max(m["min_pay_flag"]).alias("min_pay"),
+                    F.max(m["min_pay_2p5_flag"]).alias("min_pay_2p5"),
+                    F.sum(m["principal_ratio"]).alias("ratios"), F.count(m["principal_ratio"]).alias("n_ratios")))
+    months = monthly.groupBy(KEY).agg(F.min("as_of_month").alias("first_month")).withColumn(
+        "as_of_month", F.explode(F.sequence("first_month", F.lit(-1))))
+    by_month = Window.partitionBy(KEY).orderBy("as_of_month")
+    so_far = by_month.rangeBetween(Window.unboundedPreceding, 0)
+    latest = lambda months: F.coalesce(F.max("past_due").over(by_month.rangeBetween(1 - months, 0)), F.lit(0))
+    whole = lambda c: F.max(c).over(so_far).cast("int")
+    return months.join(monthly, [KEY, "as_of_month"], "left").select(
+        KEY, "as_of_month",
+        F.try_divide(F.coalesce(F.sum("balance").over(so_far), F.lit(0.0)),
+                     F.sum("limit").over(so_far)).alias("utilization"),
+        F.max("peak").over(so_far).alias("max_utilization"),
+        (F.col("as_of_month") + 1 - F.col("first_month")).cast("int").alias("mob"),
+        F.abs(F.max("instalments").over(so_far)).alias("max_install"),
+        whole("past_due").alias("max_dpd_ind"), latest(6).cast("int").alias("max_dpd_l6m_ind"),
+        latest(1).cast("int").alias("max_dpd_l1m_ind"), whole("min_pay").alias("min_pay_ind"),
+        whole("min_pay_2p5").alias("min_pay_2p5_ind"),
+        F.coalesce(F.try_divide(F.sum("ratios").over(so_far), F.sum("n_ratios").over(so_far)), F.lit(1.0))
+        .alias("amt_prin_bal_pay_avg"))
+
+
 def utilization_features(cards: DataFrame) -> DataFrame:
     return card_history_rollup(cards, ["utilization", "max_utilization"])
 

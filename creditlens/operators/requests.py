@@ -145,7 +145,7 @@ def score_and_explain(parsed: DataFrame, ensemble: trees.TreeEnsemble,
 
 
 def responses(explained: DataFrame, keys: Sequence[str] = REQUEST_KEYS,
-              spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
+              spec: FeatureSpec = DEFAULT_FEATURES, carry: Sequence[str] = ()) -> DataFrame:
     """One response per request: the error fields, or the decision and breakdowns."""
     ok = F.col("error").isNull()
     return explained.select(
@@ -154,4 +154,4 @@ def responses(explained: DataFrame, keys: Sequence[str] = REQUEST_KEYS,
         F.when(ok, F.round("probability", 4)).alias("probability"),
         F.when(ok, F.lit(SERVING_THRESHOLD)).alias("threshold"),
         F.when(ok, feature_breakdown_map(keys, spec)).alias("feature_breakdown"),
-        F.when(ok, shap_map(keys)).alias("shap_breakdown"))
+        F.when(ok, shap_map(keys)).alias("shap_breakdown"), *carry)

@@ -33,6 +33,10 @@ def card_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.card_history_rollup(inputs.cards(spark, data_dir))
 
 
+def card_history_rollup_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.card_history_rollup_by_month(inputs.cards(spark, data_dir))
+
+
 def utilization_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.utilization_features(inputs.cards(spark, data_dir))
 

@@ -159,7 +159,7 @@ def serve_score_requests(spark: SparkSession, data_dir: str, output: str | None
     """Run the streaming server over the request log until it has caught up and
     return the responses it wrote (one per request id)."""
     from creditlens.session import fresh_dir
-    from creditlens.streaming.serve import serve
+    from creditlens.streaming.serve import read_responses, serve
 
     base = fresh_dir(spark, "served_requests")
     output = output or f"{base}/responses"
@@ -171,4 +171,4 @@ def serve_score_requests(spark: SparkSession, data_dir: str, output: str | None
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(output)
+    return read_responses(spark, output)

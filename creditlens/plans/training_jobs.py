@@ -9,7 +9,6 @@ rows (one per fold or trial) come back to the driver.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import json
 import logging
@@ -18,7 +17,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,35 +28,25 @@ from creditlens.operators import trees
 from creditlens.plans import inputs
 from creditlens.plans.sampling_jobs import prepare_data
 from creditlens.schema import DEFAULT_FEATURES, KEY, LABEL, SERVING_THRESHOLD, FeatureSpec
-from creditlens.session import ensure_checkpoint_dir, work_dir
+from creditlens.session import ensure_checkpoint_dir, fresh_dir, work_dir
 
 log = logging.getLogger("creditlens")
 
-PARALLEL_FITS = None  # default: from the cluster's parallelism and the driver's heap, 2 to 16 fits
-
-
-def _memory_gb(text: str) -> float:
-    units = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    text = text.strip().lower().rstrip("b")
-    return float(text[:-1]) * units[text[-1]] if text and text[-1] in units else float(text) / (1 << 30)
-
-
-def _fit_threads(spark: SparkSession, requested: int | None) -> int:
-    """Concurrent fits: bounded by the cores and by the driver heap, which holds
-    every running fit's trees and job bookkeeping (two fits per GB)."""
-    if requested:
-        return requested
-    heap = _memory_gb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
-    return max(2, min(16, spark.sparkContext.defaultParallelism, int(2 * heap)))
+PARALLEL_FITS = 5  # fits submitted at once; each holds its trees on the driver
 
 
 def prepared(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 101,
-             report=False) -> DataFrame:
-    """Feature table with its train/test split, persisted for repeated fits."""
+             report=False, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
+    """The model's columns with their train/test split, persisted for repeated fits.
+
+    Only those columns are read: a model without card features leaves the card
+    history alone.
+    """
     ensure_checkpoint_dir(spark)
     apps = inputs.applications(spark, data_dir, report=report)
     cards = inputs.cards(spark, data_dir, report=report)
-    return prepare_data(apps, cards, test_size, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = dict.fromkeys([KEY, LABEL, "split", *spec.columns()])
+    return prepare_data(apps, cards, test_size, seed).select(*wanted).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _test_predictions(model, test: DataFrame, cutoff: float = 0.5) -> DataFrame:
@@ -70,7 +58,7 @@ def _test_predictions(model, test: DataFrame, cutoff: float = 0.5) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str, algorithm: str, settings: dict,
                     spec: FeatureSpec = DEFAULT_FEATURES, seed: int = 42) -> DataFrame:
     """Fit on the train split, score the test split (probability, prediction at > 0.5)."""
-    data = prepared(spark, data_dir)
+    data = prepared(spark, data_dir, spec=spec)
     pipeline, unmapped = models.build_pipeline(algorithm, settings, spec, seed=seed)
     if unmapped:
         log.warning("settings without a Spark ML counterpart, not applied: %s", unmapped)
@@ -154,7 +142,7 @@ def train_default_model(spark: SparkSession, data_dir: str, output: str | None =
     SHAP importance beside it.
     """
     out = (output or f"{work_dir(spark)}/default_model").rstrip("/")
-    data = prepared(spark, data_dir, test_size, seed, report=None)
+    data = prepared(spark, data_dir, test_size, seed, report=None, spec=spec)
     pipeline, unmapped = models.build_pipeline(algorithm, settings or models.SHIPPED_SETTINGS, spec)
     if unmapped:
         log.warning("model settings without a counterpart: %s", unmapped)
@@ -202,8 +190,8 @@ def shap_importance_of(spark: SparkSession, model, model_path: str, rows: DataFr
 
 # ---------------------------------------------------------------- cross-validation
 
-def _fold_frames(spark: SparkSession, data_dir: str, k: int, seed: int) -> DataFrame:
-    data = prepared(spark, data_dir)
+def _fold_frames(spark: SparkSession, data_dir: str, k: int, seed: int, spec: FeatureSpec) -> DataFrame:
+    data = prepared(spark, data_dir, spec=spec)
     train = data.where(F.col("split") == "train").drop("split")
     folded = sampling.stratified_folds(train, k, seed)
     return folded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -236,12 +224,13 @@ CV_SCHEMA = T.StructType([
 
 def cross_validate(spark: SparkSession, data_dir: str, algorithm: str = "lightgbm",
                    settings: dict | None = None, spec: FeatureSpec = DEFAULT_FEATURES, k: int = 5,
-                   seed: int = 101, parallelism: int | None = PARALLEL_FITS) -> DataFrame:
+                   seed: int = 101, parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Per (fold, side): rows, AUC, F1, precision, recall and timings."""
-    folded = _fold_frames(spark, data_dir, k, seed)
+    folded = _fold_frames(spark, data_dir, k, seed, spec)
     settings = settings or models.SHIPPED_SETTINGS
-    with ThreadPoolExecutor(max(1, min(_fit_threads(spark, parallelism), k))) as pool:
+    with ThreadPoolExecutor(parallelism) as pool:
         results = list(pool.map(lambda f: _fit_fold(folded, f, algorithm, settings, spec), range(k)))
+    folded.unpersist()
     rows = []
     for r in results:
         for side in ("train", "test"):
@@ -323,44 +312,24 @@ def _search_fit(folded: DataFrame, trial: int, setting: dict, fold: int, metric:
     return (trial, params, fold, test_score, train_score, fit_seconds, score_seconds)
 
 
-def _search_key(spark: SparkSession, data_dir: str, *settings) -> str:
-    """Names a search by its inputs (folder and table sizes) and settings."""
-    sizes = [inputs.table(spark, data_dir, t).count() for t in ("application_train", "credit_card_balance")]
-    text = json.dumps([data_dir.rstrip("/"), sizes, [str(x) for x in settings]])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                         seed: int = 42, fold_seed: int = 101, metric: str = "roc_auc",
                         spec: FeatureSpec = DEFAULT_FEATURES,
-                        parallelism: int | None = PARALLEL_FITS, reuse: bool = True) -> DataFrame:
+                        parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Cross-validate ``n_trials`` sampled settings on shared stratified folds.
 
-    The (trial, fold) table is written to the shared work folder under a key of
-    the inputs and settings; with ``reuse`` an existing table is read instead
-    of repeating the fits (the search is seeded, so only timings would differ).
+    Every call fits anew and writes its (trial, fold) table to a new folder.
     """
-    path = f"{_trial_folder(spark)}/search-{_search_key(spark, data_dir, n_trials, k, seed, fold_seed, metric, spec)}"
-    if reuse:
-        written = _read_if_written(spark, path)
-        if written is not None:
-            return written
-    folded = _fold_frames(spark, data_dir, k, fold_seed)
+    folded = _fold_frames(spark, data_dir, k, fold_seed, spec)
     settings = sample_settings(n_trials, seed)
     unmapped = models.classifier("lightgbm", settings[0])[1]
     if unmapped:
         log.warning("search settings without a counterpart: %s", sorted(unmapped))
     tasks = list(itertools.product(range(len(settings)), range(k)))
-    with ThreadPoolExecutor(_fit_threads(spark, parallelism)) as pool:
+    with ThreadPoolExecutor(parallelism) as pool:
         rows = list(pool.map(lambda t: _search_fit(folded, t[0], settings[t[0]], t[1], metric, spec), tasks))
-    spark.createDataFrame(rows, SEARCH_SCHEMA).write.mode("overwrite").parquet(path)
+    path = fresh_dir(spark, "search")
+    spark.createDataFrame(rows, SEARCH_SCHEMA).write.parquet(path)
     folded.unpersist()
     return spark.read.parquet(path)
 
@@ -393,15 +362,11 @@ def summarize_trials(search: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(*cols)
 
 
-def _trial_folder(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/tuning"
-
-
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                          metric: str = "roc_auc", output: str | None = None) -> DataFrame:
     """Random search, the ranked trial table (written best first as CSV with a
     header), and the best setting refitted on the whole train split and saved."""
-    out = (output or _tuning_output(spark, data_dir, n_trials, k, metric)).rstrip("/")
+    out = (output or fresh_dir(spark, "tuning")).rstrip("/")
     search = random_search_table(spark, data_dir, n_trials, k, metric=metric)
     table = summarize_trials(search, k).orderBy("rank_test_score", "trial").persist()
     (table.withColumn("params", F.to_json("params")).coalesce(1).write.mode("overwrite")
@@ -433,20 +398,10 @@ REFIT_SCHEMA = T.StructType([
 ])
 
 
-def _tuning_output(spark: SparkSession, data_dir: str, n_trials: int, k: int, metric: str) -> str:
-    return f"{_trial_folder(spark)}/tuned-{_search_key(spark, data_dir, n_trials, k, metric)}"
-
-
 def refit_best_model(spark: SparkSession, data_dir: str, trials_path: str | None = None) -> DataFrame:
-    """Refit the best trial of a tuning run.
-
-    Uses ``trials_path``, else the trial table of an earlier tuning run over
-    the same inputs in the work folder, else tunes first.
-    """
-    trials = spark.read.parquet(trials_path) if trials_path else _read_if_written(
-        spark, f"{_tuning_output(spark, data_dir, 20, 5, 'roc_auc')}/trials")
-    if trials is None:
-        trials = tune_hyperparameters(spark, data_dir)
+    """Refit the best trial of the tuning run whose trial table is at ``trials_path``;
+    without one, tune first."""
+    trials = spark.read.parquet(trials_path) if trials_path else tune_hyperparameters(spark, data_dir)
     best = refit(spark, data_dir, trials, f"{work_dir(spark)}/refit_best_model")
     row = (best["best_trial"], best["best_params"], best["best_score"], best["test_auc"])
     return spark.createDataFrame([row], REFIT_SCHEMA)

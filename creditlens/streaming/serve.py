@@ -1,20 +1,22 @@
 """Serve scoring requests as a stream.
 
-Requests are read as they arrive (a file-source stream over the request
-log), deduplicated by request id and send time, validated, scored and
-explained with the same plan as the batch job, and written to a Parquet table.
-
-Exactly-once: the checkpoint records which input files each micro-batch
-consumed and the file sink commits each batch's files in its own log, so a
-restarted query neither loses nor repeats a response.  Retries carry the
-request's original ``sent_at``; deduplicating on (request_id, sent_at) under a
-watermark on ``sent_at`` answers every request once while letting the
-deduplication state expire once requests that old can no longer arrive.
+Requests are read as they arrive (a file-source stream over the request log),
+validated, scored and explained with the same plan as the batch job, and written
+to a Parquet table, one folder for each micro-batch.
+
+Each request is answered once, however late it or its retries arrive: a batch
+leaves out the request ids that earlier batches answered.  Retries carry the
+request's original ``sent_at``, so only answers for the same days are looked up.
+The checkpoint records which files a batch consumed, and a batch that is repeated
+after a stop replaces its own folder, so nothing is lost or answered twice.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,9 +31,8 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-# Requests arrive up to two days after they were sent; keep dedup state a
-# little longer than that.
-LATE_ARRIVAL = "72 hours"
+SENT_DAY = "sent_day"
+ANSWERED = "request_id long, batch long, sent_day date"
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -46,21 +47,33 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def response_stream(requests: DataFrame, ensemble: TreeEnsemble, late_arrival: str = LATE_ARRIVAL) -> DataFrame:
-    """The streaming plan: deduplicate, validate, score, explain, respond."""
-    once = (requests.withWatermark("sent_at", late_arrival)
-            .dropDuplicates(["request_id", "sent_at"]))
-    parsed = rq.parse_requests(once)
-    return rq.responses(rq.score_and_explain(parsed, ensemble))
+def answer(batch: DataFrame, batch_id: int, ensemble: TreeEnsemble, output: str) -> None:
+    """Write one response for each request of the batch that has none yet."""
+    once = rq.distinct_requests(batch).withColumn(
+        SENT_DAY, F.coalesce(F.to_date("sent_at"), F.lit(datetime.date(1970, 1, 1))))
+    if batch_id > 0:
+        first, last = once.agg(F.min(SENT_DAY), F.max(SENT_DAY)).first()
+        answered = (batch.sparkSession.read.schema(ANSWERED).parquet(output)
+                    .where((F.col("batch") != batch_id) & F.col(SENT_DAY).between(first, last))
+                    .select("request_id", SENT_DAY))
+        once = once.join(answered, ["request_id", SENT_DAY], "left_anti")
+    explained = rq.score_and_explain(rq.parse_requests(once), ensemble, carry=[SENT_DAY])
+    (rq.responses(explained, carry=[SENT_DAY]).write.mode("overwrite").partitionBy(SENT_DAY)
+     .parquet(f"{output}/batch={batch_id}"))
+
+
+def read_responses(spark: SparkSession, output: str) -> DataFrame:
+    """All responses written so far."""
+    return spark.read.parquet(output).drop("batch", SENT_DAY)
 
 
 def serve(spark: SparkSession, source: str, ensemble: TreeEnsemble, output: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
           max_files_per_trigger: int | None = None, base_path: str | None = None) -> StreamingQuery:
     """Start the serving query; it appends one response per request to ``output``."""
-    out = response_stream(request_stream(spark, source, max_files_per_trigger, base_path), ensemble)
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    requests = request_stream(spark, source, max_files_per_trigger, base_path)
+    writer = (requests.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: answer(batch, batch_id, ensemble, output)))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "10 seconds"))
-    return writer.start(output)
+    return writer.start()

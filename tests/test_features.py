@@ -140,3 +140,16 @@ def test_csv_predictions_sink(spark, sf0001, tmp_path):
     out = scoring_jobs.batch_inference(spark, sf0001, output=str(tmp_path / "pred"), fmt="csv")
     assert out.count() == spark.read.parquet(f"{sf0001}/application_test.parquet").count()
     assert "probability" in out.columns
+
+
+def test_rollup_by_month_ends_at_the_rollup_and_ignores_later_months(spark, odd):
+    from creditlens.plans import inputs
+    cards = inputs.cards(spark, odd)
+    by_month = feat.card_history_rollup_by_month(cards).cache()
+    values = lambda df, cols: {r["sk_id_curr"]: [None if r[c] is None else round(float(r[c]), 6) for c in cols]
+                               for r in df.collect()}
+    cols = feat.HISTORY_COLUMNS
+    assert values(by_month.where("as_of_month = -1"), cols) == values(feat.card_history_rollup(cards), cols)
+    earlier = feat.card_history_rollup_by_month(cards.where("months_balance <= -12"))
+    assert (values(by_month.where("as_of_month = -12"), cols)
+            == values(earlier.where("as_of_month = -12"), cols))

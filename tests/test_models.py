@@ -15,7 +15,7 @@ def test_unknown_algorithm_raises(spark):
 
 def test_shipped_settings_mapping(spark):
     clf, unmapped = models.classifier("lightgbm", models.SHIPPED_SETTINGS)
-    assert clf.getMaxIter() == 300 and clf.getMaxDepth() == 4
+    assert clf.getMaxIter() == 300 and clf.getMaxDepth() == 3
     assert clf.getStepSize() == 0.05 and clf.getSubsamplingRate() == 0.9
     assert clf.getFeatureSubsetStrategy() == "0.8" and clf.getMinInstancesPerNode() == 5
     assert set(unmapped) == {"reg_alpha", "reg_lambda"}
@@ -92,3 +92,29 @@ def test_shipped_model_quality(spark):
     scored = out.withColumn("g", F.lit(0))
     auc = M.roc_auc(M.cumulative(M.score_counts(scored, ["g"]), ["g"]), ["g"]).first()["auc"]
     assert auc >= 0.70
+
+
+@pytest.mark.parametrize("algorithm", ["lightgbm", "random_forest"])
+def test_fit_does_not_depend_on_partitioning(spark, sf0001, algorithm):
+    train = tr.prepared(spark, sf0001).where("split = 'train'")
+    settings = {"n_estimators": 4, "max_depth": 3, **({"subsample": 0.7} if algorithm == "lightgbm" else {})}
+    found = []
+    for data in (train, train.repartition(5)):
+        pipeline, _ = models.build_pipeline(algorithm, settings)
+        scored = models.predict(models.fit(pipeline, data), train, ["sk_id_curr"])
+        found.append({r["sk_id_curr"]: r["probability"] for r in scored.collect()})
+    assert found[0] == found[1]
+
+
+def test_minimum_gain_and_feature_share_are_applied():
+    assert models.classifier("xgboost", {"gamma": 0.2})[0].getMinInfoGain() == 0.2
+    assert models.classifier("random_forest", {})[0].getFeatureSubsetStrategy() == "sqrt"
+    assert models.classifier("random_forest", {"max_features": None})[0].getFeatureSubsetStrategy() == "all"
+
+
+def test_cross_validation_covers_every_fold(spark, sf0001):
+    rows = tr.cross_validate(spark, sf0001, settings={"n_estimators": 2, "max_depth": 2}).collect()
+    train = tr.prepared(spark, sf0001).where("split = 'train'").count()
+    assert len(rows) == 10
+    assert sum(r["rows"] for r in rows if r["side"] == "test") == train
+    assert all(0 <= r["auc"] <= 1 for r in rows)

@@ -98,3 +98,19 @@ def test_score_drift_by_channel_agrees_with_requests(spark, sf001):
         if r["mean_probability"] is not None:
             assert r["mean_probability"] == pytest.approx(want[(r["day"], r["channel"])])
         assert 0 <= r["rejection_rate"] <= 1
+
+
+def test_very_late_request_is_answered_once(spark, sf0001, tmp_path):
+    from creditlens.plans.request_jobs import frozen_model
+    from creditlens.streaming import serve
+
+    # Made-up requests: the third file brings one sent 100 hours before the others, and a retry.
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    late, sent = "2026-03-01 00:00:00", "2026-03-05 04:00:00"
+    for i, rows in enumerate([[(1, sent)], [(2, sent)], [(3, late), (1, sent)]]):
+        (spark.createDataFrame([(r, s, s, "web", "{}") for r, s in rows],
+                               "request_id long, sent_at string, received_at string, channel string, payload string")
+         .selectExpr("request_id", "timestamp(sent_at) sent_at", "timestamp(received_at) received_at", "channel", "payload")
+         .coalesce(1).write.parquet(f"{source}/part={i}"))
+        serve.serve(spark, f"{source}/part=*", frozen_model(spark, sf0001), out, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r["request_id"] for r in serve.read_responses(spark, out).collect()) == [1, 2, 3]
