@@ -60,9 +60,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
     Returns ``doc_id``, ``text_hash``, ``item_id`` and ``containment``, the share of the
     item's distinct five-word shingles that the document has, where it is at least
-    ``containment``.  Every row of ``docs`` counts, repeats and null ids included.
-    Null texts, and items of fewer than five words, match nothing.  Repeated items
-    count once.
+    ``containment``: one row for each pair, repeated rows included once.  Null texts,
+    and items without an id or of fewer than five words, match nothing.
     """
     sketches = saved(item_sketches(items, containment).dropDuplicates(["item_id", "shingles"]))
     wanted = sketches.select("item_id", F.explode("sketch").alias("hash")).distinct()
@@ -84,9 +83,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no item, with all their columns."""
     leaked = saved(contained_items(docs, items, containment).select("text_hash").distinct())
-    return (docs.withColumn("_text_hash", F.xxhash64("text"))
-            .join(small(leaked.withColumnRenamed("text_hash", "_leaked")),
-                  F.col("_text_hash") == F.col("_leaked"), "left_anti").drop("_text_hash"))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+            .join(small(leaked), "text_hash", "left_anti").select("row.*"))
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

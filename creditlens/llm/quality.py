@@ -114,8 +114,8 @@ def ngram_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
                                          names=["bucket", "n_all", "n_good"])
 
     # The ids are a sample of bounded size.
-    marked = docs.where("text IS NOT NULL").join(
-        F.broadcast(good_ids), docs["doc_id"] == good_ids["_good_id"], "left")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    marked = texts.join(F.broadcast(good_ids), texts["doc_id"] == good_ids["_good_id"], "left")
     rows = (marked.select(F.col("text").cast("binary").alias("text"),
                           F.col("_good_id").isNotNull().alias("good"))
             .mapInArrow(count, "bucket long, n_all long, n_good long")
@@ -140,9 +140,9 @@ def log_weight(text: Column, log_ratios: np.ndarray) -> Column:
     return weigh(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def gumbel_key(weight: Column, seed: int) -> Column:
-    """The log weight plus Gumbel noise that depends on the row's id and text only."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def gumbel_key(weight: Column, seed: int, *row: Column) -> Column:
+    """The log weight plus Gumbel noise that depends on the columns ``row`` only."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return weight - F.log(-F.log(uniform))
 
 
@@ -178,11 +178,15 @@ def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None
     """
     good_ids, good_share = good_documents(labels, sample_rows)
     ratios = ngram_log_ratios(docs, good_ids)
-    key = gumbel_key(log_weight(F.col("text"), ratios), seed)
-    keys = saved(docs.select(key.alias("_key")))
-    least = nth_largest(keys, "_key", round((keep_share or good_share) * keys.count()))
+    # The row as one column, so that no name of its columns can clash.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    keyed = rows.withColumn("key", gumbel_key(log_weight(text, ratios), seed, F.col("row.doc_id"), text))
+    keys = saved(keyed.select("key"))
+    share = good_share if keep_share is None else keep_share
+    least = nth_largest(keys, "key", round(share * keys.count()))
     # Scoring again costs less than storing all texts with their scores.
-    return docs.withColumn("_key", key).where(F.col("_key") >= least if least is not None else F.lit(False)).drop("_key")
+    return keyed.where(F.col("key") >= least if least is not None else F.lit(False)).select("row.*")
 
 
 def resampled_documents(spark, data_dir: str) -> DataFrame:

@@ -256,9 +256,10 @@ def kept_bytes(text: bytes, removed: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """``row``, a struct of a document's columns so that their names can't clash, and its ``spans``."""
     bound_batches(docs.sparkSession)
-    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    data = F.coalesce("text", F.lit("")).cast("binary")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
+    data = F.coalesce("row.text", F.lit("")).cast("binary")
     return keyed.join(repeated_spans(keyed.select("doc_key", data.alias("text")), length), "doc_key", "left")
 
 
@@ -283,7 +284,7 @@ def repeated_text_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return (_with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), length)
-            .select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "spans")
+            .select("row.doc_id", F.coalesce("row.text", F.lit("")).cast("binary").alias("text"), "spans")
             .mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
@@ -297,9 +298,10 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.Series([None if t is None else kept_bytes(t, merged(s)).decode("utf-8", "ignore")
                           for t, s in zip(texts, spans)], dtype=object)
 
-    found = _with_spans(docs, length)
-    rest = F.when(F.col("spans").isNotNull(), cut(F.col("text").cast("binary"), F.col("spans"))).otherwise(F.col("text"))
-    return found.withColumn("text", rest).select(*docs.columns)
+    text = F.col("row.text")
+    rest = F.when(F.col("spans").isNotNull(), cut(text.cast("binary"), F.col("spans"))).otherwise(text)
+    return _with_spans(docs, length).select(
+        *[rest.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def repeated_document_text(spark, data_dir: str) -> DataFrame:

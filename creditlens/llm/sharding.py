@@ -20,9 +20,10 @@ RANKED_ROWS = 50_000
 
 
 def ring_points(shards: int, virtual_nodes: int, seed: int = 7) -> tuple[list[int], list[int]]:
-    """Sorted positions (signed 64-bit) and the shard of each."""
-    rng = np.random.default_rng([seed, shards, virtual_nodes])
-    at = rng.integers(-2**63, 2**63 - 1, size=shards * virtual_nodes, dtype=np.int64)
+    """Sorted positions (signed 64-bit) and the shard of each.  A shard's points don't
+    depend on the others, so a new shard takes keys only into itself."""
+    at = np.concatenate([np.random.default_rng([seed, s]).integers(-2**63, 2**63 - 1, size=virtual_nodes)
+                         for s in range(shards)])
     order = np.argsort(at, kind="stable")
     return at[order].tolist(), (order // virtual_nodes).tolist()
 
@@ -88,7 +89,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, virtual_nodes: int = 64) ->
     points, owners = ring_points(shards, virtual_nodes)
     # The kept rows have fixed places, so a row's number is the same in each pass.
     placed = (rows.withColumn("_row", F.monotonically_increasing_id())
-              .withColumn("_at", F.xxhash64(F.lit(shards), "doc_id"))
+              .withColumn("_at", F.xxhash64("doc_id"))
               .withColumn("_arc", _arc_of("_at", points))
               .withColumn("_order", F.xxhash64("_row")))
 

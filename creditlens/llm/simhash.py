@@ -197,11 +197,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     keep = (found.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)])
             .agg(F.min_by(F.struct(*keys), F.struct(F.col("doc_id").isNull(), *keys)).alias("k"))
             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_text_hash")))
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    kept = marked.join(keep.withColumnRenamed("_text_hash", "_kept_hash"),
-                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_kept_hash")),
-                       "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    # The row as one column, so that no name of its columns can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.xxhash64("text").alias("hash"))
+    kept = rows.join(keep, rows["id"].eqNullSafe(keep["_id"]) & (rows["hash"] == keep["_text_hash"]), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
