@@ -1,9 +1,10 @@
 """Exact top-k search by inner product without random access.
 
-The components of a block of vectors are kept as one sorted list per dimension.
-For a query the lists are read from their best end, a stretch at a time.  What has
-been read gives every vector a lower and an upper bound of its score; once few
-vectors can still reach the k-th best lower bound, only their scores are completed.
+The dimensions are split among a few sources.  For a query each source ranks a
+block of vectors by its own part of the score, and the lists are read from the top.
+A vector's upper bound takes a list's next entry for what is unread, its lower bound
+the list's last one.  Reading stops when no unseen vector can reach the k-th best
+lower bound; then only the vectors that still can have their scores completed.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from creditlens.llm.storage import saved
 SCALE = 256
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
-STRETCHES = 12
-SURVIVORS = 64
+SOURCES = 2
+FIRST_READ = 256
+QUERIES_AT_ONCE = 64
 
 
 def whole_vector(vector: Column, dimensions: int) -> Column:
@@ -34,44 +36,42 @@ def usable(vector: Column) -> Column:
         vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
 
 
-class SortedLists:
-    """The components of a block of vectors, sorted in every dimension."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.rows = np.argsort(vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(vectors.T, self.rows, axis=1)
-
-    def may_qualify(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that can be among the k best, found by reading the lists in order."""
-        n = len(self.vectors)
-        used = np.flatnonzero(query)
-        if n <= max(k, SURVIVORS) or not len(used):
-            return np.arange(n)
-        # Falling contributions: lists of negative query components are read from their low end.
-        forward = (query[used] < 0)[:, None]
-        rows = np.where(forward, self.rows[used], self.rows[used, ::-1])
-        gains = np.where(forward, self.values[used], self.values[used, ::-1]) * query[used, None].astype(np.float64)
-        score, unread = np.zeros(n), np.ones((n, len(used)), dtype=np.float32)
-        stretch = -(-n // STRETCHES)
-        for start in range(0, n - stretch, stretch):
-            part = rows[:, start:start + stretch]
-            score += np.bincount(part.ravel(), gains[:, start:start + stretch].ravel(), minlength=n)
-            unread[part, np.arange(len(used))[:, None]] = 0
-            lower = score + unread @ gains[:, -1]
-            upper = score + unread @ gains[:, start + stretch]
-            alive = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
-            if len(alive) <= SURVIVORS:
-                return alive
-        return np.arange(n) if start + stretch >= n else alive
-
-    def best(self, query: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best, ties to earlier rows; ``own`` rows don't count."""
-        alive = self.may_qualify(query, k + len(own))
-        alive = alive[~np.isin(alive, own)]
-        scores = self.vectors[alive] @ query
-        order = np.lexsort((alive, -scores))[:k]
-        return alive[order], scores[order]
+def may_qualify(lists: list[np.ndarray], k: int) -> np.ndarray:
+    """Rows that can be among the k best by the sum of their entries in all lists."""
+    n, read = len(lists[0]), FIRST_READ
+    while read < n and k < n:
+        seen = [np.argpartition(v, n - read)[n - read:] for v in lists]
+        following = [v[rows].min() for v, rows in zip(lists, seen)]
+        rows = np.unique(np.concatenate(seen))
+        upper, lower = np.zeros(len(rows)), np.zeros(len(rows))
+        for v, own, limit in zip(lists, seen, following):
+            known = np.isin(rows, own, assume_unique=True)
+            upper += np.where(known, v[rows], limit)
+            lower += np.where(known, v[rows], v.min())
+        least = np.partition(lower, len(rows) - k)[len(rows) - k] if len(rows) >= k else -np.inf
+        if sum(following) < least:
+            return rows[upper >= least]
+        read *= 4
+    return np.arange(n)
+
+
+def best_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                  k: int) -> np.ndarray:
+    """``(query id, vector id, score)`` columns of each query's k best; ties to earlier rows."""
+    out = [np.zeros((3, 0), dtype=np.int64)]
+    parts = [p for p in np.array_split(np.arange(vectors.shape[1]), SOURCES) if len(p)]
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        group = queries[start:start + QUERIES_AT_ONCE]
+        # Whole numbers of this size are exact as doubles.
+        ranked = [group[:, p].astype(float) @ vectors[:, p].T.astype(float) for p in parts]
+        for i, query_id in enumerate(query_ids[start:start + QUERIES_AT_ONCE]):
+            wanted = k + np.count_nonzero(ids == query_id)
+            rows = may_qualify([r[i] for r in ranked], wanted) if parts else np.arange(len(ids))
+            rows = rows[ids[rows] != query_id]
+            scores = vectors[rows] @ group[i]
+            order = np.lexsort((rows, -scores))[:k]
+            out.append(np.stack([np.full(len(order), query_id), ids[rows[order]], scores[order]]))
+    return np.concatenate(out, axis=1)
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -109,13 +109,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(candidates) or not len(asked):
             return schema.empty_table()
-        ids, matrix = _matrix(candidates)
-        lists = SortedLists(matrix)
-        out = []
-        for query_id, query in zip(*_matrix(asked)):
-            found, scores = lists.best(query, np.flatnonzero(ids == query_id), k)
-            out.append(np.stack([np.full(len(found), query_id), ids[found], scores]))
-        return pa.Table.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], schema=schema)
+        found = best_in_block(*_matrix(candidates), *_matrix(asked), k)
+        return pa.Table.from_arrays([pa.array(c) for c in found], schema=schema)
 
     keys = ["block", "query_block"]
     found = (candidates.groupBy(*keys).cogroup(asked.groupBy(*keys))
