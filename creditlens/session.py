@@ -54,7 +54,10 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the checkpoint folder, else the warehouse."""
     base = _checkpoint_dir(spark)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/creditlens"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        base = warehouse.rstrip("/") + "/creditlens"
     return base.rstrip("/")
 
 
