@@ -54,11 +54,27 @@ def threshold_table(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         F.when(tp == 0, F.lit(0.0)).otherwise(ratio(2 * tp, tp + fp + P)).alias("f1"))
 
 
-def best_threshold(sweep: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """The row with the largest F1 per group; the lowest threshold wins ties."""
-    cols = [c for c in sweep.columns if c not in group_cols]
-    best = F.max_by(F.struct(*cols), F.struct(F.col("f1"), -F.col("threshold")))
-    return sweep.groupBy(*group_cols).agg(best.alias("b")).select(*group_cols, "b.*")
+def _f1_digits() -> list[Column]:
+    """F1 = 2 tp / (tp + fp + P) as its whole part and four base-2^21 digits.
+
+    Their order is that of the exact fractions for up to 2^42 rows in a group.
+    """
+    rest, whole = "(2 * tp)", "(tp + fp + P)"
+    digits = []
+    for _ in range(5):
+        digits.append(F.expr(f"{rest} div {whole}"))
+        rest = f"({rest} % {whole} * {1 << 21})"
+    return digits
+
+
+def best_threshold(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The ``threshold_table`` row with the largest F1 per group; the lowest threshold wins ties.
+
+    F1 values are compared as exact fractions.
+    """
+    order = F.struct(*_f1_digits(), -F.col("score"))
+    best = cum.groupBy(*group_cols).agg(F.max_by(F.struct("score", "tp", "fp", "P"), order).alias("b"))
+    return threshold_table(best.select(*group_cols, "b.*"), group_cols)
 
 
 def roc_auc(cum: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -3,9 +3,9 @@ one-hot and ordinal encoding, and the assembler that orders them into the
 model's input vector.
 
 Statistics are learnt from training rows only, with DataFrame aggregates; the
-driver receives one number per column (medians, means, deviations) or the
-sorted list of levels of each categorical column.  Applying a fitted model is
-a single projection of built-in expressions.
+driver receives one number per column (medians, means, deviations).  The encoders
+``one_hot`` and ``ordinal`` join a table of levels; a fitted model holds its levels
+itself and is applied as a single projection of built-in expressions.
 
 ``FeatureAssembler`` is a ``pyspark.ml`` Estimator whose fitted model saves and
 loads with the rest of a ``Pipeline``.
@@ -22,99 +22,35 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import clean_double
+from creditlens.functions.prefix import running_totals
+from creditlens.session import ensure_checkpoint_dir
 
 MISSING = "missing"
 FLAG_UNKNOWN = "UNK"
-MAX_LEVELS = 100_000
-EXACT_BRACKET_LIMIT = 100_000
 
 
 # ------------------------------------------------------------------ medians
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000,
-                  limit: int = EXACT_BRACKET_LIMIT) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column's non-null values (mean of the two middle
     values when the count is even); ``None`` for a column with no value.
 
-    Spark's exact ``median`` gathers a column's values in one task.  Instead an
-    approximate quantile pass brackets the middle ranks and the rows below the
-    bracket are counted; once a bracket holds at most ``limit`` rows, its
-    distinct values are fetched with their counts and the middle ranks read
-    off.  Each pass narrows the bracket by about ``accuracy``.  A bracket that
-    stops narrowing holds few distinct values with many ties; those are
-    fetched as (value, count) pairs too, and more than ``limit`` of them raises.
+    Spark's exact ``median`` gathers a column's values in one task.  Here the
+    distinct values are counted and the counts summed up in value order, spread
+    over tasks; the values whose sums cross the middle are the median.
     """
-    cols = list(cols)
-    values = {c: clean_double(F.col(c).cast("double")) for c in cols}
-    counts = df.agg(*[F.count(values[c]).alias(c) for c in cols]).first().asDict()
-    out: dict[str, float | None] = {c: None for c in cols if counts[c] == 0}
-    state = {c: {"m": counts[c], "lo": None, "hi": None, "below": 0, "inside": counts[c]}
-             for c in cols if counts[c] > 0}
-
-    def in_bracket(c):
-        s, v = state[c], values[c]
-        cond = v.isNotNull()
-        if s["lo"] is not None:
-            cond = cond & (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
-        return cond
-
-    while state:
-        ready = [c for c, s in state.items() if s["inside"] <= limit or s.get("stuck")]
-        if ready:
-            pairs = F.explode(F.array(*[
-                F.struct(F.lit(c).alias("c"), values[c].alias("v"), in_bracket(c).alias("keep"))
-                for c in ready])).alias("p")
-            distinct = (df.select(pairs).where("p.keep").groupBy("p.c", "p.v").count())
-            cap = limit * len(ready)
-            rows = distinct.limit(cap + 1).collect()
-            if len(rows) > cap:
-                raise ValueError("median bracket holds too many distinct values")
-            by_col: dict[str, list] = {c: [] for c in ready}
-            for r in rows:
-                by_col[r["c"]].append((r["v"], r["count"]))
-            for c in ready:
-                s = state.pop(c)
-                k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
-                seen, v1, v2 = s["below"], None, None
-                for value, n in sorted(by_col[c]):
-                    if v1 is None and seen + n > k1:
-                        v1 = value
-                    if seen + n > k2:
-                        v2 = value
-                        break
-                    seen += n
-                out[c] = (v1 + v2) / 2.0
-        if not state:
-            break
-        # Narrow the remaining brackets with approximate quantiles of their insides.
-        aggs = []
-        for c, s in state.items():
-            k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
-            margin = 3.0 / accuracy
-            q_lo = max(0.0, (k1 - s["below"]) / s["inside"] - margin)
-            q_hi = min(1.0, (k2 - s["below"] + 1) / s["inside"] + margin)
-            aggs.append(F.percentile_approx(F.when(in_bracket(c), values[c]), [q_lo, q_hi], accuracy).alias(c))
-        brackets = df.agg(*aggs).first().asDict()
-        aggs = []
-        for c in state:
-            lo, hi = brackets[c]
-            v = values[c]
-            aggs.append(F.count(F.when(v < F.lit(lo), True)).alias(f"{c}__below"))
-            aggs.append(F.count(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), True)).alias(f"{c}__inside"))
-        sizes = df.agg(*aggs).first().asDict()
-        for c, s in state.items():
-            lo, hi = brackets[c]
-            below, inside = sizes[f"{c}__below"], sizes[f"{c}__inside"]
-            k1, k2 = (s["m"] - 1) // 2, s["m"] // 2
-            if below <= k1 and below + inside > k2 and inside < s["inside"]:
-                s.update(lo=lo, hi=hi, below=below, inside=inside)
-            else:
-                s["stuck"] = True
-    return out
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), clean_double(F.col(c).cast("double")).alias("v")) for c in cols]))
+    counts = df.select(pairs.alias("p")).where("p.v IS NOT NULL").groupBy("p.c", "p.v").agg(F.count("*").alias("n"))
+    totals = running_totals(counts, ["c"], "v", ["n"], descending=False)
+    middle = totals.where("2 * cum_n >= total_n AND 2 * (cum_n - n) <= total_n")
+    found = {r["c"]: r["median"] for r in middle.groupBy("c").agg(
+        ((F.min("v") + F.max("v")) / 2).alias("median")).collect()}
+    return {c: found.get(c) for c in cols}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> dict[str, float | None]:
@@ -162,20 +98,90 @@ def filled_flag(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(FLAG_UNKNOWN))
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct filled values of each column, sorted by Unicode code point."""
-    if not cols:
-        return {}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), filled_category(c).alias("level"))
-                                for c in cols]))
-    distinct = df.select(pairs.alias("p")).select("p.col", "p.level").distinct()
-    size = distinct.count()
-    if size > max_levels:
-        raise ValueError(f"{size} category levels, more than the {max_levels} allowed")
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in distinct.collect():
+def ordinal_value(c: str) -> Column:
+    return F.coalesce(clean_double(F.col(c).cast("double")), F.lit(0.0))
+
+
+def _distinct_levels(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), x.alias("level")) for c, x in values.items()]))
+    return df.select(pairs.alias("p")).select("p.col", "p.level").distinct()
+
+
+def category_positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(col, level, position)``: each column's distinct filled values, numbered from 0
+    by Unicode code point.
+
+    One task numbers one column's levels; every encoded row holds as many slots.
+    """
+    order = Window.partitionBy("col").orderBy("level")
+    levels = _distinct_levels(df, {c: filled_category(c) for c in cols})
+    return levels.withColumn("position", F.row_number().over(order) - 1)
+
+
+def ordinal_positions(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(col, level, position)``: each column's distinct values (NULL filled with 0),
+    numbered from 0 in ascending numeric order."""
+    levels = _distinct_levels(df, {c: ordinal_value(c) for c in cols}).withColumn("one", F.lit(1))
+    return (running_totals(levels, ["col"], "level", ["one"], descending=False)
+            .select("col", "level", (F.col("cum_one") - 1).alias("position")))
+
+
+def _with_positions(df: DataFrame, positions: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Adds ``_position_<column>`` for each column, NULL where its value is no level."""
+    for c, x in values.items():
+        table = positions.where(F.col("col") == c).select(
+            F.col("level").alias("_level"), F.col("position").alias(f"_position_{c}"))
+        df = df.join(table, x == F.col("_level"), "left").drop("_level")
+    return df
+
+
+def one_hot(df: DataFrame, train: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``encoded``: one block of 0s and a 1 per column, with a slot for each
+    level of ``train``; a value that is no level gives 0s only."""
+    ensure_checkpoint_dir(df.sparkSession)
+    positions = category_positions(train, cols).checkpoint()
+    widths = {r["col"]: r["count"] for r in positions.groupBy("col").count().collect()}
+    placed = _with_positions(df, positions, {c: filled_category(c) for c in cols})
+
+    def block(c: str) -> Column:
+        here = F.coalesce(F.col(f"_position_{c}"), F.lit(-1))
+        return F.transform(F.sequence(F.lit(0), F.lit(widths[c] - 1)),
+                           lambda slot: F.when(slot == here, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+    blocks = [block(c) for c in cols if c in widths]
+    encoded = F.concat(*blocks) if blocks else F.array().cast("array<double>")
+    return placed.select(*keep, encoded.alias("encoded"))
+
+
+def ordinal(df: DataFrame, train: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``<column>_code``: the filled value's position among the levels of
+    ``train``, -1 where it is none."""
+    ensure_checkpoint_dir(df.sparkSession)
+    positions = ordinal_positions(train, cols).checkpoint()
+    placed = _with_positions(df, positions, {c: ordinal_value(c) for c in cols})
+    return placed.select(*keep, *[F.coalesce(F.col(f"_position_{c}").cast("double"), F.lit(-1.0)).alias(f"{c}_code")
+                                  for c in cols])
+
+
+def _model_levels(positions: DataFrame, cols: Sequence[str]) -> dict[str, list]:
+    """The levels of each column in order, as a fitted model keeps them.
+
+    They are part of the model, like its trees: a saved model holds them all.
+    """
+    levels: dict[str, list] = {c: [] for c in cols}
+    for r in positions.orderBy("col", "position").toLocalIterator():
         levels[r["col"]].append(r["level"])
-    return {c: sorted(v) for c, v in levels.items()}
+    return levels
+
+
+def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct filled values of each column, sorted by Unicode code point."""
+    return _model_levels(category_positions(df, cols), cols) if cols else {}
+
+
+def ordinal_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[float]]:
+    """Distinct values (NULL filled with 0) of each column in ascending numeric order."""
+    return _model_levels(ordinal_positions(df, cols), cols) if cols else {}
 
 
 def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, str, Column]]:
@@ -188,26 +194,6 @@ def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, str, Column
     return out
 
 
-def ordinal_value(c: str) -> Column:
-    return F.coalesce(clean_double(F.col(c).cast("double")), F.lit(0.0))
-
-
-def ordinal_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[float]]:
-    """Distinct values (NULL filled with 0) of each column in ascending numeric order."""
-    if not cols:
-        return {}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), ordinal_value(c).alias("level"))
-                                for c in cols]))
-    distinct = df.select(pairs.alias("p")).select("p.col", "p.level").distinct()
-    size = distinct.count()
-    if size > max_levels:
-        raise ValueError(f"{size} ordinal levels, more than the {max_levels} allowed")
-    levels: dict[str, list[float]] = {c: [] for c in cols}
-    for r in distinct.collect():
-        levels[r["col"]].append(float(r["level"]))
-    return {c: sorted(v) for c, v in levels.items()}
-
-
 def ordinal_code(c: str, levels: list[float]) -> Column:
     """0-based position of the filled value among the levels, -1 when unseen."""
     if not levels:
@@ -217,8 +203,15 @@ def ordinal_code(c: str, levels: list[float]) -> Column:
 
 
 def flag_value(c: str) -> Column:
-    """A flag as a number: its numeric value, -1 when missing or 'UNK'."""
-    return F.coalesce(F.col(c).cast("string").try_cast("double"), F.lit(-1.0))
+    """A flag as a number, -1 when missing or 'UNK'; any other text raises.
+
+    Text flags such as 'Y' and 'N' belong among the categorical columns.
+    """
+    text = F.col(c).cast("string")
+    number = text.try_cast("double")
+    problem = F.concat(F.lit(f"flag column {c} holds text: "), text)
+    return (F.when(text.isNull() | (text == FLAG_UNKNOWN), F.lit(-1.0))
+            .when(number.isNotNull(), number).otherwise(F.raise_error(problem).cast("double")))
 
 
 # ------------------------------------------------------------------ estimator

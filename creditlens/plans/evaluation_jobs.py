@@ -55,7 +55,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.best_threshold(threshold_sweep(spark, data_dir), GROUP)
+    return M.best_threshold(_cumulative(logged_scores(spark, data_dir), GROUP), GROUP)
 
 
 def train_test_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def frozen_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     cum = M.cumulative(M.score_counts(scored, g), g).cache()
     auc = M.roc_auc(cum, g).select("g", "auc")
     ap = M.average_precision(cum, g)
-    best = M.best_threshold(M.threshold_table(cum, g), g).select(
+    best = M.best_threshold(cum, g).select(
         "g", F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1"))
     at050 = M.confusion(scored, g, cutoff=0.5).select(
         "g", "n", *[F.col(c).alias(f"{c}_050") for c in ("precision", "recall", "f1")])

@@ -110,7 +110,7 @@ def split_report(scored: DataFrame, group: list[str]) -> DataFrame:
         *group, F.col("n").alias("rows"), "accuracy", "precision", "recall", "f1")
     cum = M.cumulative(M.score_counts(scored, group), group)
     auc = M.roc_auc(cum, group).select(*group, "auc")
-    best = M.best_threshold(M.threshold_table(cum, group), group).select(
+    best = M.best_threshold(cum, group).select(
         *group, F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1"))
     return conf.join(auc, group, "left").join(best, group, "left")
 

@@ -63,17 +63,14 @@ def fill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot blocks with levels learnt from training rows; unseen levels are all zeros."""
-    levels = tf.category_levels(inputs.applications(spark, data_dir), ONE_HOT_COLUMNS)
-    exprs = [e for _, _, e in tf.one_hot_columns(levels)]
     test = inputs.applications(spark, data_dir, labelled=False)
-    return test.select(KEY, F.array(*exprs).cast("array<double>").alias("encoded"))
+    return tf.one_hot(test, inputs.applications(spark, data_dir), ONE_HOT_COLUMNS, keep=[KEY])
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position among training levels in numeric order, -1 for unseen values."""
-    levels = tf.ordinal_levels(inputs.applications(spark, data_dir), ORDINAL_COLUMNS)
     test = inputs.applications(spark, data_dir, labelled=False)
-    return test.select(KEY, *[tf.ordinal_code(c, levels[c]).alias(f"{c}_code") for c in ORDINAL_COLUMNS])
+    return tf.ordinal(test, inputs.applications(spark, data_dir), ORDINAL_COLUMNS, keep=[KEY])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,15 +27,24 @@ def test_hand_worked_metrics(spark):
     assert (sweep[0.1]["tp"], sweep[0.1]["fp"], sweep[0.1]["f1"]) == (3, 3, pytest.approx(2 / 3))
     assert M.roc_auc(cum, ["g"]).first()["auc"] == pytest.approx(0.888889, abs=1e-6)
     assert M.average_precision(cum, ["g"]).first()["ap"] == pytest.approx(0.866667, abs=1e-6)
-    assert M.best_threshold(M.threshold_table(cum, ["g"]), ["g"]).first()["threshold"] == 0.42
+    assert M.best_threshold(cum, ["g"]).first()["threshold"] == 0.42
 
 
 def test_best_threshold_tie_takes_lowest(spark):
     _, cum = _cum(spark, TIES)
-    best = M.best_threshold(M.threshold_table(cum, ["g"]), ["g"]).first()
+    best = M.best_threshold(cum, ["g"]).first()
     assert best["threshold"] == 0.3 and best["f1"] == pytest.approx(2 / 3)
 
 
+def test_best_threshold_compares_exact_fractions(spark):
+    # 2a / (2a + 1) is below (2a + 2) / (2a + 3), but both are the same double.
+    a = 10 ** 9
+    close = spark.createDataFrame([("g", 0.2, a, 1, a), ("g", 0.4, a + 1, 1, a + 1)],
+                                  "g string, score double, tp long, fp long, P long")
+    assert 2 * a / (2 * a + 1) == 2 * (a + 1) / (2 * a + 3)
+    assert M.best_threshold(close, ["g"]).first()["threshold"] == 0.4
+
+
 def test_auc_brute_force_and_curves(spark):
     rng = random.Random(7)
     rows = [(rng.randint(0, 1), round(rng.random(), 2)) for _ in range(300)]

@@ -21,10 +21,10 @@ def test_exact_median_multi_pass(spark):
     rng = random.Random(1)
     values = [round(rng.gauss(0, 1), 3) for _ in range(5001)] + [0.5] * 300
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-    got = tf.exact_medians(df, ["x"], accuracy=50, limit=40)["x"]
+    got = tf.exact_medians(df, ["x"])["x"]
     assert got == pytest.approx(float(np.median(values)))
     even = spark.createDataFrame([(v,) for v in values[:5000]], "x double")
-    assert tf.exact_medians(even, ["x"], accuracy=50, limit=40)["x"] == pytest.approx(float(np.median(values[:5000])))
+    assert tf.exact_medians(even, ["x"])["x"] == pytest.approx(float(np.median(values[:5000])))
     allnull = spark.createDataFrame([(None,)], "x double")
     assert tf.exact_medians(allnull, ["x"]) == {"x": None}
 
@@ -83,11 +83,10 @@ def test_assemble_features_width(spark, sf001):
 
 
 def test_exact_median_heavy_ties(spark):
-    # Half the values at 1.0 and half at 2.0: a bracket cannot narrow.
     df = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500 + [(3.0,)], "x double")
-    assert tf.exact_medians(df, ["x"], accuracy=50, limit=10)["x"] == 2.0
+    assert tf.exact_medians(df, ["x"])["x"] == 2.0
     even = spark.createDataFrame([(1.0,)] * 500 + [(2.0,)] * 500, "x double")
-    assert tf.exact_medians(even, ["x"], accuracy=50, limit=10)["x"] == 1.5
+    assert tf.exact_medians(even, ["x"])["x"] == 1.5
 
 
 def test_assembler_with_all_null_column(spark):
@@ -96,3 +95,31 @@ def test_assembler_with_all_null_column(spark):
     rows = model.transform(train).collect()
     assert all(r["features"][1] == 0.0 for r in rows)
     assert [r["features"][0] for r in rows] == [-1.0, 1.0]
+
+
+def test_medians_of_several_columns(spark):
+    rng = random.Random(4)
+    rows = [(rng.gauss(0, 1), float(rng.randint(0, 3)), None) for _ in range(1000)]
+    got = tf.exact_medians(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+    assert got["a"] == pytest.approx(float(np.median([r[0] for r in rows])))
+    assert got["b"] == float(np.median([r[1] for r in rows])) and got["c"] is None
+
+
+def test_encoders_join_level_tables(spark):
+    train = spark.createDataFrame([("b", 10.0), ("a", 2.0), (None, None)], "c string, o double")
+    test = spark.createDataFrame([(1, "a", None), (2, "b", 2.0), (3, "z", 10.0), (4, None, 7.0), (4, None, 7.0)],
+                                 "k long, c string, o double")
+    hot = sorted(tuple(r) for r in tf.one_hot(test, train, ["c"], ["k"]).collect())
+    assert hot == [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 0.0]),
+                   (4, [0.0, 0.0, 1.0]), (4, [0.0, 0.0, 1.0])]
+    codes = sorted(tuple(r) for r in tf.ordinal(test, train, ["o"], ["k"]).collect())
+    assert codes == [(1, 0.0), (2, 1.0), (3, 2.0), (4, -1.0), (4, -1.0)]
+    empty = tf.one_hot(test, train.limit(0), ["c"], ["k"]).collect()
+    assert len(empty) == 5 and all(r["encoded"] == [] for r in empty)
+
+
+def test_text_flags_raise(spark):
+    df = spark.createDataFrame([("1",), (None,), ("UNK",)], "f string")
+    assert [r[0] for r in df.select(tf.flag_value("f")).collect()] == [1.0, -1.0, -1.0]
+    with pytest.raises(Exception, match="holds text"):
+        spark.createDataFrame([("Y",)], "f string").select(tf.flag_value("f")).collect()
