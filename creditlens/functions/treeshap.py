@@ -1,4 +1,4 @@
-"""Path-dependent TreeSHAP on numpy arrays.
+"""Tree margins and path-dependent TreeSHAP on numpy arrays.
 
 This module runs inside Python workers and depends on numpy only.  A tree is
 given as its leaves, each with the path of splits from the root; the arrays
@@ -12,6 +12,26 @@ import math
 import numpy as np
 
 
+WALK_CELLS = 1 << 20  # rows times trees walked together
+
+
+def margins(x: np.ndarray, nodes: dict) -> np.ndarray:
+    """Sum over trees of the leaf that each row of ``x`` reaches, NaN going the default way."""
+    total = np.zeros(len(x))
+    step = max(1, WALK_CELLS // len(nodes["roots"]))
+    for start in range(0, len(x), step):
+        block = x[start:start + step]
+        row = np.arange(len(block))[:, None]
+        at = np.broadcast_to(nodes["roots"], (len(block), len(nodes["roots"])))
+        for _ in range(nodes["depth"]):
+            value = block[row, nodes["feature"][at]]
+            left = np.where(np.isnan(value), nodes["default_left"][at], value <= nodes["threshold"][at])
+            at = np.where(left, nodes["left"][at], nodes["right"][at])
+        for leaf in nodes["leaf"][at].T:
+            total[start:start + step] += leaf
+    return total
+
+
 # A compiled tree is a dict of plain numpy arrays (so it pickles without this
 # module):
 #   leaf_value (L,); feature (L, D) index of each distinct path feature, -1 as

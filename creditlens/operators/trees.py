@@ -7,11 +7,10 @@ root; a row goes left when ``value <= threshold`` and a NULL value follows
 the probability its logistic transform.
 
 The node table is the model, not the data: its size is fixed by the model's
-settings and is checked before it is collected to the driver.  Scoring compiles
-each tree into a nested ``CASE`` expression, so it runs inside whole-stage code
-generation with no Python.  Explanations need per-row arithmetic over tree
-paths, so they run as an Arrow-batched ``mapInPandas`` over each partition,
-with the compiled paths shipped once as a broadcast variable.
+settings, so it is held on the driver and broadcast, as fitted Spark ML models
+are.  Scoring walks all trees for a batch of rows at once in a vectorized
+function; explanations need arithmetic over tree paths and run as an
+Arrow-batched ``mapInPandas`` over each partition.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,6 @@ cloudpickle.register_pickle_by_value(treeshap)
 
 log = logging.getLogger("creditlens")
 
-# Node tables describe models: a larger table is refused rather than collected.
-MAX_NODES = 200_000
-
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()), T.StructField("node_id", T.IntegerType()),
     T.StructField("feature", T.StringType()), T.StructField("threshold", T.DoubleType()),
@@ -166,16 +163,12 @@ def _tree_paths(nodes: dict[int, Node]) -> list[tuple[float, list[tuple]]]:
     return leaves
 
 
-def load_ensemble(nodes: DataFrame, max_nodes: int = MAX_NODES) -> TreeEnsemble:
-    """Collect a node table, refusing one above ``max_nodes`` rows (a model, not data).
+def load_ensemble(nodes: DataFrame) -> TreeEnsemble:
+    """Collect a node table: a model, not data.
 
-    One job: at most ``max_nodes + 1`` rows are fetched.  Rows repeating a
-    (tree_id, node_id) pair are copies and collapse into one node.
+    Rows repeating a (tree_id, node_id) pair are copies and collapse into one node.
     """
-    cols = [f.name for f in NODE_SCHEMA.fields]
-    rows = nodes.select(*cols).limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ValueError(f"node table has more than the {max_nodes} rows allowed")
+    rows = nodes.select(*[f.name for f in NODE_SCHEMA.fields]).collect()
     return TreeEnsemble.from_rows([r.asDict() for r in rows])
 
 
@@ -196,38 +189,35 @@ def model_input_columns(features: list[str], price_logged: bool = False,
 
 # ---------------------------------------------------------------- scoring
 
-def _node_arrays(ensemble: TreeEnsemble) -> dict[str, list]:
+def _node_arrays(ensemble: TreeEnsemble) -> dict[str, np.ndarray]:
     """The ensemble as flat node arrays; a leaf points to itself so that a walk
     of fixed depth stays on the leaf it reached."""
     feature_index = {f: i for i, f in enumerate(ensemble.features)}
-    arrays = {"feature": [], "threshold": [], "left": [], "right": [], "default_left": [],
-              "leaf": [], "roots": []}
-    depth = 0
+    rows, roots, depth = [], [], 0
     for _, nodes in sorted(ensemble.trees.items()):
-        base = len(arrays["leaf"])
-        order = sorted(nodes)
-        position = {nid: base + i for i, nid in enumerate(order)}
-        arrays["roots"].append(position[0])
-        for nid in order:
+        position = {nid: len(rows) + i for i, nid in enumerate(_reachable(nodes))}
+        roots.append(position[0])
+        for nid, me in position.items():
             n = nodes[nid]
-            me = position[nid]
             if n.is_leaf:
-                arrays["feature"].append(0)
-                arrays["threshold"].append(0.0)
-                arrays["left"].append(me)
-                arrays["right"].append(me)
-                arrays["default_left"].append(True)
-                arrays["leaf"].append(float(n.leaf_value))
+                rows.append((0, 0.0, me, me, True, float(n.leaf_value)))
             else:
-                arrays["feature"].append(feature_index[n.feature])
-                arrays["threshold"].append(float(n.threshold))
-                arrays["left"].append(position[n.left])
-                arrays["right"].append(position[n.right])
-                arrays["default_left"].append(bool(n.default_left))
-                arrays["leaf"].append(0.0)
+                # A split whose branches meet may lack a threshold: either way is right.
+                rows.append((feature_index[n.feature], math.nan if n.threshold is None else float(n.threshold),
+                             position[n.left], position[n.right], bool(n.default_left), 0.0))
         depth = max(depth, _depth(nodes, 0))
-    arrays["depth"] = depth
-    return arrays
+    names = ["feature", "threshold", "left", "right", "default_left", "leaf"]
+    arrays = {name: np.array(values) for name, values in zip(names, zip(*rows))}
+    return arrays | {"roots": np.array(roots, dtype=np.int64), "depth": depth}
+
+
+def _reachable(nodes: dict[int, Node]) -> list[int]:
+    """The ids of the nodes that rows can reach, the root first."""
+    found = [0]
+    for nid in found:
+        if not nodes[nid].is_leaf:
+            found += [c for c in dict.fromkeys((nodes[nid].left, nodes[nid].right)) if c not in found]
+    return found
 
 
 def _depth(nodes: dict[int, Node], node_id: int) -> int:
@@ -235,96 +225,26 @@ def _depth(nodes: dict[int, Node], node_id: int) -> int:
     return 0 if n.is_leaf else 1 + max(_depth(nodes, n.left), _depth(nodes, n.right))
 
 
-def _literal_array(values: list, data_type: str) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{data_type}>")
-
-
-def margin_expression(ensemble: TreeEnsemble, inputs: dict[str, Column]) -> Column:
-    """Sum over trees of the leaf each row reaches, as one Spark expression.
-
-    The trees are literal node arrays walked by higher-order functions: an
-    ``aggregate`` over the tree roots, and inside it an ``aggregate`` of fixed
-    depth that moves from node to child.  The expression's size does not grow
-    with the number of trees, so large ensembles stay within the JVM's method
-    size limits.
-    """
-    a = _node_arrays(ensemble)
-    feature = _literal_array(a["feature"], "int")
-    threshold = _literal_array(a["threshold"], "double")
-    left = _literal_array(a["left"], "int")
-    right = _literal_array(a["right"], "int")
-    default_left = _literal_array(a["default_left"], "boolean")
-    leaf = _literal_array(a["leaf"], "double")
-    roots = _literal_array(a["roots"], "int")
-    x = F.array(*[inputs[f] for f in ensemble.features])
-
-    def step(node, _):
-        value = F.get(x, F.get(feature, node))
-        go_left = F.coalesce(value <= F.get(threshold, node), F.get(default_left, node))
-        return F.when(go_left, F.get(left, node)).otherwise(F.get(right, node))
-
-    steps = F.sequence(F.lit(1), F.lit(max(1, a["depth"])))
-    return F.aggregate(roots, F.lit(0.0),
-                       lambda acc, root: acc + F.get(leaf, F.aggregate(steps, root, step)))
-
-
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-CASE_NODE_LIMIT = 4000
-TREES_PER_COLUMN = 10
-
-
-def _double_sql(value: float) -> str:
-    """An exact double literal in Spark SQL."""
-    text = repr(float(value))
-    if "e" in text or "inf" in text or "nan" in text:
-        return f"CAST('{text}' AS DOUBLE)"
-    return f"{text}D"
-
-
-def _case_tree_sql(nodes: dict[int, Node], node_id: int, names: dict[str, str]) -> str:
-    node = nodes[node_id]
-    if node.is_leaf:
-        return _double_sql(node.leaf_value)
-    if node.left == node.right:
-        return _case_tree_sql(nodes, node.left, names)
-    go_left = (f"coalesce(`{names[node.feature]}` <= {_double_sql(node.threshold)}, "
-               f"{'true' if node.default_left else 'false'})")
-    return (f"CASE WHEN {go_left} THEN {_case_tree_sql(nodes, node.left, names)} "
-            f"ELSE {_case_tree_sql(nodes, node.right, names)} END")
-
-
 def with_margin(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,
                 keep: list[str] | None = None) -> DataFrame:
-    """Adds ``margin``, the sum over trees of the leaf each row reaches.
-
-    The model inputs are projected once; each tree becomes a nested ``CASE``
-    over them (written as SQL text and parsed once), ten trees per column,
-    which compiles into whole-stage generated code.  Ensembles above ``CASE_NODE_LIMIT`` nodes use the array walk of
-    ``margin_expression`` instead, whose size does not grow with the model.
-    """
-    inputs = model_input_columns(ensemble.features, price_logged)
-    names = {f: f"_in{i}" for i, f in enumerate(ensemble.features)}
+    """Adds ``margin``, the sum over trees, in tree order, of the leaf each row reaches."""
     kept = list(keep or df.columns)
-    staged = df.select(*kept, *[inputs[f].alias(names[f]) for f in ensemble.features])
-    size = sum(len(t) for t in ensemble.trees.values())
-    if size > CASE_NODE_LIMIT:
-        margin = margin_expression(ensemble, {f: F.col(n) for f, n in names.items()})
-        return staged.withColumn("margin", margin).drop(*names.values())
-    # Generated as SQL text: one parser call instead of one JVM call per node.
-    trees_ = [_case_tree_sql(nodes, 0, names) for _, nodes in sorted(ensemble.trees.items())]
-    parts = []
-    for start in range(0, len(trees_), TREES_PER_COLUMN):
-        total = " + ".join(f"({t})" for t in trees_[start:start + TREES_PER_COLUMN])
-        parts.append(F.expr(total).alias(f"_part{start}"))
-    partial = staged.select(*kept, *parts)
-    part_names = [f"_part{start}" for start in range(0, len(trees_), TREES_PER_COLUMN)]
-    margin = F.col(part_names[0])
-    for name in part_names[1:]:
-        margin = margin + F.col(name)
-    return partial.withColumn("margin", margin).drop(*part_names)
+    if not ensemble.features:
+        constant = sum(nodes[0].leaf_value for _, nodes in sorted(ensemble.trees.items()))
+        return df.select(*kept, F.lit(float(constant)).alias("margin"))
+    inputs = model_input_columns(ensemble.features, price_logged)
+    nodes = df.sparkSession.sparkContext.broadcast(_node_arrays(ensemble))
+
+    def margin(*columns: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in columns])
+        return pd.Series(treeshap.margins(x, nodes.value))
+
+    walk = F.pandas_udf(margin, "double")
+    return df.select(*kept, walk(*[inputs[f] for f in ensemble.features]).alias("margin"))
 
 
 def score(df: DataFrame, ensemble: TreeEnsemble, price_logged: bool = False,

@@ -60,7 +60,7 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 at 0.5 and exact AUC per model and split."""
-    scores = logged_scores(spark, data_dir).where(F.col("data_split").isin("train", "test")).cache()
+    scores = logged_scores(spark, data_dir).where(F.col("data_split").isin("train", "test"))
     metrics = M.confusion(scores, GROUP).select(*GROUP, "accuracy", "precision", "recall", "f1")
     auc = M.roc_auc(_cumulative(scores, GROUP), GROUP).select(*GROUP, "auc")
     return metrics.join(auc, on=GROUP, how="left")
@@ -73,7 +73,7 @@ def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version and held-out fold: rows, AUC and metrics at 0.5."""
-    scores = _fold_scores(spark, data_dir).cache()
+    scores = _fold_scores(spark, data_dir)
     metrics = M.confusion(scores, FOLD_GROUP).select(*FOLD_GROUP, "n", "precision", "recall", "f1")
     auc = M.roc_auc(_cumulative(scores, FOLD_GROUP), FOLD_GROUP).select(*FOLD_GROUP, "auc")
     return (metrics.join(auc, on=FOLD_GROUP, how="left")
