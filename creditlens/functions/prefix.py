@@ -96,11 +96,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
 def rank_groups(counts: DataFrame, group_cols: Sequence[str], order_col: str, count_col: str,
                 groups: int = 10) -> DataFrame:
     """Adds ``rank_group``: floor(groups * b / n) for a group of n counted rows, b of them
-    strictly below the row's value.  Equal values stay together.
+    strictly below the row's value; NULL where n is 0.  Equal values stay together.
 
     ``counts`` has one row per group and distinct value, with the number of rows that hold it.
     """
     totals = running_totals(counts, group_cols, order_col, [count_col], descending=False)
-    group = F.expr(f"{groups} * (cum_{count_col} - {count_col}) div total_{count_col}").cast("int")
+    group = F.expr(f"{groups} * (cum_{count_col} - {count_col}) div nullif(total_{count_col}, 0)").cast("int")
     return (totals.withColumn("rank_group", group)
             .drop(f"cum_{count_col}", f"total_{count_col}"))
