@@ -17,6 +17,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +64,7 @@ def train_and_score(spark: SparkSession, data_dir: str, algorithm: str, settings
     if unmapped:
         log.warning("settings without a Spark ML counterpart, not applied: %s", unmapped)
     model = models.fit(pipeline, data.where(F.col("split") == "train"))
+    data.unpersist()
     return _test_predictions(model, data.where(F.col("split") == "test"))
 
 
@@ -115,18 +117,15 @@ def split_report(scored: DataFrame, group: list[str]) -> DataFrame:
     return conf.join(auc, group, "left").join(best, group, "left")
 
 
-def _scores(metric: str, scored: DataFrame, group: str) -> dict:
-    """One metric per value of ``group`` over a scored DataFrame (``actual``, ``probability``)."""
+def _scores(metric: str, scored: DataFrame, group: list[str]) -> dict[tuple, float | None]:
+    """One metric per group of a scored DataFrame (``actual``, ``probability``)."""
     if metric == "roc_auc":
-        rows = M.roc_auc(M.cumulative(M.score_counts(scored, [group]), [group]), [group]).collect()
-        return {r[group]: r["auc"] for r in rows}
-    if metric not in ("accuracy", "precision", "recall", "f1"):
+        table = M.roc_auc(M.cumulative(M.score_counts(scored, group), group), group).withColumnRenamed("auc", metric)
+    elif metric in ("accuracy", "precision", "recall", "f1"):
+        table = M.confusion(scored, group, cutoff=0.5)
+    else:
         raise ValueError(f"unknown metric {metric!r}")
-    return {r[group]: r[metric] for r in M.confusion(scored, [group], cutoff=0.5).collect()}
-
-
-def _score(metric: str, scored: DataFrame) -> float | None:
-    return _scores(metric, scored.withColumn("_all", F.lit(0)), "_all").get(0)
+    return {tuple(r[c] for c in group): r[metric] for r in table.collect()}
 
 
 def train_default_model(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -149,7 +148,7 @@ def train_default_model(spark: SparkSession, data_dir: str, output: str | None =
     model = models.fit(pipeline, data.where(F.col("split") == "train"))
     scored = models.predict(model, data, [KEY, LABEL, "split"]).withColumnRenamed("split", "data_split")
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    report = split_report(scored, ["data_split"]).persist()
+    report = split_report(scored, ["data_split"])
     chosen = report.where(F.col("data_split") == threshold_split).first()
     threshold = chosen["best_threshold"] if chosen and chosen["best_threshold"] is not None else 0.5
     model.stages[-1].set(model.stages[-1].threshold, float(threshold))
@@ -158,34 +157,63 @@ def train_default_model(spark: SparkSession, data_dir: str, output: str | None =
     cum = M.cumulative(M.score_counts(curves, ["data_split"]), ["data_split"])
     M.roc_curve(cum, ["data_split"]).write.mode("overwrite").parquet(f"{out}/roc_curve")
     M.pr_curve(cum, ["data_split"]).write.mode("overwrite").parquet(f"{out}/pr_curve")
-    if algorithm != "random_forest":
-        importance = shap_importance_of(spark, model, f"{out}/model",
-                                        data.where(F.col("split") == "train"))
-        importance.write.mode("overwrite").parquet(f"{out}/shap_importance")
+    explained = shap_values_of(spark, model, f"{out}/model", data.where(F.col("split") == "train"), [KEY])
+    mean_importance(explained).write.mode("overwrite").parquet(f"{out}/shap_importance")
+    report = report.checkpoint()
+    for kept in (data, scored):
+        kept.unpersist()
     return report.select("data_split", "rows", "accuracy", "precision", "recall", "f1", "auc",
                          "best_threshold", "best_f1")
 
 
-def shap_importance_of(spark: SparkSession, model, model_path: str, rows: DataFrame) -> DataFrame:
-    """Mean |SHAP| per source feature of a fitted boosted pipeline over ``rows``.
+def shap_values_of(spark: SparkSession, model, model_path: str, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``feature``, ``shap`` and ``base_value`` for each row and source feature.
 
-    SHAP values are computed per vector slot on the log-odds margin, summed
-    over the slots of one source feature (one-hot blocks), then averaged.
+    SHAP values are computed per vector slot, on the log-odds of boosted trees and on the
+    probability of a forest, and summed over the slots of one feature (one-hot blocks).
     """
     ensemble = trees.load_ensemble(models.node_table(spark, model, model_path))
     assembler = models.assembler_of(model)
     slots = [f"_slot{i}" for i in range(len(assembler.slot_names()))]
     vectors = assembler.transform(rows).select(
-        KEY, *[F.col("features")[i].alias(s) for i, s in enumerate(slots)])
-    explained = trees.explain(vectors, ensemble, [KEY], price_logged=True, feature_order=slots)
+        *keep, *[F.col("features")[i].alias(s) for i, s in enumerate(slots)])
+    explained = trees.explain(vectors, ensemble, keep, price_logged=True, feature_order=slots)
     sources = assembler.slot_sources()
-    names = sorted(set(sources))
     per_feature = F.array(*[
-        sum((F.col("shap")[i] for i, src in enumerate(sources) if src == name), F.lit(0.0))
-        for name in names])
-    return (explained.select(F.posexplode(per_feature).alias("i", "shap"))
-            .groupBy("i").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
-            .select(F.array(*[F.lit(n) for n in names])[F.col("i")].alias("feature"), "mean_abs_shap"))
+        F.struct(F.lit(name).alias("feature"),
+                 sum((F.col("shap")[i] for i, src in enumerate(sources) if src == name), F.lit(0.0)).alias("shap"))
+        for name in sorted(set(sources))])
+    return (explained.select(*keep, F.explode(per_feature).alias("e")).select(*keep, "e.*")
+            .withColumn("base_value", F.lit(ensemble.base_value())))
+
+
+def mean_importance(explained: DataFrame) -> DataFrame:
+    """Mean |SHAP| per feature."""
+    return explained.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+
+
+def explain_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 300, max_depth: int = 9,
+                          output: str | None = None) -> DataFrame:
+    """Fit a random forest and explain its probability of every held-out applicant.
+
+    The forest, the SHAP values and their mean per feature are written under ``output``.
+    """
+    out = (output or fresh_dir(spark, "forest")).rstrip("/")
+    data = prepared(spark, data_dir)
+    pipeline, _ = models.build_pipeline("random_forest", {"n_estimators": n_trees, "max_depth": max_depth})
+    model = models.fit(pipeline, data.where(F.col("split") == "train"))
+    models.save(model, f"{out}/model")
+    names = list(DEFAULT_FEATURES.numeric)
+    held_out = data.where(F.col("split") == "test").select(KEY, *names)
+    scored = models.predict(model, held_out, [KEY, *names]).drop("decision")
+    explained = shap_values_of(spark, model, f"{out}/model", scored, [KEY, *names, "probability"])
+    value = F.coalesce(*[F.when(F.col("feature") == c, F.col(c).cast("double")) for c in names])
+    explained.select(KEY, "feature", value.alias("value"), "shap", "base_value", "probability").write.parquet(
+        f"{out}/shap_values")
+    data.unpersist()
+    explained = spark.read.parquet(f"{out}/shap_values")
+    mean_importance(explained).write.parquet(f"{out}/shap_importance")
+    return explained
 
 
 # ---------------------------------------------------------------- cross-validation
@@ -197,20 +225,23 @@ def _fold_frames(spark: SparkSession, data_dir: str, k: int, seed: int, spec: Fe
     return folded.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_fold(folded: DataFrame, fold: int, algorithm: str, settings: dict, spec: FeatureSpec,
-              metric_sides: bool = True) -> dict:
-    pipeline, _ = models.build_pipeline(algorithm, settings, spec)
-    start = time.perf_counter()
-    model = models.fit(pipeline, folded.where(F.col("fold") != fold))
-    fit_seconds = time.perf_counter() - start
+def _fold_vectors(folded: DataFrame, fold: int, spec: FeatureSpec) -> DataFrame:
+    """All rows as model vectors, with preprocessing fitted outside ``fold``; kept for many fits."""
+    assembler = models.assembler(spec).fit(folded.where(F.col("fold") != fold))
+    vectors = assembler.transform(folded).select(KEY, LABEL, "fold", "vector")
+    return models.in_training_order(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fit_and_score(vectors: DataFrame, fold: int, algorithm: str, settings: dict, path: str) -> tuple[float, float]:
+    """Fit outside ``fold`` and write all rows' scores to ``path``; seconds taken by each."""
     start = time.perf_counter()
-    scored = (models.predict(model, folded, [LABEL, "fold"])
-              .select(F.when(F.col("fold") == fold, "test").otherwise("train").alias("side"),
-                      F.col(LABEL), "probability"))
-    rows = split_report(scored, ["side"]).collect()
-    score_seconds = time.perf_counter() - start
-    return {"fold": fold, "fit_seconds": fit_seconds, "score_seconds": score_seconds,
-            "sides": {r["side"]: r.asDict() for r in rows}}
+    clf, _ = models.classifier(algorithm, settings)
+    model = models.fit_classifier(clf, vectors.where(F.col("fold") != fold))
+    fitted = time.perf_counter()
+    side = F.when(F.col("fold") == fold, "test").otherwise("train")
+    (model.transform(vectors).select(side.alias("side"), LABEL, vector_to_array("probability")[1].alias("probability"))
+     .write.parquet(path))
+    return fitted - start, time.perf_counter() - fitted
 
 
 CV_SCHEMA = T.StructType([
@@ -227,16 +258,22 @@ def cross_validate(spark: SparkSession, data_dir: str, algorithm: str = "lightgb
                    seed: int = 101, parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Per (fold, side): rows, AUC, F1, precision, recall and timings."""
     folded = _fold_frames(spark, data_dir, k, seed, spec)
-    settings = settings or models.SHIPPED_SETTINGS
+    settings, path = settings or models.SHIPPED_SETTINGS, fresh_dir(spark, "cross_validation")
+
+    def run(fold: int) -> tuple[float, float]:
+        vectors = _fold_vectors(folded, fold, spec)
+        seconds = _fit_and_score(vectors, fold, algorithm, settings, f"{path}/fold={fold}")
+        vectors.unpersist()
+        return seconds
+
     with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(lambda f: _fit_fold(folded, f, algorithm, settings, spec), range(k)))
+        seconds = list(pool.map(run, range(k)))
     folded.unpersist()
-    rows = []
-    for r in results:
-        for side in ("train", "test"):
-            s = r["sides"].get(side, {})
-            rows.append((r["fold"], side, s.get("rows"), s.get("auc"), s.get("f1"), s.get("precision"),
-                         s.get("recall"), r["fit_seconds"], r["score_seconds"]))
+    # All folds and sides in one grouped pass.
+    sides = {(r["fold"], r["side"]): r.asDict()
+             for r in split_report(spark.read.parquet(path), ["fold", "side"]).collect()}
+    rows = [(fold, side, *[sides.get((fold, side), {}).get(m) for m in ("rows", "auc", "f1", "precision", "recall")],
+             *seconds[fold]) for fold in range(k) for side in ("train", "test")]
     table = spark.createDataFrame(rows, CV_SCHEMA)
     summary = (table.groupBy("side").agg(*[F.avg(m).alias(f"mean_{m}") for m in ("auc", "f1", "precision", "recall")],
                                          *[F.stddev_pop(m).alias(f"std_{m}") for m in ("auc", "f1", "precision", "recall")])
@@ -267,6 +304,43 @@ SEARCH_SPACE = {
 }
 
 
+# Search space of the random forest.
+FOREST_SPACE = {
+    "n_estimators": [50, 100, 200, 300, 500],
+    "max_depth": [5, 10, 15, 20, 25, 30, None],
+    "min_samples_split": [2, 5, 10, 15, 20],
+    "min_samples_leaf": [1, 2, 4, 8, 10],
+    "max_features": ["sqrt", "log2", "all"],
+    "bootstrap": [True, False],
+    "class_weight": ["balanced", None],
+}
+
+# Search space of the boosted model limited by depth.
+DEPTH_SPACE = {
+    "n_estimators": [50, 100, 200, 300, 500],
+    "max_depth": [3, 5, 7, 9, 11],
+    "learning_rate": [0.01, 0.05, 0.1, 0.2],
+    "subsample": [0.6, 0.7, 0.8, 0.9, 1.0],
+    "colsample_bytree": [0.6, 0.7, 0.8, 0.9, 1.0],
+    "min_child_weight": [1, 3, 5, 7],
+    "gamma": [0, 0.1, 0.2, 0.3, 0.4],
+}
+
+SPACES = {"lightgbm": SEARCH_SPACE, "random_forest": FOREST_SPACE, "xgboost": DEPTH_SPACE}
+
+
+def setting_text(value) -> str:
+    """A setting's value as the trial table shows it: 0.1, sqrt, true or none."""
+    if value is None:
+        return "none"
+    return value if isinstance(value, str) else json.dumps(value)
+
+
+def settings_from_text(params: dict[str, str], space: dict) -> dict:
+    """The settings of ``space`` that a trial table shows as ``params``."""
+    return {name: next(v for v in space[name] if setting_text(v) == text) for name, text in params.items()}
+
+
 def sample_settings(n: int = 20, seed: int = 42, space: dict = SEARCH_SPACE) -> list[dict]:
     """``n`` distinct settings drawn uniformly from the grid with a seeded generator."""
     names = list(space)
@@ -293,45 +367,41 @@ SEARCH_SCHEMA = T.StructType([
 ])
 
 
-def _search_fit(folded: DataFrame, trial: int, setting: dict, fold: int, metric: str,
-                spec: FeatureSpec) -> tuple:
-    settings = dict(setting, random_state=42)
-    pipeline, _ = models.build_pipeline("lightgbm", settings, spec)
-    start = time.perf_counter()
-    model = models.fit(pipeline, folded.where(F.col("fold") != fold))
-    fit_seconds = time.perf_counter() - start
-    start = time.perf_counter()
-    scored = (models.predict(model, folded, [LABEL, "fold"])
-              .select((F.col("fold") == fold).alias("held_out"), F.col(LABEL).alias("actual"),
-                      "probability"))
-    # Both sides in one grouped pass; the time covers scoring both.
-    by_side = _scores(metric, scored, "held_out")
-    score_seconds = time.perf_counter() - start
-    test_score, train_score = by_side.get(True), by_side.get(False)
-    params = {k: json.dumps(v) for k, v in setting.items()}
-    return (trial, params, fold, test_score, train_score, fit_seconds, score_seconds)
-
-
 def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                         seed: int = 42, fold_seed: int = 101, metric: str = "roc_auc",
-                        spec: FeatureSpec = DEFAULT_FEATURES,
-                        parallelism: int = PARALLEL_FITS) -> DataFrame:
+                        spec: FeatureSpec = DEFAULT_FEATURES, parallelism: int = PARALLEL_FITS,
+                        algorithm: str = "lightgbm", space: dict | None = None) -> DataFrame:
     """Cross-validate ``n_trials`` sampled settings on shared stratified folds.
 
     Every call fits anew and writes its (trial, fold) table to a new folder.
+    Preprocessing depends on the fold only and is fitted once for all trials.
     """
     folded = _fold_frames(spark, data_dir, k, fold_seed, spec)
-    settings = sample_settings(n_trials, seed)
-    unmapped = models.classifier("lightgbm", settings[0])[1]
+    settings = sample_settings(n_trials, seed, space or SPACES[algorithm])
+    unmapped = models.classifier(algorithm, settings[0])[1]
     if unmapped:
         log.warning("search settings without a counterpart: %s", sorted(unmapped))
+    path = fresh_dir(spark, "search")
+    vectors = [_fold_vectors(folded, fold, spec) for fold in range(k)]
     tasks = list(itertools.product(range(len(settings)), range(k)))
+
+    def run(task: tuple[int, int]) -> tuple[float, float]:
+        trial, fold = task
+        return _fit_and_score(vectors[fold], fold, algorithm, dict(settings[trial], random_state=42),
+                              f"{path}/scores/trial={trial}/fold={fold}")
+
     with ThreadPoolExecutor(parallelism) as pool:
-        rows = list(pool.map(lambda t: _search_fit(folded, t[0], settings[t[0]], t[1], metric, spec), tasks))
-    path = fresh_dir(spark, "search")
-    spark.createDataFrame(rows, SEARCH_SCHEMA).write.parquet(path)
-    folded.unpersist()
-    return spark.read.parquet(path)
+        seconds = list(pool.map(run, tasks))
+    for kept in (folded, *vectors):
+        kept.unpersist()
+    # All trials, folds and sides in one grouped pass.
+    scores = _scores(metric, spark.read.parquet(f"{path}/scores").withColumnRenamed(LABEL, "actual"),
+                     ["trial", "fold", "side"])
+    rows = [(trial, {name: setting_text(v) for name, v in settings[trial].items()}, fold,
+             scores.get((trial, fold, "test")), scores.get((trial, fold, "train")), *times)
+            for (trial, fold), times in zip(tasks, seconds)]
+    spark.createDataFrame(rows, SEARCH_SCHEMA).write.parquet(f"{path}/trials")
+    return spark.read.parquet(f"{path}/trials")
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,32 +433,48 @@ def summarize_trials(search: DataFrame, k: int = 5) -> DataFrame:
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
-                         metric: str = "roc_auc", output: str | None = None) -> DataFrame:
+                         metric: str = "roc_auc", output: str | None = None, algorithm: str = "lightgbm",
+                         space: dict | None = None) -> DataFrame:
     """Random search, the ranked trial table (written best first as CSV with a
     header), and the best setting refitted on the whole train split and saved."""
     out = (output or fresh_dir(spark, "tuning")).rstrip("/")
-    search = random_search_table(spark, data_dir, n_trials, k, metric=metric)
-    table = summarize_trials(search, k).orderBy("rank_test_score", "trial").persist()
-    (table.withColumn("params", F.to_json("params")).coalesce(1).write.mode("overwrite")
-     .option("header", True).csv(f"{out}/trials_csv"))
-    table.write.mode("overwrite").parquet(f"{out}/trials")
-    best = refit(spark, data_dir, table, f"{out}/best_model")
+    space = space or SPACES[algorithm]
+    search = random_search_table(spark, data_dir, n_trials, k, metric=metric, algorithm=algorithm, space=space)
+    ranked = summarize_trials(search, k).orderBy("rank_test_score", "trial")
+    ranked.write.mode("overwrite").parquet(f"{out}/trials")
+    table = spark.read.parquet(f"{out}/trials")
+    (table.withColumn("params", F.to_json("params")).coalesce(1).sortWithinPartitions("rank_test_score", "trial")
+     .write.mode("overwrite").option("header", True).csv(f"{out}/trials_csv"))
+    best = refit(spark, data_dir, table, f"{out}/best_model", algorithm, space)
     log.info("best settings %s, best score %s", best["best_params"], best["best_score"])
     return table
 
 
-def refit(spark: SparkSession, data_dir: str, trials: DataFrame, path: str) -> dict:
+def tune_random_forest(spark: SparkSession, data_dir: str, n_trials: int = 20, output: str | None = None,
+                       space: dict | None = None) -> DataFrame:
+    """Random search over the forest's settings: fold scores, means and rank per trial.
+
+    The trial table and the refitted best forest are written under ``output``.
+    """
+    table = tune_hyperparameters(spark, data_dir, n_trials, output=output, algorithm="random_forest", space=space)
+    return table.select("trial", "params", *[f"split{f}_test_score" for f in range(5)], "mean_test_score",
+                        "std_test_score", "rank_test_score", "mean_train_score")
+
+
+def refit(spark: SparkSession, data_dir: str, trials: DataFrame, path: str, algorithm: str = "lightgbm",
+          space: dict | None = None) -> dict:
     """Refit the rank-1 trial (lowest trial number on ties) on the train split and save it."""
     top = trials.orderBy("rank_test_score", "trial").first()
-    params = {k.split("__")[-1]: json.loads(v) for k, v in top["params"].items()}
+    settings = settings_from_text(top["params"], space or SPACES[algorithm])
     data = prepared(spark, data_dir)
-    pipeline, _ = models.build_pipeline("lightgbm", dict(params, random_state=42))
+    pipeline, _ = models.build_pipeline(algorithm, dict(settings, random_state=42))
     model = models.fit(pipeline, data.where(F.col("split") == "train"))
     models.save(model, path)
-    scored = models.predict(model, data.where(F.col("split") == "test"), [LABEL]).withColumnRenamed(
-        LABEL, "actual")
-    return {"best_trial": top["trial"], "best_params": {k: json.dumps(v) for k, v in params.items()},
-            "best_score": top["mean_test_score"], "test_auc": _score("roc_auc", scored)}
+    scored = models.predict(model, data.where(F.col("split") == "test"), ["split", LABEL])
+    auc = _scores("roc_auc", scored.withColumnRenamed(LABEL, "actual"), ["split"]).get(("test",))
+    data.unpersist()
+    return {"best_trial": top["trial"], "best_params": top["params"], "best_score": top["mean_test_score"],
+            "test_auc": auc}
 
 
 REFIT_SCHEMA = T.StructType([

@@ -118,3 +118,37 @@ def test_cross_validation_covers_every_fold(spark, sf0001):
     assert len(rows) == 10
     assert sum(r["rows"] for r in rows if r["side"] == "test") == train
     assert all(0 <= r["auc"] <= 1 for r in rows)
+
+
+def test_forest_explanations_add_up_to_the_probability(spark, sf0001, tmp_path):
+    rows = tr.explain_random_forest(spark, sf0001, n_trees=8, max_depth=5, output=str(tmp_path / "forest")).collect()
+    held_out = tr.prepared(spark, sf0001).where("split = 'test'").count()
+    assert len(rows) == 7 * held_out and len({r["base_value"] for r in rows}) == 1
+    shap, probability = {}, {}
+    for r in rows:
+        shap[r["sk_id_curr"]] = shap.get(r["sk_id_curr"], r["base_value"]) + r["shap"]
+        probability[r["sk_id_curr"]] = r["probability"]
+    assert all(abs(shap[k] - probability[k]) < 1e-6 for k in shap)
+    assert spark.read.parquet(str(tmp_path / "forest" / "shap_importance")).count() == 7
+
+
+def test_forest_tuning_ranks_trials_and_saves_the_best(spark, sf0001, tmp_path):
+    space = dict(tr.FOREST_SPACE, n_estimators=[3, 5], max_depth=[2, 4])
+    rows = tr.tune_random_forest(spark, sf0001, n_trials=3, output=str(tmp_path / "tuning"), space=space).collect()
+    assert sorted(r["trial"] for r in rows) == [0, 1, 2]
+    for r in rows:
+        folds = [r[f"split{f}_test_score"] for f in range(5)]
+        assert r["mean_test_score"] == pytest.approx(sum(folds) / 5) and r["mean_train_score"] <= 1
+        assert set(tr.settings_from_text(r["params"], space)) == set(space)
+    written = spark.read.option("header", True).csv(str(tmp_path / "tuning" / "trials_csv")).collect()
+    assert [int(r["rank_test_score"]) for r in written] == sorted(r["rank_test_score"] for r in rows)
+    assert models.load(str(tmp_path / "tuning" / "best_model")).stages
+
+
+def test_training_report_and_importance_of_a_forest(spark, sf0001, tmp_path):
+    report = tr.train_default_model(spark, sf0001, output=str(tmp_path / "model"), algorithm="random_forest",
+                                    settings={"n_estimators": 4, "max_depth": 3}).collect()
+    data = tr.prepared(spark, sf0001)
+    assert {r["data_split"]: r["rows"] for r in report} == {
+        r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    assert spark.read.parquet(str(tmp_path / "model" / "shap_importance")).count() == 7
