@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.storage import bound_batches
 
-SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Piece vocabularies write a space as this character and read it as one.
+PIECE_SPACE = "\u2581"
+SAFE_SPACE = re.compile(rf"(?<=[^\s{PIECE_SPACE}]) (?=[^\s{PIECE_SPACE}])")
 CACHED_WORDS = 400_000
 LONG_TEXT = 1 << 16
 GROUP_BYTES = 1 << 20
@@ -67,6 +69,10 @@ def _piece_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     return lambda texts: model.encode(texts, num_threads=1)
 
 
+def _is_space(character: str) -> bool:
+    return character.isspace() or character == PIECE_SPACE
+
+
 class TextEncoder:
     """Encodes texts word by word; ``keep`` says what is kept of a word's ids."""
 
@@ -81,7 +87,7 @@ class TextEncoder:
     def _learn(self, words: Iterable[str]) -> None:
         safe = []
         for w in words:
-            if not w or w[0].isspace() or w[-1].isspace():
+            if not w or _is_space(w[0]) or _is_space(w[-1]):
                 self.known[w] = None
             else:
                 safe.append(w)
@@ -107,7 +113,7 @@ class TextEncoder:
         firsts = self.encode([w[0] for w in split])
         for text, words, first in zip(texts, split, firsts):
             rest = [known[w] for w in words[1:]]
-            if None in rest or (rest and (not words[0] or words[0][-1].isspace())):
+            if None in rest or (rest and (not words[0] or _is_space(words[0][-1]))):
                 yield self._whole(text)
             else:
                 yield [self.keep(first), *rest]

@@ -39,7 +39,7 @@ def rows() -> list[tuple]:
     texts = [prose(i, 40 + i) for i in range(10, 30)]
     texts += [f"{prose(40 + i, 30)} {shared} {prose(60 + i, 30)}" for i in range(4)]
     texts += [texts[0]] * 3 + [texts[1] + " end", None, "", "   ", "\n\t ", "a  b   c ", "!!! 123", "é́ ñ 日本語 😀",
-                               "Thor " * 300, prose(99, 6000), "<|endoftext|> x"]
+                               "Thor " * 300, prose(99, 6000), "<|endoftext|> x", "▁ a ▁b c▁ d"]
     out = [(i, t, "en") for i, t in enumerate(texts)]
     return [*out, out[5], (None, texts[6], None), (None, None, None)]
 
