@@ -85,19 +85,20 @@ def _groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             first, held = i + 1, 0
 
 
-def good_documents(labels: DataFrame, sample_rows: int) -> tuple[DataFrame, float]:
-    """Ids of about ``sample_rows`` documents labelled good and not toxic, and the share of
-    labelled documents that are good.  Where labels disagree, the worse one counts."""
-    by_doc = (labels.where("doc_id IS NOT NULL").groupBy("doc_id")
-              .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
-    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    counted = by_doc.agg(F.avg((F.col("quality") == 1).cast("double")), F.count_if(good)).first()
-    share = min(1.0, sample_rows / max(1, counted[1]))
-    chosen = by_doc.where(good & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
-    return chosen.select(F.col("doc_id").alias("_good_id")), 1.0 if counted[0] is None else counted[0]
-
-
-def ngram_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
+def labelled_documents(labels: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` labelled documents: ``_id``, whether their quality is ``_fine``,
+    and whether they are ``_good``, that is fine and not toxic.  Where labels disagree, the
+    worse one counts."""
+    by_doc = saved(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+                   .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
+    share = min(1.0, sample_rows / max(1, by_doc.count()))
+    fine = F.col("quality") == 1
+    return (by_doc.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+            .select(F.col("doc_id").alias("_id"), fine.alias("_fine"),
+                    (fine & (F.coalesce("toxic", F.lit(0)) == 0)).alias("_good")))
+
+
+def ngram_log_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     """Per bucket, log of its probability in good documents over that in all documents."""
     bound_batches(docs.sparkSession)
 
@@ -113,11 +114,11 @@ def ngram_log_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in totals)],
                                          names=["bucket", "n_all", "n_good"])
 
-    # The ids are a sample of bounded size.
+    # The labelled documents are a sample of bounded size.
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
-    marked = texts.join(F.broadcast(good_ids), texts["doc_id"] == good_ids["_good_id"], "left")
+    marked = texts.join(F.broadcast(labelled), texts["doc_id"] == labelled["_id"], "left")
     rows = (marked.select(F.col("text").cast("binary").alias("text"),
-                          F.col("_good_id").isNotNull().alias("good"))
+                          F.coalesce("_good", F.lit(False)).alias("good"))
             .mapInArrow(count, "bucket long, n_all long, n_good long")
             .groupBy("bucket").agg(F.sum("n_all"), F.sum("n_good")).collect())
     counts = np.ones((2, BUCKETS))
@@ -146,6 +147,18 @@ def gumbel_key(weight: Column, seed: int, *row: Column) -> Column:
     return weight - F.log(-F.log(uniform))
 
 
+def least_fine_weight(weights: np.ndarray, fine: np.ndarray) -> float:
+    """The log weight that best divides fine documents from others; the lowest, if several do."""
+    order = np.argsort(weights, kind="stable")
+    weights, fine = weights[order], fine[order]
+    # Errors if the first n documents are rejected, where a cut between n - 1 and n is possible.
+    errors = np.concatenate([[0], np.cumsum(fine)]) + np.concatenate([np.cumsum(~fine[::-1])[::-1], [0]])
+    edges = np.concatenate([[-np.inf], weights, [np.inf]])
+    errors = np.where(edges[1:] > edges[:-1], errors, len(weights) + 1)
+    n = int(errors.argmin())
+    return float((edges[n] + edges[n + 1]) / 2) if len(weights) else -np.inf
+
+
 def nth_largest(keys: DataFrame, key: str, n: int, bins: int = 4096) -> float | None:
     """The exact n-th largest value of a column, by counting ever narrower ranges."""
     if n <= 0:
@@ -167,26 +180,33 @@ def nth_largest(keys: DataFrame, key: str, n: int, bins: int = 4096) -> float |
 
 
 def resample(docs: DataFrame, labels: DataFrame, keep_share: float | None = None,
-             sample_rows: int = 20_000, seed: int = 11) -> DataFrame:
+             sample_rows: int = 25_000, seed: int = 11) -> DataFrame:
     """The documents drawn by importance resampling, with all their columns.
 
-    ``keep_share`` of the rows are kept; by default the share of labelled
-    documents that are good.  The model of good text is counted on about
-    ``sample_rows`` labelled documents, that of raw text on all documents.  Rows
-    with equal id and text are kept or rejected together.  A null text or one
-    without words has log weight 0.  Without labels everything is kept.
+    ``keep_share`` of the rows are kept; by default as many as weigh more than the value
+    that best divides labelled documents of high and low quality.  The model of good text
+    and that value come from about ``sample_rows`` labelled documents, the model of raw
+    text from all documents.  Rows with equal id and text are kept or rejected together.
+    A null text or one without words has log weight 0.  Without labels everything is kept.
     """
-    good_ids, good_share = good_documents(labels, sample_rows)
-    ratios = ngram_log_ratios(docs, good_ids)
+    labelled = saved(labelled_documents(labels, sample_rows))
+    ratios = ngram_log_ratios(docs, labelled)
     # The row as one column, so that no name of its columns can clash.
     rows = docs.select(F.struct("*").alias("row"))
-    text = F.col("row.text")
-    keyed = rows.withColumn("key", gumbel_key(log_weight(text, ratios), seed, F.col("row.doc_id"), text))
-    keys = saved(keyed.select("key"))
-    share = good_share if keep_share is None else keep_share
-    least = nth_largest(keys, "key", round(share * keys.count()))
+    text, doc_id = F.col("row.text"), F.col("row.doc_id")
+    weighed = rows.withColumn("weight", log_weight(text, ratios))
+    key = gumbel_key(F.col("weight"), seed, doc_id, text)
+    keys = saved(weighed.select(doc_id.alias("id"), "weight", key.alias("key")))
+    if keep_share is None:
+        known = keys.join(F.broadcast(labelled), keys["id"] == labelled["_id"]).groupBy("_id", "_fine").agg(
+            F.max("weight").alias("weight")).toPandas()
+        cut = least_fine_weight(known["weight"].to_numpy(dtype=float), known["_fine"].to_numpy(dtype=bool))
+        wanted = keys.where(F.col("weight") > cut).count()
+    else:
+        wanted = round(keep_share * keys.count())
+    least = nth_largest(keys, "key", wanted)
     # Scoring again costs less than storing all texts with their scores.
-    return keyed.where(F.col("key") >= least if least is not None else F.lit(False)).select("row.*")
+    return weighed.where(key >= least if least is not None else F.lit(False)).select("row.*")
 
 
 def resampled_documents(spark, data_dir: str) -> DataFrame:
