@@ -151,6 +151,15 @@ def test_resampling_keeps_good_text(spark, docs, nothing, sf001):
     assert quality.resample(docs, labels, keep_share=0.5).columns == docs.columns
 
 
+def test_the_cut_divides_fine_from_poor_documents():
+    def cut(weights, fine):
+        return quality.least_fine_weight(np.array(weights, dtype=float), np.array(fine, dtype=bool))
+    assert cut([4, 1, 3, 2], [1, 0, 1, 0]) == 2.5
+    assert cut([1, 1, 3], [0, 1, 1]) == -np.inf  # equal weights are never divided
+    assert cut([1, 2], [0, 0]) == np.inf
+    assert cut([], []) == -np.inf
+
+
 def test_nth_largest_with_ties(spark):
     values = [*np.random.default_rng(3).normal(size=500).tolist(), *[0.25] * 300, -1e9, 1e9]
     keys = spark.createDataFrame([(v,) for v in values], "v double")
