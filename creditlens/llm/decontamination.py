@@ -17,8 +17,8 @@ from creditlens.llm.storage import saved
 
 SHINGLE = 5
 CONTAINMENT = 0.8
-#: Tables of at most so many (hash, id) rows are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+#: Tables that hold at most so many hashes or ids are sent to every executor.
+BROADCAST_VALUES = 2_000_000
 
 
 def shingle_hashes(text: str, shingle: int = SHINGLE) -> Column:
@@ -37,9 +37,13 @@ def shingle_hashes(text: str, shingle: int = SHINGLE) -> Column:
         F.array().cast("array<long>"))
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small enough to be; else joins shuffle it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small(df: DataFrame, values: str = "1") -> DataFrame:
+    """``df`` marked for broadcast if it is small enough to be; else joins shuffle it.
+
+    ``values`` says how many a row holds.
+    """
+    held = df.agg(F.sum(F.expr(values))).first()[0] or 0
+    return F.broadcast(df) if held <= BROADCAST_VALUES else df
 
 
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -71,11 +75,11 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         .join(small(wanted), "hash").select("text_hash", "item_id").distinct())
     texts = docs.select(F.col("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = F.size(F.array_intersect("shingles", "doc_shingles")) / F.size("shingles")
-    return (texts.join(small(candidates.groupBy("text_hash").agg(F.collect_set("item_id").alias("item_ids"))),
-                       "text_hash")
+    by_text = candidates.groupBy("text_hash").agg(F.collect_set("item_id").alias("item_ids"))
+    return (texts.join(small(by_text, "1 + size(item_ids)"), "text_hash")
             .select("doc_id", "text_hash", shingle_hashes("text").alias("doc_shingles"),
                     F.explode("item_ids").alias("item_id"))
-            .join(small(sketches.select("item_id", "shingles")), "item_id")
+            .join(small(sketches.select("item_id", "shingles"), "1 + size(shingles)"), "item_id")
             .withColumn("containment", found).where(F.col("containment") >= containment)
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("containment").alias("containment")))
 
