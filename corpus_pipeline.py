@@ -13,6 +13,9 @@ from creditlens.llm import decontamination, packing, quality, repeated_text, sim
 from creditlens.llm.tokenization import tokenizer_file
 from creditlens.session import fresh_dir
 
+#: A passage of at least so many words goes if it occurs more than once.
+PASSAGE_WORDS = 51
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents drawn by importance resampling towards those labelled good."""
@@ -25,8 +28,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that occur more than once."""
-    return (repeated_text.remove_repeated_text(docs)
+    """The documents without passages of over 50 words that occur more than once.
+
+    Long repeated strings of fewer words go too, as some scripts have no spaces.
+    """
+    return (repeated_text.remove_repeated_text(docs, words=PASSAGE_WORDS)
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 

@@ -8,11 +8,15 @@ anchor are sorted as suffixes, once by what follows the anchor and once by what
 precedes it: a mergesort that finds two suffixes' common extension by binary
 search over prefix hashes and verifies it.  Two strings are equal exactly if they
 lie in the same run of common extensions in both orders.
+
+Runs of words are found in the same way, in texts that hold a code of fixed size for
+each word.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import cmp_to_key
 from itertools import groupby
@@ -34,6 +38,9 @@ BLOCK = 1 << 20
 PLACE = np.uint64((1 << 24) - 1)
 #: Anchors with more different segments are resolved by counting strings across tasks.
 SORTED_SEGMENTS = 20_000
+WORD = re.compile(rb"\S+")
+#: Bytes of a word's code: few, as the codes of all texts are shuffled.
+CODE = 6
 
 SEGMENTS = "anchor long, segment long, doc_key long, start long, stop long, lead int, times int"
 
@@ -59,11 +66,20 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def segments(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int, int]]:
+def _word_starts(data: np.ndarray, length: int) -> np.ndarray:
+    """How many words start after white space within each string of ``length`` bytes."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    running = np.concatenate([[0], np.cumsum(space[:-1] & ~space[1:])])
+    return running[length - 1:] - running[:len(data) - length + 1]
+
+
+def segments(text: bytes, length: int = LENGTH,
+             words: int | None = None) -> Iterator[tuple[int, int, int, int, int, int]]:
     """``(anchor, segment hash, start, stop, lead, times)`` of a text's segments.
 
     ``lead`` is the anchor's distance from ``start``.  Equal segments in a row, as
-    periodic text has them, come as one with the number of ``times``.
+    periodic text has them, come as one with the number of ``times``.  With ``words``,
+    segments whose strings all hold at least so many whole words are left out.
     """
     for first in range(0, len(text) - length + 1, BLOCK):
         data = np.frombuffer(text, dtype=np.uint8)[first:first + BLOCK + length - 1]
@@ -72,9 +88,17 @@ def segments(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int,
         anchor = (_sliding_least(ranked, length - GRAM + 1) & PLACE).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         stops = np.append(starts[1:], len(anchor)) + (length - 1)
+        # The last word that starts in a string may be cut off.
+        wanted = (np.ones(len(starts), dtype=bool) if words is None else
+                  np.logical_or.reduceat(_word_starts(data, length) <= words, starts))
         held = None
-        for at, start, stop, gram in zip(anchor[starts].tolist(), starts.tolist(), stops.tolist(),
-                                         grams[anchor[starts]].view(np.int64).tolist()):
+        for at, start, stop, gram, want in zip(anchor[starts].tolist(), starts.tolist(), stops.tolist(),
+                                               grams[anchor[starts]].view(np.int64).tolist(), wanted.tolist()):
+            if not want:
+                if held:
+                    yield tuple(held)
+                held = None
+                continue
             value = xxhash.xxh3_64_intdigest(text[first + start:first + stop]) - (1 << 63)
             if held and held[0] == gram and held[1] == value:
                 held[3], held[5] = first + stop, held[5] + 1
@@ -151,12 +175,12 @@ def shared_stretches(found: list[tuple[bytes, int]], length: int = LENGTH) -> li
     return [(-int(b), length - int(a)) if b >= 0 else None for a, b in zip(least, most)]
 
 
-def _segment_table(docs: DataFrame, length: int) -> DataFrame:
+def _segment_table(docs: DataFrame, length: int, words: int | None) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = [(a, s, key, start, stop, lead, times)
                     for key, text in zip(batch.column("doc_key").to_pylist(), batch.column("text").to_pylist())
-                    for a, s, start, stop, lead, times in segments(text, length)]
+                    for a, s, start, stop, lead, times in segments(text, length, words)]
             if rows:
                 kinds = [pa.int64()] * 5 + [pa.int32()] * 2
                 yield pa.RecordBatch.from_arrays(
@@ -166,6 +190,28 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
     return docs.where(F.octet_length("text") >= length).mapInArrow(cut, SEGMENTS)
 
 
+def _only_segments(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """``docs`` with zeros for all bytes outside the segments that ``words`` leaves.
+
+    Zeros take next to no room when texts are shuffled.
+    """
+    def blank(batches):
+        for batch in batches:
+            keys, texts = [], []
+            for key, text in zip(batch.column("doc_key").to_pylist(), batch.column("text").to_pylist()):
+                found = list(segments(text, length, words))
+                if found:
+                    out = bytearray(len(text))
+                    for _, _, start, stop, _, _ in found:
+                        out[start:stop] = text[start:stop]
+                    keys.append(key)
+                    texts.append(bytes(out))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.binary())],
+                                             names=["doc_key", "text"])
+
+    return docs.where(F.octet_length("text") >= length).mapInArrow(blank, "doc_key long, text binary")
+
+
 def _segment_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the ``wanted`` segments, each from the document that was noted for it."""
     by_doc = wanted.groupBy("doc_key").agg(
@@ -210,14 +256,17 @@ def _by_counting(found: DataFrame, length: int) -> DataFrame:
                  (F.lit(length) - F.min("distance")).cast("long").alias("high")))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``doc_key`` and ``spans``, the stretches ``(start, stop)`` covered by repeated strings,
-    for every document of ``docs(doc_key, text)`` that has any.  They may overlap."""
-    with scratch_table(_segment_table(docs, length), "segments") as found:
+    for every document of ``docs(doc_key, text)`` that has any.  They may overlap.  With
+    ``words``, strings that hold at least so many whole words may be left out."""
+    with scratch_table(_segment_table(docs, length, words), "segments") as found:
         anchors = (found.groupBy("anchor")
                    .agg(F.sum("times").alias("n"), F.min("segment").alias("one"), F.max("segment").alias("other"))
                    .where("n > 1").select("anchor", (F.col("one") == F.col("other")).alias("alike")))
         shared = saved(found.join(anchors, "anchor"))
+    if words is not None:
+        docs = _only_segments(docs, length, words)
     differing = (shared.where("NOT alike").groupBy("anchor", "segment")
                  .agg(F.sum("times").alias("copies"),
                       F.min_by(F.struct("doc_key", "start", "lead", (F.col("stop") - F.col("start")).alias("size")),
@@ -255,12 +304,43 @@ def kept_bytes(text: bytes, removed: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``row``, a struct of a document's columns so that their names can't clash, and its ``spans``."""
+def word_codes(text: bytes) -> bytes:
+    """The codes of a text's words, one after the other."""
+    hashes = b"".join(map(xxhash.xxh3_64_digest, WORD.findall(text)))
+    return np.frombuffer(hashes, dtype=np.uint8).reshape(-1, 8)[:, :CODE].tobytes()
+
+
+def _coded(docs: DataFrame) -> DataFrame:
+    """``docs(doc_key, text)`` with the codes of the words as text."""
+    def code(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_key"), pa.array(map(word_codes, batch.column("text").to_pylist()), pa.binary())],
+                names=["doc_key", "text"])
+
+    return docs.mapInArrow(code, "doc_key long, text binary")
+
+
+def run_spans(text: bytes, runs: list[dict] | None) -> list[dict]:
+    """Where ``runs``, spans of the text's word codes, lie in it, with the white space that follows."""
+    if runs is None:
+        return []
+    at = [*(m.start() for m in WORD.finditer(text)), len(text)]
+    return [{"start": at[-(-start // CODE)], "stop": at[stop // CODE]} for start, stop in merged(runs)]
+
+
+def _with_spans(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
+    """``row``, a struct of a document's columns so that their names can't clash, its ``spans``
+    and, with ``words``, its ``runs``: the spans of word codes in repeated runs of so many words."""
     bound_batches(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key"))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
-    return keyed.join(repeated_spans(keyed.select("doc_key", data.alias("text")), length), "doc_key", "left")
+    texts = keyed.select("doc_key", data.alias("text"))
+    found = repeated_spans(texts, length, words)
+    if words is not None:
+        runs = repeated_spans(_coded(texts), CODE * words).withColumnRenamed("spans", "runs")
+        found = found.join(runs, "doc_key", "full")
+    return keyed.join(found, "doc_key", "left")
 
 
 def repeated_text_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -288,19 +368,24 @@ def repeated_text_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
-def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with all their columns, without the bytes that repeated strings cover.
 
-    Bytes of characters that a cut divides go too.  Null texts stay null.
+    Bytes of characters that a cut divides go too.  Null texts stay null.  With ``words``,
+    every run of at least so many words that occurs more than once goes as well, however
+    few bytes it has and whatever white space divides its words.
     """
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else kept_bytes(t, merged(s)).decode("utf-8", "ignore")
-                          for t, s in zip(texts, spans)], dtype=object)
-
-    text = F.col("row.text")
-    rest = F.when(F.col("spans").isNotNull(), cut(text.cast("binary"), F.col("spans"))).otherwise(text)
-    return _with_spans(docs, length).select(
+    def cut(texts: pd.Series, spans: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else
+                          kept_bytes(t, merged([*(() if s is None else s), *run_spans(t, r)])).decode("utf-8", "ignore")
+                          for t, s, r in zip(texts, spans, runs)], dtype=object)
+
+    text, found = F.col("row.text"), _with_spans(docs, length, words)
+    if words is None:
+        found = found.withColumn("runs", F.lit(None).cast(found.schema["spans"].dataType))
+    rest = F.when(F.coalesce("spans", "runs").isNotNull(), cut(text.cast("binary"), "spans", "runs")).otherwise(text)
+    return found.select(
         *[rest.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
