@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.storage import bound_batches
+from creditlens.llm.storage import bound_batches, saved
 
 GRAM = 3
 BUCKET_BITS = 13
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 STEP = 1 << 20
+#: So many rows of each language are learned from, or all if it has fewer.
+LANGUAGE_ROWS = 1_000
 
 
 def gram_frequencies(text: str) -> np.ndarray:
@@ -80,11 +82,16 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, sample_rows: int = 50_000) -> LanguageModel:
     """Fit the classifiers on about ``sample_rows`` rows of ``text`` and ``lang``, chosen
-    by a hash of the text.  Rows where either is null teach nothing."""
+    by a hash of the text, and on more where a language would have under ``LANGUAGE_ROWS``.
+    Every language keeps at least one row.  Rows where either is null teach nothing."""
     bound_batches(labelled.sparkSession)
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
+                .select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)).alias("place")))
+    sizes = saved(labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")))
+    share = sample_rows / max(1, sizes.agg(F.sum("n")).first()[0] or 0)
+    limits = sizes.select("lang", F.greatest(
+        F.lit(share * 1e9), F.lit(LANGUAGE_ROWS * 1e9) / F.col("n"), F.col("first") + 1.0).alias("limit"))
+    chosen = labelled.join(F.broadcast(limits), "lang").where("place < limit").select("text", "lang")
 
     def sums(batches):
         total: dict[str, np.ndarray] = {}

@@ -134,6 +134,15 @@ def test_languages_of_held_out_texts(spark, docs, nothing, sf001):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(20_000).selectExpr("concat('the common words ', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([("ein seltener Satz", "de")] * 3 + [(f"une phrase rare {i}", "fr") for i in range(5)],
+                                 "text string, lang string")
+    assert language.learn_languages(common.union(rare), sample_rows=10).names == ["de", "en", "fr"]
+    copies = spark.range(20_000).selectExpr("'ein Satz, oft kopiert' AS text", "'de' AS lang")
+    assert language.learn_languages(common.union(copies), sample_rows=10).names == ["de", "en"]
+
+
 def test_codewords_differ():
     for n in (2, 4, 7, 30):
         codes = language.codewords(n)
