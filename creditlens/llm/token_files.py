@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,7 @@ from creditlens.llm.tokenization import tokenizer_file
 from creditlens.session import fresh_dir
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 400_000
-LONGEST_CACHED = 64
+CACHED_CHARACTERS = 1 << 22
 WINDOW = 1 << 20
 
 #: Texts with these are encoded as they are: special tokens may span white space, and
@@ -33,47 +34,91 @@ WINDOW = 1 << 20
 WHOLE = re.compile("[\x1c-\x1f]|<\\|")
 SPACE = re.compile("[ \n]")
 
+#: Marks that end many words and are tokens of their own after a letter or digit.
+STOPS = ",.;:!?"
 
-def word_encoder(path: str) -> Callable[[str], Iterator[bytes]]:
-    """A function from a text to its ids in parts, as little-endian 32-bit integers.
 
-    The vocabulary must drop white space and never merge across it, so a text's ids
-    are those of its words, and each distinct word is encoded once per worker.
+class WordEncoder:
+    """Ids of texts under a vocabulary that drops white space and never merges across it.
+
+    A text's ids are then those of its words, and each distinct word is encoded once.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def windows(text: str) -> Iterator[list[str]]:
-        start = 0
-        while len(text) - start > WINDOW and (space := SPACE.search(text, start + WINDOW)):
-            yield text[start:space.start()].split()
-            start = space.end()
-        yield text[start:].split()
-
-    def ids(text: str) -> Iterator[bytes]:
-        if WHOLE.search(text):
-            yield from encode([text])
-            return
-        for words in windows(text):
-            new = [w for w in set(words) if w not in known]
-            if new:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, encode(new)))
-            yield b"".join([known[w] for w in words])
-            for w in new:
-                if len(w) > LONGEST_CACHED:
-                    del known[w]
-
-    return ids
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit integers, straight from the library."""
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        known, split, whole = self.known, [], set()
+        for w in words:
+            stem = w.rstrip(STOPS)
+            if stem and stem[-1].isalnum() and len(stem) < len(w):
+                split.append((w, stem, w[len(stem):]))
+                whole.update(split[-1][1:])
+            else:
+                whole.add(w)
+        new = list(whole.difference(known))
+        self.held += sum(map(len, new)) + sum(map(len, words))
+        known.update(zip(new, self.encode(new)))
+        for w, stem, stops in split:
+            known[w] = known[stem] + known[stops]
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        for text, parts in zip(texts, self._in_windows(texts)):
+            yield b"".join(parts) if parts is not None else self.encode([text])[0]
+
+    def _in_windows(self, texts: list[str]) -> Iterator[list[bytes] | None]:
+        """Per text the ids of its words; none for a text to be encoded as it is."""
+        waiting: list[list[str] | None] = []
+        held = 0
+        for text in texts:
+            if WHOLE.search(text):
+                waiting.append(None)
+                continue
+            if len(text) > WINDOW:
+                yield from self._looked_up(waiting)
+                waiting, held = [], 0
+                yield [ids for words in long_text_words(text) for ids in self._looked_up([words])[0]]
+                continue
+            waiting.append(text.split())
+            held += len(text)
+            if held > WINDOW:
+                yield from self._looked_up(waiting)
+                waiting, held = [], 0
+        yield from self._looked_up(waiting)
+
+    def _looked_up(self, texts: list[list[str] | None]) -> list[list[bytes] | None]:
+        if self.held > CACHED_CHARACTERS:
+            self.known.clear()
+            self.held = 0
+        self._learn(set().union(*filter(None, texts)).difference(self.known))
+        known = self.known
+        return [None if words is None else [known[w] for w in words] for words in texts]
+
+
+def long_text_words(text: str) -> Iterator[list[str]]:
+    """The words of a text, from about a window at a time."""
+    start = 0
+    while len(text) - start > WINDOW and (space := SPACE.search(text, start + WINDOW)):
+        yield text[start:space.start()].split()
+        start = space.end()
+    yield text[start:].split()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder, which keeps the words it met in earlier tasks."""
+    return WordEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_OF_DOCUMENT,
@@ -88,9 +133,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_O
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches):
-        ids, first = word_encoder(tokenizer), 0
+        encoder, first = word_encoder(tokenizer), 0
         for batch in batches:
-            encoded = [b"".join([*ids(t), end]) for t in batch.column("text").to_pylist()]
+            encoded = [ids + end for ids in encoder.ids(batch.column("text").to_pylist())]
             lengths = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
             stops = np.cumsum(lengths)
             values = pa.array(np.frombuffer(b"".join(encoded), dtype="<i4"))
@@ -122,7 +167,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (tokens.groupBy("file").agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
              .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")))
-    return tokens.join(files, "file").select(
+    return tokens.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
