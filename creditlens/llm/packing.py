@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import random
 import zlib
-from array import array
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.storage import bound_batches, saved
-from creditlens.llm.tokenization import TextEncoder, balanced_groups, tokenizer_file
+from creditlens.llm.tokenization import TextEncoder, tokenizer_file
 
 SEQUENCE = 2048
 END_OF_TEXT = 0
@@ -41,14 +41,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> D
     bound_batches(docs.sparkSession)
 
     def cut(batches):
-        encoder = TextEncoder(tokenizer, keep=lambda ids: array("I", ids).tobytes())
-        end = array("I", [END_OF_TEXT]).tobytes()
+        encoder = TextEncoder(tokenizer, keep=lambda ids: np.asarray(ids, dtype="<u4").tobytes())
+        end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            encoded = (v for g in balanced_groups(batch.column("text").to_pylist())
-                       for v in encoder.values(g))
-            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), encoded):
-                ids = b"".join(parts) + end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = b"".join(encoder.whole(text)) + end
                 starts = cut_points(len(ids) // 4, size)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a:4 * b])))

@@ -46,7 +46,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def _byte_level_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+def _byte_level_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
@@ -59,7 +59,7 @@ def _byte_level_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
              for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
                                  special_tokens=special)
-    return lambda texts: [encoding.encode(t, allowed_special="all") for t in texts]
+    return lambda texts: [encoding.encode_to_numpy(t, allowed_special="all") for t in texts]
 
 
 def _piece_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
@@ -94,8 +94,8 @@ class TextEncoder:
         for w, ids in zip(safe, self.encode([self.space + w for w in safe])):
             self.known[w] = self.keep(ids)
 
-    def _whole(self, text: str) -> list[object]:
-        """A text with runs of white space, cut at safe spaces every LONG_TEXT characters."""
+    def whole(self, text: str) -> list[object]:
+        """The kept values of a text encoded as it is, cut at safe spaces every LONG_TEXT characters."""
         parts, start = [], 0
         while len(text) - start > LONG_TEXT and (cut := SAFE_SPACE.search(text, start + LONG_TEXT)):
             parts.append(text[start:cut.start()])
@@ -114,7 +114,7 @@ class TextEncoder:
         for text, words, first in zip(texts, split, firsts):
             rest = [known[w] for w in words[1:]]
             if None in rest or (rest and (not words[0] or _is_space(words[0][-1]))):
-                yield self._whole(text)
+                yield self.whole(text)
             else:
                 yield [self.keep(first), *rest]
 
