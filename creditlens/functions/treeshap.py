@@ -13,6 +13,8 @@ import numpy as np
 
 
 WALK_CELLS = 1 << 20  # rows times trees walked together
+BLOCK_CELLS = 1 << 20  # numbers held at once for each tree's contributions
+LEAST_SHARE = 1e-30
 
 
 def margins(x: np.ndarray, nodes: dict) -> np.ndarray:
@@ -74,7 +76,9 @@ def compile_paths(trees: list, feature_order: list[str]) -> list[dict]:
             "leaf_value": values, "feature": feat, "zero": zero, "weights": weights,
             "cond_slot": np.array(slots, dtype=np.int64), "cond_feature": np.array(cfeat, dtype=np.int64),
             "cond_threshold": np.array(cthr, dtype=float), "cond_left": np.array(cleft, dtype=bool),
-            "cond_default_left": np.array(cdef, dtype=bool)})
+            "cond_default_left": np.array(cdef, dtype=bool),
+            "steps": _steps(leaves, index), "points": depth // 2 + 1,
+            "levels": 6 * (1 + max(len(path) for _, path in leaves))})
     return compiled
 
 
@@ -107,8 +111,8 @@ def _leaf_phi(value: float, zero: np.ndarray, one: np.ndarray, weights: np.ndarr
 def add_pattern_tables(compiled: list[dict]) -> list[dict]:
     """Adds ``table`` (L, 2^D, D): each leaf's contributions for every pattern of
     satisfied path features.  Done once per model; trees deeper than
-    ``MAX_TABLE_DEPTH``, and trees past the ``MAX_TABLE_ENTRIES`` budget, keep
-    the polynomial path in ``shap_values``."""
+    ``MAX_TABLE_DEPTH``, and trees past the ``MAX_TABLE_ENTRIES`` budget, are
+    walked for each block of rows instead."""
     budget = MAX_TABLE_ENTRIES
     for tree in compiled:
         n_leaves, depth = tree["feature"].shape
@@ -155,43 +159,86 @@ def shap_values(x: np.ndarray, compiled: list[dict]) -> np.ndarray:
     polynomials of the other factors, which is what Algorithm 2 of Lundberg,
     Erion and Lee (2018) accumulates while walking the tree.  As each ``o_j``
     is 0 or 1, a leaf's contributions depend only on the pattern of satisfied
-    path features, so they are looked up in the leaf's pattern table.
+    path features, so in shallow trees they are looked up in the leaf's pattern
+    table; deep trees are walked once.  Either way rows are taken in blocks, so
+    memory doesn't grow with rows times leaves.
     """
-    n, m = x.shape
-    out = np.zeros((n, m))
-    isnan = np.isnan(x)
+    out = np.zeros(x.shape)
     for tree in compiled:
         n_leaves, depth = tree["feature"].shape
-        one = _path_outcomes(x, isnan, tree)
-        if "table" in tree:
-            pattern = (one * (1 << np.arange(depth))[None, None, :]).sum(axis=2).astype(np.int64)
-            phi = tree["table"][np.arange(n_leaves)[None, :], pattern]
-        else:
-            phi = _polynomial_phi(one, tree)
-        feats = tree["feature"].reshape(-1)
-        onehot = np.zeros((n_leaves * depth, m))
-        valid = feats >= 0
-        onehot[np.nonzero(valid)[0], feats[valid]] = 1.0
-        out += phi.reshape(n, n_leaves * depth) @ onehot
+        cells = n_leaves * depth if "table" in tree else tree["points"] * tree["levels"]
+        step = max(1, BLOCK_CELLS // cells)
+        for start in range(0, len(x), step):
+            rows = slice(start, start + step)
+            out[rows] += _looked_up(x[rows], tree) if "table" in tree else _carried(x[rows], tree)
     return out
 
 
-def _polynomial_phi(one: np.ndarray, tree: dict) -> np.ndarray:
-    """(n, L, D) contributions from the polynomial coefficients, for deep trees."""
-    n, n_leaves, depth = one.shape
-    zero = tree["zero"]
-    valid = tree["feature"] >= 0
-    phi = np.zeros((n, n_leaves, depth))
-    for i in range(depth):
-        coeff = np.zeros((n, n_leaves, depth + 1))
-        coeff[..., 0] = 1.0
-        for j in range(depth):
-            if j == i:
-                continue
-            shifted = np.zeros_like(coeff)
-            shifted[..., 1:] = coeff[..., :-1]
-            coeff = coeff * zero[:, j][None, :, None] + shifted * one[:, :, j][..., None]
-        weighted = (coeff[..., :depth] * tree["weights"][None]).sum(axis=2)
-        contrib = tree["leaf_value"][None, :] * (one[:, :, i] - zero[None, :, i]) * weighted
-        phi[:, :, i] = np.where(valid[None, :, i], contrib, 0.0)
+def _looked_up(x: np.ndarray, tree: dict) -> np.ndarray:
+    """Contributions of a shallow tree from its pattern table."""
+    n_leaves, depth = tree["feature"].shape
+    one = _path_outcomes(x, np.isnan(x), tree)
+    pattern = (one * (1 << np.arange(depth))[None, None, :]).sum(axis=2).astype(np.int64)
+    phi = tree["table"][np.arange(n_leaves)[None, :], pattern]
+    feats = tree["feature"].reshape(-1)
+    onehot = np.zeros((n_leaves * depth, x.shape[1]))
+    valid = feats >= 0
+    onehot[np.nonzero(valid)[0], feats[valid]] = 1.0
+    return phi.reshape(len(x), n_leaves * depth) @ onehot
+
+
+def _steps(leaves: list, index: dict[str, int]) -> list[tuple]:
+    """A walk through the tree: ``("down", feature, threshold, left, default left, cover
+    share of all splits on the feature so far, level of the one before or -1)``,
+    ``("leaf", value)`` and ``("up",)``.  Leaves come in the order of the walk, so
+    neighbours share the beginning of their paths."""
+    steps, held, shares = [], [], []
+    for value, path in leaves:
+        shared = next((i for i, (a, b) in enumerate(zip(held, path)) if a != b), min(len(held), len(path)))
+        steps += [("up",)] * (len(held) - shared)
+        held, shares = held[:shared], shares[:shared]
+        for feature, threshold, left, default_left, share in path[shared:]:
+            before = max((i for i, e in enumerate(held) if e[0] == feature), default=-1)
+            # Nodes without cover get a share too small to matter that can be divided by.
+            shares.append(max(share, LEAST_SHARE) * (shares[before] if before >= 0 else 1.0))
+            steps.append(("down", index[feature], threshold, left, default_left, shares[-1], before))
+            held.append((feature, threshold, left, default_left, share))
+        steps.append(("leaf", value))
+    return steps + [("up",)] * len(held)
+
+
+def _carried(x: np.ndarray, tree: dict) -> np.ndarray:
+    """Contributions of a tree of any depth, in one walk through it.
+
+    A Shapley value's weights are integrals of t^k (1-t)^(d-k-1), so a leaf gives feature i
+    its value times ``o_i - z_i`` times the integral over t of the other features'
+    ``o_j t + z_j (1-t)``.  That polynomial is summarized by its values at the points of a
+    Gauss-Legendre rule that integrates it exactly.  On the way down the summary gains a
+    factor per feature; on the way up the leaves' summaries are added, and each split takes
+    its feature's part of the sum, less what the split before it on that feature takes.
+    """
+    at, weight = np.polynomial.legendre.leggauss(tree["points"])
+    at, weight = (at[:, None] + 1) / 2, weight[:, None] / 2
+    phi = np.zeros(x.shape)
+    path: list[tuple] = []  # feature, satisfied so far, factor, part, product, level before
+    sums = [np.zeros((len(at), len(x)))]
+    for kind, *step in tree["steps"]:
+        product = path[-1][4] if path else np.broadcast_to(weight, sums[0].shape)
+        if kind == "down":
+            feature, threshold, left, default_left, share, before = step
+            value = x[:, feature]
+            satisfied = np.where(np.isnan(value), default_left, value <= threshold) == left
+            if before >= 0:
+                satisfied = satisfied & path[before][1]
+                product = product / path[before][2]
+            factor = satisfied * at + share * (1 - at)
+            path.append((feature, satisfied, factor, (satisfied - share) / factor, product * factor, before))
+            sums.append(np.zeros_like(sums[0]))
+        elif kind == "leaf":
+            sums[-1] += step[0] * product
+        else:
+            feature, _, _, part, _, before = path.pop()
+            below = sums.pop()
+            sums[-1] += below
+            phi[:, feature] += ((part - path[before][3] if before >= 0 else part) * below).sum(axis=0)
     return phi

@@ -28,12 +28,13 @@ from creditlens.operators import sampling
 from creditlens.operators import trees
 from creditlens.plans import inputs
 from creditlens.plans.sampling_jobs import prepare_data
+from creditlens.plans.search_journal import Journal
 from creditlens.schema import DEFAULT_FEATURES, KEY, LABEL, SERVING_THRESHOLD, FeatureSpec
 from creditlens.session import ensure_checkpoint_dir, fresh_dir, work_dir
 
 log = logging.getLogger("creditlens")
 
-PARALLEL_FITS = 5  # fits submitted at once; each holds its trees on the driver
+PARALLEL_FITS = 8  # fits submitted at once; each holds its trees on the driver
 
 
 def prepared(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 101,
@@ -64,8 +65,9 @@ def train_and_score(spark: SparkSession, data_dir: str, algorithm: str, settings
     if unmapped:
         log.warning("settings without a Spark ML counterpart, not applied: %s", unmapped)
     model = models.fit(pipeline, data.where(F.col("split") == "train"))
+    scored = _test_predictions(model, data.where(F.col("split") == "test")).checkpoint()
     data.unpersist()
-    return _test_predictions(model, data.where(F.col("split") == "test"))
+    return scored
 
 
 def train_boosted_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +234,16 @@ def _fold_vectors(folded: DataFrame, fold: int, spec: FeatureSpec) -> DataFrame:
     return models.in_training_order(vectors).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_and_score(vectors: DataFrame, fold: int, algorithm: str, settings: dict, path: str) -> tuple[float, float]:
+def _fit_and_score(vectors: DataFrame, fold: int, algorithm: str, settings: dict, path: str,
+                   fit: str = "") -> tuple[float, float]:
     """Fit outside ``fold`` and write all rows' scores to ``path``; seconds taken by each."""
     start = time.perf_counter()
     clf, _ = models.classifier(algorithm, settings)
     model = models.fit_classifier(clf, vectors.where(F.col("fold") != fold))
     fitted = time.perf_counter()
     side = F.when(F.col("fold") == fold, "test").otherwise("train")
-    (model.transform(vectors).select(side.alias("side"), LABEL, vector_to_array("probability")[1].alias("probability"))
+    (model.transform(vectors).select(F.lit(fit).alias("fit"), side.alias("side"), F.col(LABEL).alias("actual"),
+                                     vector_to_array("probability")[1].alias("probability"))
      .write.parquet(path))
     return fitted - start, time.perf_counter() - fitted
 
@@ -271,7 +275,7 @@ def cross_validate(spark: SparkSession, data_dir: str, algorithm: str = "lightgb
     folded.unpersist()
     # All folds and sides in one grouped pass.
     sides = {(r["fold"], r["side"]): r.asDict()
-             for r in split_report(spark.read.parquet(path), ["fold", "side"]).collect()}
+             for r in split_report(spark.read.parquet(path).withColumnRenamed("actual", LABEL), ["fold", "side"]).collect()}
     rows = [(fold, side, *[sides.get((fold, side), {}).get(m) for m in ("rows", "auc", "f1", "precision", "recall")],
              *seconds[fold]) for fold in range(k) for side in ("train", "test")]
     table = spark.createDataFrame(rows, CV_SCHEMA)
@@ -370,38 +374,45 @@ SEARCH_SCHEMA = T.StructType([
 def random_search_table(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                         seed: int = 42, fold_seed: int = 101, metric: str = "roc_auc",
                         spec: FeatureSpec = DEFAULT_FEATURES, parallelism: int = PARALLEL_FITS,
-                        algorithm: str = "lightgbm", space: dict | None = None) -> DataFrame:
+                        algorithm: str = "lightgbm", space: dict | None = None,
+                        journal: str | None = None) -> DataFrame:
     """Cross-validate ``n_trials`` sampled settings on shared stratified folds.
 
-    Every call fits anew and writes its (trial, fold) table to a new folder.
-    Preprocessing depends on the fold only and is fitted once for all trials.
+    Finished fits are kept in a journal under ``journal`` (default: the work folder).  A
+    search over the same rows takes them from there, so one that was stopped continues and
+    one that was finished is not repeated.  Preprocessing depends on the fold only and is
+    fitted once for all trials.
     """
     folded = _fold_frames(spark, data_dir, k, fold_seed, spec)
     settings = sample_settings(n_trials, seed, space or SPACES[algorithm])
     unmapped = models.classifier(algorithm, settings[0])[1]
     if unmapped:
         log.warning("search settings without a counterpart: %s", sorted(unmapped))
-    path = fresh_dir(spark, "search")
-    vectors = [_fold_vectors(folded, fold, spec) for fold in range(k)]
-    tasks = list(itertools.product(range(len(settings)), range(k)))
-
-    def run(task: tuple[int, int]) -> tuple[float, float]:
-        trial, fold = task
-        return _fit_and_score(vectors[fold], fold, algorithm, dict(settings[trial], random_state=42),
-                              f"{path}/scores/trial={trial}/fold={fold}")
+    kept = Journal.of(folded, journal)
+    done = kept.finished()
+    tasks = {(trial, fold): kept.key(algorithm, dict(settings[trial], random_state=42), fold)
+             for trial, fold in itertools.product(range(len(settings)), range(k))}
+    open_folds = {fold for (_, fold), key in tasks.items() if key not in done}
+    vectors = {fold: _fold_vectors(folded, fold, spec) for fold in open_folds}
+
+    def run(task: tuple[int, int]) -> dict:
+        (trial, fold), key = task, tasks[task]
+        if key in done:
+            return done[key]
+        fit, path = kept.new_scores()
+        seconds = _fit_and_score(vectors[fold], fold, algorithm, dict(settings[trial], random_state=42), path, fit)
+        return kept.record(fit, key, *seconds)
 
     with ThreadPoolExecutor(parallelism) as pool:
-        seconds = list(pool.map(run, tasks))
-    for kept in (folded, *vectors):
-        kept.unpersist()
+        records = list(pool.map(run, tasks))
+    for cached in (folded, *vectors.values()):
+        cached.unpersist()
     # All trials, folds and sides in one grouped pass.
-    scores = _scores(metric, spark.read.parquet(f"{path}/scores").withColumnRenamed(LABEL, "actual"),
-                     ["trial", "fold", "side"])
+    scores = _scores(metric, kept.scores([r["fit"] for r in records]), ["fit", "side"])
     rows = [(trial, {name: setting_text(v) for name, v in settings[trial].items()}, fold,
-             scores.get((trial, fold, "test")), scores.get((trial, fold, "train")), *times)
-            for (trial, fold), times in zip(tasks, seconds)]
-    spark.createDataFrame(rows, SEARCH_SCHEMA).write.parquet(f"{path}/trials")
-    return spark.read.parquet(f"{path}/trials")
+             scores.get((r["fit"], "test")), scores.get((r["fit"], "train")), r["fit_seconds"], r["score_seconds"])
+            for (trial, fold), r in zip(tasks, records)]
+    return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,12 +445,16 @@ def summarize_trials(search: DataFrame, k: int = 5) -> DataFrame:
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 20, k: int = 5,
                          metric: str = "roc_auc", output: str | None = None, algorithm: str = "lightgbm",
-                         space: dict | None = None) -> DataFrame:
+                         space: dict | None = None, journal: str | None = None) -> DataFrame:
     """Random search, the ranked trial table (written best first as CSV with a
-    header), and the best setting refitted on the whole train split and saved."""
+    header), and the best setting refitted on the whole train split and saved.
+
+    Fits that the journal already holds are not repeated (see ``random_search_table``).
+    """
     out = (output or fresh_dir(spark, "tuning")).rstrip("/")
     space = space or SPACES[algorithm]
-    search = random_search_table(spark, data_dir, n_trials, k, metric=metric, algorithm=algorithm, space=space)
+    search = random_search_table(spark, data_dir, n_trials, k, metric=metric, algorithm=algorithm, space=space,
+                                 journal=journal)
     ranked = summarize_trials(search, k).orderBy("rank_test_score", "trial")
     ranked.write.mode("overwrite").parquet(f"{out}/trials")
     table = spark.read.parquet(f"{out}/trials")
@@ -450,15 +465,28 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, n_trials: int = 20,
     return table
 
 
+def _trial_scores(table: DataFrame) -> DataFrame:
+    """The trial table without timings and the folds' training scores."""
+    return table.select("trial", "params", *[f"split{f}_test_score" for f in range(5)], "mean_test_score",
+                        "std_test_score", "rank_test_score", "mean_train_score")
+
+
 def tune_random_forest(spark: SparkSession, data_dir: str, n_trials: int = 20, output: str | None = None,
-                       space: dict | None = None) -> DataFrame:
+                       space: dict | None = None, journal: str | None = None) -> DataFrame:
     """Random search over the forest's settings: fold scores, means and rank per trial.
 
     The trial table and the refitted best forest are written under ``output``.
     """
-    table = tune_hyperparameters(spark, data_dir, n_trials, output=output, algorithm="random_forest", space=space)
-    return table.select("trial", "params", *[f"split{f}_test_score" for f in range(5)], "mean_test_score",
-                        "std_test_score", "rank_test_score", "mean_train_score")
+    return _trial_scores(tune_hyperparameters(spark, data_dir, n_trials, output=output, algorithm="random_forest",
+                                              space=space, journal=journal))
+
+
+def tune_boosted_depth(spark: SparkSession, data_dir: str, n_trials: int = 20, output: str | None = None,
+                       space: dict | None = None, journal: str | None = None) -> DataFrame:
+    """Random search over the settings of boosted trees limited by depth, otherwise as
+    ``tune_random_forest``."""
+    return _trial_scores(tune_hyperparameters(spark, data_dir, n_trials, output=output, algorithm="xgboost",
+                                              space=space, journal=journal))
 
 
 def refit(spark: SparkSession, data_dir: str, trials: DataFrame, path: str, algorithm: str = "lightgbm",
@@ -484,10 +512,15 @@ REFIT_SCHEMA = T.StructType([
 ])
 
 
-def refit_best_model(spark: SparkSession, data_dir: str, trials_path: str | None = None) -> DataFrame:
-    """Refit the best trial of the tuning run whose trial table is at ``trials_path``;
-    without one, tune first."""
-    trials = spark.read.parquet(trials_path) if trials_path else tune_hyperparameters(spark, data_dir)
-    best = refit(spark, data_dir, trials, f"{work_dir(spark)}/refit_best_model")
+def refit_best_model(spark: SparkSession, data_dir: str, n_trials: int = 20, output: str | None = None,
+                     space: dict | None = None, journal: str | None = None) -> DataFrame:
+    """Refit the best setting of the random search on all training rows and save it.
+
+    The trials come from the search's journal; only fits that it lacks are made.  The
+    model is saved under ``output``, by default a new folder.
+    """
+    space = space or SEARCH_SPACE
+    trials = summarize_trials(random_search_table(spark, data_dir, n_trials, space=space, journal=journal))
+    best = refit(spark, data_dir, trials, output or fresh_dir(spark, "best_model"), space=space)
     row = (best["best_trial"], best["best_params"], best["best_score"], best["test_auc"])
     return spark.createDataFrame([row], REFIT_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import models, trees
 from creditlens.plans import training_jobs as tr
+from creditlens.plans.search_journal import checksum
 
 
 def test_unknown_algorithm_raises(spark):
@@ -106,8 +107,16 @@ def test_fit_does_not_depend_on_partitioning(spark, sf0001, algorithm):
     assert found[0] == found[1]
 
 
-def test_minimum_gain_and_feature_share_are_applied():
-    assert models.classifier("xgboost", {"gamma": 0.2})[0].getMinInfoGain() == 0.2
+def test_minimum_gain_limits_splits(spark, sf0001):
+    train = tr.prepared(spark, sf0001).where("split = 'train'")
+    nodes = {}
+    for gamma in (0, 0.1, 20):
+        pipeline, _ = models.build_pipeline("xgboost", {"n_estimators": 2, "max_depth": 4, "gamma": gamma})
+        nodes[gamma] = sum(t.numNodes for t in models.fit(pipeline, train).stages[1].trees)
+    assert nodes[0] >= nodes[0.1] > nodes[20] >= 2
+
+
+def test_feature_share_is_applied():
     assert models.classifier("random_forest", {})[0].getFeatureSubsetStrategy() == "sqrt"
     assert models.classifier("random_forest", {"max_features": None})[0].getFeatureSubsetStrategy() == "all"
 
@@ -145,6 +154,40 @@ def test_forest_tuning_ranks_trials_and_saves_the_best(spark, sf0001, tmp_path):
     assert models.load(str(tmp_path / "tuning" / "best_model")).stages
 
 
+def test_a_stopped_search_continues_and_is_refitted_from_its_journal(spark, sf0001, tmp_path, monkeypatch):
+    space = dict(tr.SEARCH_SPACE, n_estimators=[2, 3], max_depth=[2], num_leaves=[15])
+    journal, fits, real = str(tmp_path / "journal"), [], tr._fit_and_score
+
+    def search():
+        return sorted(map(tuple, tr.random_search_table(spark, sf0001, 2, space=space, journal=journal,
+                                                        parallelism=1).drop("params").collect()))
+
+    def stopping(*args, **kwargs):
+        if len(fits) == 4:
+            raise RuntimeError("stopped")
+        fits.append(args[1])
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(tr, "_fit_and_score", stopping)
+    with pytest.raises(RuntimeError):
+        search()
+    monkeypatch.setattr(tr, "_fit_and_score", lambda *a, **k: fits.append(a[1]) or real(*a, **k))
+    whole = search()
+    assert len(fits) == 10 and len(whole) == 10 and all(0 <= r[2] <= 1 for r in whole)
+    assert search() == whole and len(fits) == 10
+    best = tr.refit_best_model(spark, sf0001, 2, str(tmp_path / "best"), space, journal).first()
+    means = {t: sum(r[2] for r in whole if r[0] == t) / 5 for t in range(2)}
+    assert best["best_score"] == pytest.approx(max(means.values())) and len(fits) == 10
+    assert models.load(str(tmp_path / "best")).stages and 0 <= best["test_auc"] <= 1
+
+
+def test_checksums_follow_the_rows(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, None, "b")], "k long, x string, y string")
+    other = spark.createDataFrame([(1, "a", None), (2, "b", None)], "k long, x string, y string")
+    assert checksum(rows) == checksum(rows.orderBy(F.desc("k"))) != checksum(other)
+    assert checksum(rows) != checksum(rows.union(rows.limit(1)))
+
+
 def test_training_report_and_importance_of_a_forest(spark, sf0001, tmp_path):
     report = tr.train_default_model(spark, sf0001, output=str(tmp_path / "model"), algorithm="random_forest",
                                     settings={"n_estimators": 4, "max_depth": 3}).collect()

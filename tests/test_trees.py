@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -165,3 +166,40 @@ def test_shap_importance_ranks(spark, sf001):
 def test_missing_model_fails_before_work(spark, tmp_path):
     with pytest.raises(Exception):
         sc.batch_inference(spark, str(tmp_path))
+
+
+def _grown(rng, depth, features):
+    rows = []
+    _random_tree(rng, features, depth, 0, rows, 1000.0)
+    names = ["tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "default_left", "cover",
+             "leaf_value"]
+    return trees.TreeEnsemble.from_rows([dict(zip(names, (0, *r))) for r in rows])
+
+
+def test_deep_trees_match_the_tables_of_patterns():
+    model = _grown(random.Random(5), 9, list("abcdef"))
+    paths = trees._paths(model)
+    tabled = treeshap.add_pattern_tables(treeshap.compile_paths(paths, model.features))
+    walked = treeshap.compile_paths(paths, model.features)
+    assert "table" in tabled[0] and "table" not in walked[0]
+    x = np.random.default_rng(5).random((300, 6))
+    x[::7, 2] = np.nan
+    assert np.allclose(treeshap.shap_values(x, tabled), treeshap.shap_values(x, walked), atol=1e-11)
+
+
+def test_explaining_many_rows_of_a_large_tree_takes_bounded_memory():
+    features = [f"f{i}" for i in range(9)]
+    leaves = []
+    for leaf in range(512):
+        path = [(features[level], 0.5, not leaf >> (8 - level) & 1, True, 0.5) for level in range(9)]
+        leaves.append((float(leaf), path))
+    compiled = treeshap.add_pattern_tables(treeshap.compile_paths([leaves], features))
+    assert "table" not in compiled[0]
+    x = np.random.default_rng(1).random((10_000, 9))
+    tracemalloc.start()
+    shap = treeshap.shap_values(x, compiled)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    # Each split moves the value by its bit of the leaf's number, whatever the others do.
+    assert np.allclose(shap, np.where(x > 0.5, 0.5, -0.5) * 2.0 ** np.arange(8, -1, -1))
