@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import trees
 from creditlens.schema import DEFAULT_FEATURES, REQUEST_KEYS, SERVING_THRESHOLD, FeatureSpec
+from creditlens.session import setting
 
 NO_PAYLOAD = "No JSON payload provided"
 MISSING = "Missing required features"
@@ -24,6 +25,14 @@ NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 HIGH_RISK = "HIGH RISK"
 LOW_RISK = "LOW RISK"
 
+#: Read when a parsing expression is built.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+RESPONSE_SCHEMA = (
+    "request_id long, error string, missing_features array<string>, invalid_features array<string>, prediction int, "
+    "probability double, threshold double, feature_breakdown map<string, struct<value: double, type: string>>, "
+    "shap_breakdown map<string, double>")
+
 
 def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
@@ -42,8 +51,14 @@ def parse_requests(df: DataFrame, keys: Sequence[str] = REQUEST_KEYS,
     The error is the first that applies: no usable JSON object (NULL, not
     JSON, not an object, or empty); a required key absent; a required value
     that is neither a JSON number nor null.  Each list holds the offending keys
-    of its error, in key order.  Keys are matched exactly; extra keys are ignored.
+    of its error, in key order.  Keys are matched exactly; extra keys are ignored,
+    and the last value of a repeated key counts.
     """
+    with setting(df.sparkSession, REPEATED_KEYS, "true"):
+        return _parsed(df, keys, payload_col)
+
+
+def _parsed(df: DataFrame, keys: Sequence[str], payload_col: str) -> DataFrame:
     payload = F.col(payload_col)
     variant = F.try_parse_json(payload)
     present_keys = F.json_object_keys(payload)
@@ -130,7 +145,7 @@ def ranked_contributions(explained: DataFrame, keys: Sequence[str] = REQUEST_KEY
 
 
 def score_and_explain(parsed: DataFrame, ensemble: trees.TreeEnsemble,
-                      keys: Sequence[str] = REQUEST_KEYS, carry: Sequence[str] = ()) -> DataFrame:
+                      keys: Sequence[str] = REQUEST_KEYS) -> DataFrame:
     """Adds margin, probability, prediction (>= serving threshold) and the SHAP
     array (key order) to parsed requests.  Rejected rows are scored too, but
     their results are masked by the callers; one pass, no join."""
@@ -138,14 +153,14 @@ def score_and_explain(parsed: DataFrame, ensemble: trees.TreeEnsemble,
     extra = [f for f in ensemble.features if f not in order]
     if extra:
         raise ValueError(f"model inputs not carried by requests: {extra}")
-    keep = ["request_id", *carry, "error", "missing_features", "invalid_features", *order]
+    keep = ["request_id", "error", "missing_features", "invalid_features", *order]
     scored = trees.score(parsed, ensemble, keep=keep, cutoff=SERVING_THRESHOLD, inclusive=True)
     return trees.explain(scored, ensemble, [*keep, "margin", "probability", "prediction"],
                          feature_order=order)
 
 
 def responses(explained: DataFrame, keys: Sequence[str] = REQUEST_KEYS,
-              spec: FeatureSpec = DEFAULT_FEATURES, carry: Sequence[str] = ()) -> DataFrame:
+              spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """One response per request: the error fields, or the decision and breakdowns."""
     ok = F.col("error").isNull()
     return explained.select(
@@ -154,4 +169,4 @@ def responses(explained: DataFrame, keys: Sequence[str] = REQUEST_KEYS,
         F.when(ok, F.round("probability", 4)).alias("probability"),
         F.when(ok, F.lit(SERVING_THRESHOLD)).alias("threshold"),
         F.when(ok, feature_breakdown_map(keys, spec)).alias("feature_breakdown"),
-        F.when(ok, shap_map(keys)).alias("shap_breakdown"), *carry)
+        F.when(ok, shap_map(keys)).alias("shap_breakdown"))

@@ -9,6 +9,8 @@ when that is unset, a folder under ``spark.sql.warehouse.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{work_dir(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session option for what is built or started inside, then put it back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

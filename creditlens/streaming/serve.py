@@ -1,27 +1,24 @@
 """Serve scoring requests as a stream.
 
-Requests are read as they arrive (a file-source stream over the request log),
-validated, scored and explained with the same plan as the batch job, and written
-to a Parquet table, one folder for each micro-batch.
-
-Each request is answered once, however late it or its retries arrive: a batch
-leaves out the request ids that earlier batches answered.  Retries carry the
-request's original ``sent_at``, so only answers for the same days are looked up.
-The checkpoint records which files a batch consumed, and a batch that is repeated
-after a stop replaces its own folder, so nothing is lost or answered twice.
+Requests are read as they arrive (a file-source stream over the request log), and
+validated, scored and explained with the same plan as the batch job.
+
+Each request is answered once, however late it or its retries arrive: the ids answered
+so far are keyed state, held by the executors in RocksDB and saved with the checkpoint.
+A batch looks up only its own ids, so its cost doesn't grow with the stream's age.  The
+output is a Parquet table whose log of finished batches keeps a batch that is repeated
+after a stop from counting twice.
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlens.operators import requests as rq
 from creditlens.operators.trees import TreeEnsemble
+from creditlens.session import setting
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -31,8 +28,8 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-SENT_DAY = "sent_day"
-ANSWERED = "request_id long, batch long, sent_day date"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -47,33 +44,20 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def answer(batch: DataFrame, batch_id: int, ensemble: TreeEnsemble, output: str) -> None:
-    """Write one response for each request of the batch that has none yet."""
-    once = rq.distinct_requests(batch).withColumn(
-        SENT_DAY, F.coalesce(F.to_date("sent_at"), F.lit(datetime.date(1970, 1, 1))))
-    if batch_id > 0:
-        first, last = once.agg(F.min(SENT_DAY), F.max(SENT_DAY)).first()
-        answered = (batch.sparkSession.read.schema(ANSWERED).parquet(output)
-                    .where((F.col("batch") != batch_id) & F.col(SENT_DAY).between(first, last))
-                    .select("request_id", SENT_DAY))
-        once = once.join(answered, ["request_id", SENT_DAY], "left_anti")
-    explained = rq.score_and_explain(rq.parse_requests(once), ensemble, carry=[SENT_DAY])
-    (rq.responses(explained, carry=[SENT_DAY]).write.mode("overwrite").partitionBy(SENT_DAY)
-     .parquet(f"{output}/batch={batch_id}"))
-
-
 def read_responses(spark: SparkSession, output: str) -> DataFrame:
-    """All responses written so far."""
-    return spark.read.parquet(output).drop("batch", SENT_DAY)
+    """All responses written so far, one for each request id."""
+    return spark.read.schema(rq.RESPONSE_SCHEMA).parquet(output)
 
 
 def serve(spark: SparkSession, source: str, ensemble: TreeEnsemble, output: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
           max_files_per_trigger: int | None = None, base_path: str | None = None) -> StreamingQuery:
-    """Start the serving query; it appends one response per request to ``output``."""
-    requests = request_stream(spark, source, max_files_per_trigger, base_path)
-    writer = (requests.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: answer(batch, batch_id, ensemble, output)))
+    """Start the serving query; it appends one response per request id to ``output``."""
+    requests = rq.distinct_requests(request_stream(spark, source, max_files_per_trigger, base_path))
+    answers = rq.responses(rq.score_and_explain(rq.parse_requests(requests), ensemble))
+    writer = answers.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "10 seconds"))
-    return writer.start()
+    # A query keeps the store that is set when it starts.
+    with setting(spark, STATE_STORE, ROCKSDB):
+        return writer.start()

@@ -19,6 +19,7 @@ PAYLOADS = [
     (8, "{" + KEYS.replace('"EXT_SOURCE_1": 1.5', '"EXT_SOURCE_1": null') + ', "note": "café"}', None, [], []),
     (9, "{" + KEYS.replace('"EXT_SOURCE_2": 1.5', '"EXT_SOURCE_2": true') + "}", rq.INVALID, [], ["EXT_SOURCE_2"]),
     (10, "{" + KEYS.replace('"AMT_ANNUITY": 1.5, ', "") + "}", rq.MISSING, ["AMT_ANNUITY"], []),
+    (11, "{" + KEYS + ', "AMT_CREDIT": 7, "note": 1, "note": 2}', None, [], []),
 ]
 
 
@@ -30,6 +31,7 @@ def test_validation_cases(spark):
         assert list(got[i]["missing_features"]) == missing, i
         assert list(got[i]["invalid_features"]) == invalid, i
     assert got[8]["ext_source_1"] is None and got[8]["amt_annuity"] == 1.5
+    assert got[11]["amt_credit"] == 7
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -108,9 +110,17 @@ def test_very_late_request_is_answered_once(spark, sf0001, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     late, sent = "2026-03-01 00:00:00", "2026-03-05 04:00:00"
     for i, rows in enumerate([[(1, sent)], [(2, sent)], [(3, late), (1, sent)]]):
-        (spark.createDataFrame([(r, s, s, "web", "{}") for r, s in rows],
+        (spark.createDataFrame([(r, s, s, "web", '{"A": 1, "A": 2}') for r, s in rows],
                                "request_id long, sent_at string, received_at string, channel string, payload string")
          .selectExpr("request_id", "timestamp(sent_at) sent_at", "timestamp(received_at) received_at", "channel", "payload")
          .coalesce(1).write.parquet(f"{source}/part={i}"))
         serve.serve(spark, f"{source}/part=*", frozen_model(spark, sf0001), out, str(tmp_path / "ckpt")).awaitTermination()
-    assert sorted(r["request_id"] for r in serve.read_responses(spark, out).collect()) == [1, 2, 3]
+    answers = serve.read_responses(spark, out).collect()
+    assert sorted(r["request_id"] for r in answers) == [1, 2, 3]
+    assert {r["error"] for r in answers} == {rq.MISSING}
+
+
+def test_stream_over_an_empty_table(spark, sf0001, tmp_path):
+    for name, rows in (("tree_nodes", 1 << 20), ("score_requests", 0)):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rj.serve_score_requests(spark, str(tmp_path)).collect() == rj.score_requests(spark, str(tmp_path)).collect() == []
