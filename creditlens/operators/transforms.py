@@ -19,7 +19,8 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
@@ -163,13 +164,14 @@ def ordinal(df: DataFrame, train: DataFrame, cols: Sequence[str], keep: Sequence
                                   for c in cols])
 
 
-def _model_levels(positions: DataFrame, cols: Sequence[str]) -> dict[str, list]:
-    """The levels of each column in order, as a fitted model keeps them.
+def _model_levels(positions: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """The levels of each column in order, as text, as a fitted model keeps them.
 
     They are part of the model, like its trees: a saved model holds them all.
     """
-    levels: dict[str, list] = {c: [] for c in cols}
-    for r in positions.orderBy("col", "position").toLocalIterator():
+    levels: dict[str, list[str]] = {c: [] for c in cols}
+    rows = positions.orderBy("col", "position").select("col", F.col("level").cast("string").alias("level"))
+    for r in rows.toLocalIterator():
         levels[r["col"]].append(r["level"])
     return levels
 
@@ -179,27 +181,22 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     return _model_levels(category_positions(df, cols), cols) if cols else {}
 
 
-def ordinal_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[float]]:
+def ordinal_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Distinct values (NULL filled with 0) of each column in ascending numeric order."""
     return _model_levels(ordinal_positions(df, cols), cols) if cols else {}
 
 
-def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, str, Column]]:
-    """(source column, slot name, expression) per level, blocks in column order."""
-    out = []
-    for c, values in levels.items():
-        x = filled_category(c)
-        for level in values:
-            out.append((c, f"{c}={level}", F.when(x == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))))
-    return out
-
-
-def ordinal_code(c: str, levels: list[float]) -> Column:
-    """0-based position of the filled value among the levels, -1 when unseen."""
-    if not levels:
-        return F.lit(-1.0)
-    lookup = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(float(i)))])
-    return F.coalesce(lookup[ordinal_value(c)], F.lit(-1.0))
+def _with_level_numbers(df: DataFrame, texts: dict[str, Column], levels: dict[str, list[str]]) -> DataFrame:
+    """``df`` with each column of ``texts`` as its place among its levels, the number of
+    levels where it is none.  A hash table per column does the lookup, so the plan's size
+    doesn't depend on the number of levels."""
+    if not texts:
+        return df
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [levels[c] for c in texts], inputCols=[f"{c}_text" for c in texts], outputCols=list(texts),
+        handleInvalid="keep")
+    return indexer.transform(df.withColumns({f"{c}_text": x for c, x in texts.items()})).drop(
+        *[f"{c}_text" for c in texts])
 
 
 def flag_value(c: str) -> Column:
@@ -279,35 +276,62 @@ class FeatureAssemblerModel(Model, _AssemblerParams, DefaultParamsReadable, Defa
     def fitted(self) -> dict:
         return json.loads(self.getOrDefault(self.stats))
 
-    def slots(self) -> list[tuple[str, str, Column]]:
-        """(source feature, slot name, expression) for every vector slot, in order."""
-        s = self.fitted()
-        out = []
-        for c in self.getOrDefault(self.numericCols):
-            median = s["medians"].get(c)
-            mean, sd = s["scales"][c]
-            if median is None:
-                # No training value: the column carries no information.
-                out.append((c, c, F.lit(0.0)))
-                continue
-            x = F.coalesce(clean_double(F.col(c).cast("double")), F.lit(float(median)))
-            out.append((c, c, (x - F.lit(mean)) / F.lit(sd)))
-        out += one_hot_columns(s["levels"])
-        for c in self.getOrDefault(self.ordinalCols):
-            out.append((c, c, ordinal_code(c, s["ordinal"][c])))
-        for c in self.getOrDefault(self.flagCols):
-            out.append((c, c, flag_value(c)))
-        return out
+    def _encoded(self, s: dict) -> tuple[dict[str, str], dict[str, str]]:
+        """The one-hot and the ordinal columns that have levels, by temporary name."""
+        one_hot = {f"_one_hot_{i}": c for i, c in enumerate(self.getOrDefault(self.categoricalCols)) if s["levels"][c]}
+        ordinal = {f"_ordinal_{i}": c for i, c in enumerate(self.getOrDefault(self.ordinalCols)) if s["ordinal"][c]}
+        return one_hot, ordinal
+
+    def slots(self) -> list[tuple[str, str]]:
+        """(source feature, slot name) for every vector slot, in order."""
+        get, levels = self.getOrDefault, self.fitted()["levels"]
+        return [*((c, c) for c in get(self.numericCols)),
+                *((c, f"{c}={level}") for c in get(self.categoricalCols) for level in levels[c]),
+                *((c, c) for c in [*get(self.ordinalCols), *get(self.flagCols)])]
 
     def slot_names(self) -> list[str]:
-        return [name for _, name, _ in self.slots()]
+        return [name for _, name in self.slots()]
 
     def slot_sources(self) -> list[str]:
-        return [source for source, _, _ in self.slots()]
+        return [source for source, _ in self.slots()]
+
+    def _scaled(self, s: dict, c: str) -> Column:
+        median, (mean, sd) = s["medians"].get(c), s["scales"][c]
+        if median is None:
+            return F.lit(0.0)  # no training value: the column carries no information
+        return (F.coalesce(clean_double(F.col(c).cast("double")), F.lit(float(median))) - F.lit(mean)) / F.lit(sd)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        exprs = [e for _, _, e in self.slots()]
-        array = F.array(*exprs).cast("array<double>") if exprs else F.array().cast("array<double>")
-        out = dataset.withColumn(self.getOrDefault(self.outputCol), array)
-        return out.withColumn(self.getOrDefault(self.vectorCol),
-                              array_to_vector(F.col(self.getOrDefault(self.outputCol))))
+        """Adds the model's vector, sparse where that is smaller, and the same as an array,
+        which is only made if it is used."""
+        get, s = self.getOrDefault, self.fitted()
+        one_hot, ordinal = self._encoded(s)
+        texts = {name: filled_category(c) for name, c in one_hot.items()}
+        # Adding 0 makes one zero of both.
+        texts |= {name: (ordinal_value(c) + F.lit(0.0)).cast("string") for name, c in ordinal.items()}
+        levels = {name: s["levels"][c] for name, c in one_hot.items()}
+        levels |= {name: s["ordinal"][c] for name, c in ordinal.items()}
+        numbers = {f"_scaled_{i}": self._scaled(s, c) for i, c in enumerate(get(self.numericCols))}
+        flags = {f"_flag_{i}": flag_value(c) for i, c in enumerate(get(self.flagCols))}
+        df = _with_level_numbers(dataset, texts, levels)
+        blocks = [f"{name}_block" for name in one_hot]
+        if one_hot:
+            for name in one_hot:
+                # The encoder needs the number of levels, not their names, which can be empty.
+                df = df.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": len(levels[name]) + 1}})
+            # The last number stands for values that are no level and gets no slot.
+            df = OneHotEncoder(inputCols=list(one_hot), outputCols=blocks, dropLast=True).fit(df).transform(df)
+        codes = {f"_code_{i}": F.lit(-1.0) for i in range(len(get(self.ordinalCols)))}
+        codes |= {name.replace("ordinal", "code"): F.when(F.col(name) < len(levels[name]), F.col(name)).otherwise(-1.0)
+                  for name in ordinal}
+        added = {**numbers, **codes, **flags}
+        df = df.withColumns(added) if added else df
+        inputs = [*numbers, *blocks, *codes, *flags]
+        vector, array = get(self.vectorCol), get(self.outputCol)
+        if inputs:
+            df = VectorAssembler(inputCols=inputs, outputCol=vector, handleInvalid="keep").transform(df)
+        else:
+            df = df.withColumn(vector, array_to_vector(F.array().cast("array<double>")))
+        # Without the slots' descriptions trees split all of them by threshold.
+        return (df.withMetadata(vector, {}).drop(*texts, *inputs)
+                .withColumn(array, vector_to_array(vector)).select(*dataset.columns, array, vector))

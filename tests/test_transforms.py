@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from creditlens.operators import transforms as tf
 from creditlens.plans import transform_jobs as tj
@@ -31,16 +32,13 @@ def test_exact_median_multi_pass(spark):
 
 def test_one_hot_and_ordinal(spark):
     train = spark.createDataFrame([("b", 10.0), ("a", 2.0), (None, None)], "c string, o double")
-    levels = tf.category_levels(train, ["c"])
-    assert levels == {"c": ["a", "b", "missing"]}
+    assert tf.category_levels(train, ["c"]) == {"c": ["a", "b", "missing"]}
+    assert tf.ordinal_levels(train, ["o"]) == {"o": ["0.0", "2.0", "10.0"]}
     test = spark.createDataFrame([("a", None), ("b", 2.0), ("z", 10.0), (None, 7.0)], "c string, o double")
-    exprs = [e for _, _, e in tf.one_hot_columns({"c": ["a", "b"]})]
-    got = [list(r) for r in test.select(*exprs).collect()]
-    assert got[:3] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
-    ordinal = tf.ordinal_levels(train, ["o"])
-    assert ordinal == {"o": [0.0, 2.0, 10.0]}
-    codes = [r[0] for r in test.select(tf.ordinal_code("o", ordinal["o"])).collect()]
-    assert codes == [0.0, 1.0, 2.0, -1.0]
+    model = tf.FeatureAssembler(categoricalCols=["c"], ordinalCols=["o"]).fit(train)
+    assert model.slot_names() == ["c=a", "c=b", "c=missing", "o"]
+    assert [r["features"] for r in model.transform(test).collect()] == [
+        [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 1.0], [0.0, 0.0, 0.0, 2.0], [0.0, 0.0, 1.0, -1.0]]
 
 
 def test_assembler_saves_in_a_pipeline(spark, tmp_path):
@@ -123,3 +121,29 @@ def test_text_flags_raise(spark):
     assert [r[0] for r in df.select(tf.flag_value("f")).collect()] == [1.0, -1.0, -1.0]
     with pytest.raises(Exception, match="holds text"):
         spark.createDataFrame([("Y",)], "f string").select(tf.flag_value("f")).collect()
+
+
+def test_assembled_vectors_hold_the_single_encodings(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["a", "b", None, "c d"]), rng.choice([0.0, -0.0, 1e-9, 3.5e12, None]), rng.choice([1.0, 4.0, None]))
+            for i in range(60)]
+    table = spark.createDataFrame(rows, "k long, c string, o double, x double")
+    train = table.where("k < 20 AND (c IS NULL OR c <> 'b') AND (o IS NULL OR o < 1)")
+    model = tf.FeatureAssembler(numericCols=["x"], categoricalCols=["c"], ordinalCols=["o"]).fit(train)
+    hot = {r["k"]: r["encoded"] for r in tf.one_hot(table, train, ["c"], ["k"]).collect()}
+    code = {r["k"]: r["o_code"] for r in tf.ordinal(table, train, ["o"], ["k"]).collect()}
+    for r in model.transform(table).collect():
+        assert r["features"][1:] == [*hot[r["k"]], code[r["k"]]]
+        assert r["vector"].toArray().tolist() == r["features"]
+
+
+def test_many_levels_give_short_plans_and_sparse_vectors(spark):
+    def assembled(levels):
+        table = spark.range(levels).select(F.concat(F.lit("level "), "id").alias("c"), F.lit(1.5).alias("x"))
+        return tf.FeatureAssembler(numericCols=["x"], categoricalCols=["c"]).fit(table).transform(table).select("vector")
+
+    few, many = assembled(3), assembled(20_000)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (few, many)]
+    assert len(plans[1]) < len(plans[0]) + 200
+    vector = many.where("true").first()["vector"]
+    assert vector.size == 20_001 and len(vector.indices) == 1
