@@ -21,20 +21,33 @@ CONTAINMENT = 0.8
 BROADCAST_VALUES = 2_000_000
 
 
-def shingle_hashes(text: str, shingle: int = SHINGLE) -> Column:
-    """Hashes of a text's word shingles, letter case and punctuation ignored.
+def words_of(text: str) -> Column:
+    """A text's words, letter case and punctuation ignored."""
+    return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
 
-    Null, or a text with fewer words than a shingle, gives an empty array.
+
+def shingle_hashes(text: str, shingle: int = SHINGLE, short: bool = False) -> Column:
+    """Hashes of a text's word shingles.
+
+    Null, or a text with fewer words than a shingle, gives an empty array; with ``short``
+    all words of such a text are one shingle.
     """
-    words = F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
-    word_hashes = F.transform(words, lambda w: F.xxhash64(w))
+    none = F.array().cast("array<long>")
+    whole = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(none) if short else none
+    word_hashes = F.transform(words_of(text), lambda w: F.xxhash64(w))
     # One expression reads the array of words once for all its shingles.
     return F.coalesce(F.element_at(F.transform(
         F.array(word_hashes),
         lambda w: F.when(F.size(w) >= shingle, F.transform(
             F.sequence(F.lit(1), F.greatest(F.size(w) - (shingle - 1), F.lit(1))),
-            lambda i: F.xxhash64(F.slice(w, i, shingle)))).otherwise(F.array().cast("array<long>"))), 1),
-        F.array().cast("array<long>"))
+            lambda i: F.xxhash64(F.slice(w, i, shingle)))).otherwise(whole(w))), 1), none)
+
+
+def document_hashes(items: DataFrame) -> Column:
+    """Hashes of a document's shingles of each length that the items have: five words, and
+    fewer where an item has no more."""
+    lengths = items.select(F.least(F.size(words_of("text")), F.lit(SHINGLE)).alias("n")).where("n > 0").distinct()
+    return F.concat(*[shingle_hashes("text", n) for n in sorted({SHINGLE, *(r["n"] for r in lengths.collect())})])
 
 
 def small(df: DataFrame, values: str = "1") -> DataFrame:
@@ -51,7 +64,7 @@ def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFra
 
     A partition holds items of n to 2n - 1 shingles and sizes its sketches for the largest.
     """
-    sized = (items.select(F.col("item_id"), F.array_distinct(shingle_hashes("text")).alias("shingles"))
+    sized = (items.select(F.col("item_id"), F.array_distinct(shingle_hashes("text", short=True)).alias("shingles"))
              .where(F.size("shingles") > 0)
              .withColumn("partition", F.floor(F.log2(F.size("shingles") + 0.5)).cast("int")))
     largest = F.pow(F.lit(2.0), F.col("partition") + 1) - 1
@@ -64,20 +77,22 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
     Returns ``doc_id``, ``text_hash``, ``item_id`` and ``containment``, the share of the
     item's distinct five-word shingles that the document has, where it is at least
-    ``containment``: one row for each pair, repeated rows included once.  Null texts,
-    and items without an id or of fewer than five words, match nothing.
+    ``containment``: one row for each pair, repeated rows included once.  An item of
+    fewer words must occur as a whole.  Null texts, and items without an id or words,
+    match nothing; empty tables give an empty result.
     """
+    hashes = document_hashes(items)
     sketches = saved(item_sketches(items, containment).dropDuplicates(["item_id", "shingles"]))
     wanted = sketches.select("item_id", F.explode("sketch").alias("hash")).distinct()
     # Whether a text contains an item depends on the text only, so copies are searched as one candidate.
     candidates = saved(
-        docs.select(F.xxhash64("text").alias("text_hash"), F.explode(shingle_hashes("text")).alias("hash"))
+        docs.select(F.xxhash64("text").alias("text_hash"), F.explode(hashes).alias("hash"))
         .join(small(wanted), "hash").select("text_hash", "item_id").distinct())
     texts = docs.select(F.col("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     found = F.size(F.array_intersect("shingles", "doc_shingles")) / F.size("shingles")
     by_text = candidates.groupBy("text_hash").agg(F.collect_set("item_id").alias("item_ids"))
     return (texts.join(small(by_text, "1 + size(item_ids)"), "text_hash")
-            .select("doc_id", "text_hash", shingle_hashes("text").alias("doc_shingles"),
+            .select("doc_id", "text_hash", hashes.alias("doc_shingles"),
                     F.explode("item_ids").alias("item_id"))
             .join(small(sketches.select("item_id", "shingles"), "1 + size(shingles)"), "item_id")
             .withColumn("containment", found).where(F.col("containment") >= containment)

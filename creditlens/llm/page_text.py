@@ -1,17 +1,19 @@
 """Extract the main text of web pages by tag-path ratios.
 
 Text blocks are grouped by their path of tags from the root.  Long blocks with much
-punctuation mark the paths of running text; menus and notices have short ones.  The
-two ratios of each path are smoothed along the page, multiplied and compared with a
-threshold.  The element that holds the blocks so chosen is the article, and all of
-its text counts, except for parts whose tag or name says that they are something else.
+punctuation mark the paths of running text; menus and notices have short ones.  The two
+ratios of each path are smoothed along the page, multiplied and compared with a threshold.
+Text on paths above it speaks for the elements around it and text on other paths against
+them, each by its length.  The element that most speaks for is the content node.  Parts
+inside it that more speaks against are left out, as are those whose tag or name says that
+they are something else.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -56,11 +58,18 @@ CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 
 @dataclass
 class Element:
+    """An open or finished element.  What its ancestors decide is kept here, so that no
+    tag has to look at all of them."""
+
     tag: str
-    parent: Element | None
-    skipped: bool
-    content: bool
-    path: str
+    parent: Element | None = None
+    skipped: bool = False
+    path: int = 0
+    article: Element | None = None
+    #: Its text belongs to this element: itself, or for inline ones the nearest other one.
+    holder: Element | None = None
+    #: How much text speaks for it, less what speaks against it.
+    total: float = 0.0
 
 
 @dataclass
@@ -68,38 +77,32 @@ class Block:
     element: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-
-    def text(self) -> str:
-        return " ".join(html.unescape("".join(self.parts)).split())
+    text: str = ""
 
 
 def _names(attributes: str) -> set[str]:
     return {p.lower() for m in NAMED.finditer(attributes) for p in NAME_PART.findall("".join(filter(None, m.groups())))}
 
 
-def _open(tag: str, attributes: str, parent: Element | None) -> Element:
+def _skipped(tag: str, attributes: str, parent: Element) -> bool:
+    """Whether the element's tag or name says that it isn't part of an article."""
+    if parent.skipped or tag in NOT_CONTENT:
+        return True
+    if tag in ("html", "body", "article", "main"):
+        return False
     names = _names(attributes) if attributes else set()
-    content = tag in ("article", "main") or bool(names & CONTENT_NAMES)
-    inside = parent is not None and _article(parent)
     # A header inside an article holds its title.
-    skipped = (tag in NOT_CONTENT or bool(names & NOT_CONTENT_NAMES) and tag not in ("html", "body", "article", "main")
-               or (tag == "header" or "header" in names and not content) and not inside)
-    return Element(tag, parent, skipped or parent is not None and parent.skipped, content,
-                   f"{parent.path}/{tag}" if parent else tag)
-
+    header = tag == "header" or "header" in names and not names & CONTENT_NAMES
+    return bool(names & NOT_CONTENT_NAMES) or header and parent.article is None
 
-def _article(element: Element | None) -> bool:
-    while element is not None:
-        if element.tag in ("article", "main"):
-            return True
-        element = element.parent
-    return False
 
-
-def blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, without those in parts that aren't content."""
-    root = Element("html", None, False, False, "html")
-    stack, found, at = [root], [], 0
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The page's elements, parents first, and its text blocks in order, without those in
+    parts that aren't content."""
+    root = Element("html")
+    root.holder = root
+    elements, stack, found, at = [root], [root], [], 0
+    open_tags, paths = Counter(), {}
     current: Block | None = None
 
     def add(text: str) -> None:
@@ -107,13 +110,16 @@ def blocks(page: str) -> list[Block]:
         if stack[-1].skipped or not text:
             return
         if current is None:
-            holder = next((e for e in reversed(stack) if e.tag not in INLINE), root)
-            current = Block(holder)
+            current = Block(stack[-1].holder)
             found.append(current)
         current.parts.append(text)
         if any(e.tag == "a" for e in stack[-3:]):
             current.linked += len(text.strip())
 
+    def close(first: int) -> None:
+        open_tags.subtract(e.tag for e in stack[first:])
+        del stack[first:]
+
     while (m := MARKUP.search(page, at)) is not None:
         add(page[at:m.start()])
         at = m.end()
@@ -129,9 +135,8 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         if closing:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -140,20 +145,29 @@ def blocks(page: str) -> list[Block]:
         ends = SIBLINGS.get(tag) or (set() if tag in INLINE else {"p"})
         open_at = next((i for i in range(len(stack) - 1, max(0, len(stack) - 8), -1) if stack[i].tag in ends), 0)
         if open_at:
-            del stack[open_at:]
-        if tag not in ("html", "body") or tag == "body" and all(e.tag != "body" for e in stack):
-            stack.append(_open(tag, attributes, stack[-1]))
+            close(open_at)
+        if tag == "html" or tag == "body" and open_tags["body"]:
+            continue
+        parent = stack[-1]
+        e = Element(tag, parent, _skipped(tag, attributes, parent), paths.setdefault((parent.path, tag), len(paths) + 1))
+        e.article = e if tag == "article" else parent.article
+        e.holder = parent.holder if tag in INLINE else e
+        open_tags[tag] += 1
+        stack.append(e)
+        elements.append(e)
     add(page[at:])
-    return [b for b in found if b.text()]
+    for b in found:
+        b.text = " ".join(html.unescape("".join(b.parts)).split())
+    return elements, [b for b in found if b.text]
 
 
 def path_scores(found: list[Block]) -> list[float]:
     """For each block the fused text and punctuation ratio of its path, smoothed along the page."""
     length, signs, count = Counter(), Counter(), Counter()
     for b in found:
-        text, path = b.text(), b.element.path
-        length[path] += max(0, len(text) - b.linked)
-        signs[path] += len(PUNCTUATION.findall(text))
+        path = b.element.path
+        length[path] += max(0, len(b.text) - b.linked)
+        signs[path] += len(PUNCTUATION.findall(b.text))
         count[path] += 1
     smooth = lambda v: [(v[max(0, i - 1)] + 2 * v[i] + v[min(len(v) - 1, i + 1)]) / 4 for i in range(len(v))]
     texts = smooth([length[b.element.path] / count[b.element.path] for b in found])
@@ -161,42 +175,32 @@ def path_scores(found: list[Block]) -> list[float]:
     return [t * (1 + m) for t, m in zip(texts, marks)]
 
 
-def main_text(page: str | None, threshold: float = 0.2) -> str:
-    """The article's text, blocks in page order joined by one space; empty if there is none."""
-    found = blocks(page or "")
+def main_text(page: str | None, threshold: float = 0.5) -> str:
+    """The article's text, blocks in page order joined by one space; empty if there is none.
+
+    ``threshold`` is the least score of content paths, as a share of the page's mean.
+    """
+    elements, found = parse(page or "")
     if not found:
         return ""
-    scores, sizes = path_scores(found), [len(b.text()) for b in found]
+    scores, sizes = path_scores(found), [len(b.text) for b in found]
     level = threshold * sum(s * n for s, n in zip(scores, sizes)) / sum(sizes)
-    chosen = [s >= level for s in scores]
-
-    held, children = Counter(), defaultdict(dict)
-    for b, n, yes in zip(found, sizes, chosen):
-        element = b.element
-        while element is not None and yes:
-            held[id(element)] += n
-            if element.parent is not None:
-                children[id(element.parent)][id(element)] = element
-            element = element.parent
-    article = found[0].element
-    while article.parent is not None:
-        article = article.parent
-    while article.tag not in ("article",):
-        inner = max(children[id(article)].values(), key=lambda e: held[id(e)], default=None)
-        if (inner is None or inner.tag in TEXT_BLOCKS or held[id(inner)] < 0.7 * held[id(article)]
-                or article.content and not inner.content):
-            break
-        article = inner
-
-    def inside(element: Element | None) -> bool:
-        while element is not None and element is not article:
-            element = element.parent
-        return element is not None
-
-    named = article.content or article.tag == "article"
-    return " ".join(b.text() for b, n, yes in zip(found, sizes, chosen)
-                    if inside(b.element) and (yes or named or b.element.tag.startswith("h"))
-                    and (yes or b.linked < 0.8 * n))
+    for b, score, n in zip(found, scores, sizes):
+        b.element.total += n * (1 if score >= level else -1)
+    for e in reversed(elements[1:]):
+        e.parent.total += e.total
+    # Of elements with the same text the innermost.
+    node = max((e for e in reversed(elements) if e.tag not in TEXT_BLOCKS), key=lambda e: e.total)
+    node = node.article or node
+
+    # Parents come first, so each element can ask its own whether it is kept.
+    kept = {id(node)}
+    for e in elements:
+        if e.parent is not None and id(e.parent) in kept and (
+                e.total > 0 or e.tag in TEXT_BLOCKS or e.article is not None):
+            kept.add(id(e))
+    return " ".join(b.text for b, score, n in zip(found, scores, sizes)
+                    if id(b.element) in kept and (score >= level or b.linked < 0.8 * n))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Each operator against a plain version of itself, on small tables with odd rows."""
 
 import hashlib
+import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -216,17 +218,20 @@ def test_vantage_trees_lose_no_close_pair():
 
 def test_contained_items_match_brute_force(spark, docs, nothing):
     texts = [t for _, t, _ in rows() if t]
-    items = [(0, " ".join(texts[2].split()[5:25])), (1, texts[3].upper()), (2, prose(77, 20)), (3, None), (4, "river"),
-             (0, " ".join(texts[2].split()[5:25])), (5, " ".join(texts[4].split()[:20]) + " not in there at all now or")]
+    items = [(0, " ".join(texts[2].split()[5:25])), (1, texts[3].upper()), (2, prose(77, 20)), (3, None), (4, "River!"),
+             (0, " ".join(texts[2].split()[5:25])), (5, " ".join(texts[4].split()[:20]) + " not in there at all now or"),
+             (6, " ".join(texts[6].split()[3:7])), (7, "four words not there"), (8, "?")]
     table = spark.createDataFrame(items, "item_id long, text string")
-    shingles = lambda t: {tuple(w[i:i + 5]) for w in [(t or "").lower().split()] for i in range(len(w) - 4)}
-    want = {(str(d), i) for d, t, _ in rows() for i, item in items
-            if (s := shingles(item)) and len(s & shingles(t)) >= 0.8 * len(s)}
+    words = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    shingles = lambda w, n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+    want = {(str(d), i) for d, t, _ in rows() for i, item in items if (n := min(5, len(words(item))))
+            and (s := shingles(words(item), n)) and len(s & shingles(words(t), n)) >= 0.8 * len(s)}
+    assert {i for _, i in want} == {0, 1, 4, 6}
     found = decontamination.contained_items(docs, table).collect()
     assert {(str(r["doc_id"]), r["item_id"]) for r in found} == want and len(want) >= 2
     clean = decontamination.drop_contaminated(docs, table)
-    leaked = {d for d, _ in want}
-    assert sorted(str(r["doc_id"]) for r in clean.collect()) == sorted(str(d) for d, *_ in rows() if str(d) not in leaked)
+    leaked = {t for d, t, _ in rows() if t and str(d) in {d for d, _ in want}}
+    assert sorted(str(r["doc_id"]) for r in clean.collect()) == sorted(str(d) for d, t, _ in rows() if t not in leaked)
     assert clean.columns == docs.columns
     assert decontamination.contained_items(nothing, table).count() == 0
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
@@ -279,9 +284,33 @@ TEXT = ("A title First words, boldly said. More & more text. Second one, with a
 def test_page_text(spark):
     pages = [(1, PAGE, TEXT), (2, None, ""), (3, "", ""), (4, "no markup, at all.", "no markup, at all."),
              (5, "<p>cut o", "cut o"), (6, "<script>never closed", ""), (7, "<p>a<p", "a"), (1, PAGE, TEXT)]
-    table = spark.createDataFrame([(i, "u", h) for i, h, _ in pages], "page_id long, url string, html string")
+    table = spark.createDataFrame([(i, "u", h, "x") for i, h, _ in pages],
+                                  "page_id long, url string, html string, text string")
     want = sorted(((i, t, len(t)) for i, _, t in pages), key=str)
     assert collected(page_text.extract_pages(table), "page_id", "text", "n_chars") == want
+    assert page_text.extract_pages(table.limit(0)).count() == 0
+
+
+# A made-up page whose tags and names don't tell what is what.
+PLAIN_PAGE = """<body><div><div>Home</div><div>News</div><div>About us</div></div><div><div class=c1><h2>The bridge</h2>
+<p>It was built in stone, long ago, by people of the valley. Few remember them.<p>Short, but part of it.
+<div>All rates from 1</div><p>Carts, cattle and children crossed it daily; nobody paid, as the town had decided.</div>
+<div class=c2><div>Top ten</div><div>Weather</div></div></div><div>Imprint</div></body>"""
+
+
+def test_path_scores_choose_the_article(monkeypatch):
+    want = ("The bridge It was built in stone, long ago, by people of the valley. Few remember them. Short, but part of "
+            "it. Carts, cattle and children crossed it daily; nobody paid, as the town had decided.")
+    assert page_text.main_text(PLAIN_PAGE) == want
+    monkeypatch.setattr(page_text, "path_scores", lambda found: [1.0] * len(found))
+    assert page_text.main_text(PLAIN_PAGE) != want
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "a", "p"])
+def test_deep_nesting_takes_linear_time(tag):
+    start = time.process_time()
+    assert page_text.main_text(f"<{tag}>" * 50_000 + "Deep, down.") == "Deep, down."
+    assert time.process_time() - start < 10
 
 
 def test_top_k_matches_brute_force(spark):
