@@ -294,7 +294,7 @@ def test_page_text(spark):
 # A made-up page whose tags and names don't tell what is what.
 PLAIN_PAGE = """<body><div><div>Home</div><div>News</div><div>About us</div></div><div><div class=c1><h2>The bridge</h2>
 <p>It was built in stone, long ago, by people of the valley. Few remember them.<p>Short, but part of it.
-<div>All rates from 1</div><p>Carts, cattle and children crossed it daily; nobody paid, as the town had decided.</div>
+<p>Carts, cattle and children crossed it daily; nobody paid, as the town had decided.</div>
 <div class=c2><div>Top ten</div><div>Weather</div></div></div><div>Imprint</div></body>"""
 
 
