@@ -9,12 +9,14 @@ filter on ``doc_id`` reads only the pages that can hold those documents.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.storage import bound_batches
-from creditlens.llm.tokenization import tokenizer_file
+from creditlens.llm.tokenization import byte_letters, tokenizer_file
 from creditlens.session import fresh_dir
 
 END_OF_DOCUMENT = 1
+WORD_END = b"\x01"
 CACHED_CHARACTERS = 1 << 22
 WINDOW = 1 << 20
 
 #: Texts with these are encoded as they are: special tokens may span white space, and
 #: U+001C to U+001F separate words for Python but not for the vocabulary.
-WHOLE = re.compile("[\x1c-\x1f]|<\\|")
+WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 SPACE = re.compile("[ \n]")
 
 #: Marks that end many words and are tokens of their own after a letter or digit.
@@ -49,6 +52,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = letter_encoder(path)
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -60,15 +64,22 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         known, split, whole = self.known, [], set()
         for w in words:
-            stem = w.rstrip(STOPS)
-            if stem and stem[-1].isalnum() and len(stem) < len(w):
+            if w[-1] in STOPS and (stem := w.rstrip(STOPS)) and stem[-1].lower().isalnum():
                 split.append((w, stem, w[len(stem):]))
                 whole.update(split[-1][1:])
             else:
                 whole.add(w)
         new = list(whole.difference(known))
         self.held += sum(map(len, new)) + sum(map(len, words))
-        known.update(zip(new, self.encode(new)))
+        others = []
+        for w in new:
+            lower = w.lower()
+            # Letters alone are one token string, if neither composing nor lowering adds marks.
+            if lower.isalpha() and (w.isascii() or "\u03a3" not in w and is_normalized("NFC", w)):
+                known[w] = self.letters(lower)
+            else:
+                others.append(w)
+        known.update(zip(others, self.encode(others)))
         for w, stem, stops in split:
             known[w] = known[stem] + known[stops]
 
@@ -82,7 +93,7 @@ class WordEncoder:
         waiting: list[list[str] | None] = []
         held = 0
         for text in texts:
-            if WHOLE.search(text):
+            if any(mark in text for mark in WHOLE):
                 waiting.append(None)
                 continue
             if len(text) > WINDOW:
@@ -106,6 +117,25 @@ class WordEncoder:
         return [None if words is None else [known[w] for w in words] for words in texts]
 
 
+def letter_encoder(path: str) -> Callable[[str], bytes]:
+    """The ids of one lower-case word of letters, as 32-bit integers.
+
+    The vocabulary marks the end of words.  With a byte for the mark that no letter has, it
+    is a table of byte strings by rank, which ``tiktoken`` merges faster than the library.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    end, special = spec["model"]["end_of_word_suffix"], {t["content"] for t in spec["added_tokens"]}
+    letters = byte_letters()
+    ranks = {bytes(letters[c] for c in token.removesuffix(end)) + WORD_END * token.endswith(end): i
+             for token, i in spec["model"]["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    mark = WORD_END.decode()
+    return lambda word: array("I", encoding.encode_ordinary(word + mark)).tobytes()
+
+
 def long_text_words(text: str) -> Iterator[list[str]]:
     """The words of a text, from about a window at a time."""
     start = 0

@@ -38,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabulary files write for each byte: itself if
     printable in Latin-1, else the next free one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,7 +54,7 @@ def _byte_level_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     if (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or spec.get("normalizer"):
         raise ValueError(f"{path} is not a plain byte-level vocabulary")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks = {bytes(letters[c] for c in token): i
              for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,

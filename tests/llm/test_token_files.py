@@ -1,6 +1,7 @@
 """Token files: round trips, and what of them can be read alone."""
 
 import glob
+import random
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ VOCABULARY = tokenizer_file("word_bpe_49k.json")
 
 # Made-up texts with special tokens, rare separators and combining characters.
 TEXTS = ["The river's banks; 12 LAMPS!", None, "", " \n\t ", "<|endoftext|> x", "a <|start oftext|>b", "a\x1cb \x1f",
-         "é ́a Å 　日本語 \U0001f600\x85z", "ΣΣ ΟΣ Iİ o'clock we'll ' s 's",
+         "é ́a Å 　日本語 \U0001f600\x85z", "ΣΣ ΟΣ Iİ, İ. Å! o'clock we'll ' s 's",
          "w" * 3000, "stone " * 200_000 + "End"]
 
 
@@ -66,3 +67,11 @@ def test_empty_table(spark, written, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, str(tmp_path / "none"), VOCABULARY)
     assert token_files.with_checksums(token_files.read_tokens(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_words_equal_the_library():
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyzABCéèüßñÅΣσςİıỳ中文あアкЖ'’²½٣_-.,!\u0301Å"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000)]
+    encoder = token_files.word_encoder(VOCABULARY)
+    assert list(encoder.ids(words)) == encoder.encode(words)
