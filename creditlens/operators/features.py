@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,8 +198,9 @@ def payment_behaviour(cards: DataFrame, balance_fraction: float = 1.0) -> DataFr
 
 
 def feature_table(applications: DataFrame, cards: DataFrame, labelled: bool = True,
-                  balance_fraction: float = 1.0) -> DataFrame:
-    """Every application with its row features and card-history rollup.
+                  balance_fraction: float = 1.0, carry: Sequence[str] = ()) -> DataFrame:
+    """Every application with its row features and card-history rollup, and as they are
+    the application columns named in ``carry``.
 
     Applications without card rows keep every history column NULL.  Card rows
     of owners in no application are dropped by the left join.  No broadcast
@@ -210,10 +213,10 @@ def feature_table(applications: DataFrame, cards: DataFrame, labelled: bool = Tr
         app_cols.append(F.col(LABEL))
     app_cols += [clean_double(c).alias(c) for c in COPIED_INPUTS]
     app_cols += [feats[c].alias(c) for c in ROW_FEATURE_COLUMNS]
-    rows = applications.select(*app_cols)
+    rows = applications.select(*app_cols, *carry)
     rollup = card_history_rollup(cards, balance_fraction=balance_fraction)
     joined = rows.join(rollup, on=KEY, how="left")
-    ordered = [KEY, *([LABEL] if labelled else []), *FEATURE_COLUMNS]
+    ordered = [KEY, *([LABEL] if labelled else []), *FEATURE_COLUMNS, *carry]
     return joined.select(*ordered)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.operators import features as feat
 from creditlens.operators import metrics as M
 from creditlens.operators import models
 from creditlens.operators import sampling
@@ -88,7 +89,6 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit (20 trees), save with preprocessing and the 0.42 threshold, load, and
     score the applications to score with both copies."""
-    from creditlens.operators import features as feat
     data = prepared(spark, data_dir)
     settings = dict(models.SHIPPED_SETTINGS, n_estimators=20)
     pipeline, _ = models.build_pipeline("lightgbm", settings, threshold=SERVING_THRESHOLD)
@@ -218,6 +218,55 @@ def explain_random_forest(spark: SparkSession, data_dir: str, n_trees: int = 300
     return explained
 
 
+# ---------------------------------------------------------------- feature selection
+
+HISTORY_FEATURES = FeatureSpec(
+    numeric=(*DEFAULT_FEATURES.numeric, "utilization", "max_utilization", "mob", "max_install", "amt_prin_bal_pay_avg"),
+    categorical=("max_dpd_ind", "min_pay_ind", "min_pay_2p5_ind"))
+
+
+def feature_sets(application_columns: list[str]) -> dict[str, FeatureSpec]:
+    """Growing sets of model inputs: the shipped ones, with card history, and with all
+    details of the applicant."""
+    indicators = [c for c in application_columns if c.startswith(("flag_", "reg_", "live_"))]
+    details = FeatureSpec(
+        numeric=(*HISTORY_FEATURES.numeric, "years_employed"),
+        categorical=(*HISTORY_FEATURES.categorical, "employment_bkt", "occupation_type", "name_education_type", *indicators),
+        ordinal=("cnt_children", "cnt_fam_members"))
+    return {"shipped": DEFAULT_FEATURES, "history": HISTORY_FEATURES, "all": details}
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, settings: dict | None = None) -> DataFrame:
+    """Train the shipped model on each feature set and report how well it ranks defaults.
+
+    The features are built and split once; the fits run at the same time.
+    """
+    ensure_checkpoint_dir(spark)
+    apps = inputs.applications(spark, data_dir)
+    sets, path = feature_sets(apps.columns), fresh_dir(spark, "feature_sets")
+    made = feat.FEATURE_COLUMNS
+    carried = [c for c in sets["all"].columns() if c not in made]
+    data = prepare_data(apps, inputs.cards(spark, data_dir), carry=carried).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+
+    def run(name: str) -> None:
+        pipeline, _ = models.build_pipeline("lightgbm", settings or models.SHIPPED_SETTINGS, sets[name])
+        model = models.fit(pipeline, data.where(F.col("split") == "train"))
+        models.predict(model, data, [LABEL, "split"]).write.parquet(f"{path}/feature_set={name}")
+
+    with ThreadPoolExecutor(len(sets)) as pool:
+        list(pool.map(run, sets))
+    data.unpersist()
+    report = split_report(spark.read.parquet(path), ["feature_set", "split"])
+    of = lambda split, column: F.max(F.when(F.col("split") == split, F.col(column)))
+    sizes = F.create_map(*[F.lit(x) for name, spec in sets.items() for x in (name, len(spec.columns()))])
+    return report.groupBy("feature_set").agg(
+        of("train", "rows").alias("train_rows"), of("test", "rows").alias("test_rows"), of("train", "auc").alias("train_auc"),
+        of("test", "auc").alias("test_auc"), of("test", "f1").alias("test_f1")).select(
+        "feature_set", sizes[F.col("feature_set")].cast("int").alias("features"), "train_rows", "test_rows", "train_auc",
+        "test_auc", "test_f1")
+
+
 # ---------------------------------------------------------------- cross-validation
 
 def _fold_frames(spark: SparkSession, data_dir: str, k: int, seed: int, spec: FeatureSpec) -> DataFrame:

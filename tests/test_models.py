@@ -195,3 +195,12 @@ def test_training_report_and_importance_of_a_forest(spark, sf0001, tmp_path):
     assert {r["data_split"]: r["rows"] for r in report} == {
         r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
     assert spark.read.parquet(str(tmp_path / "model" / "shap_importance")).count() == 7
+
+
+def test_feature_sets_share_one_split(spark, sf0001):
+    rows = {r["feature_set"]: r for r in tr.compare_feature_sets(spark, sf0001, {"n_estimators": 2, "max_depth": 2}).collect()}
+    assert {name: r["features"] for name, r in rows.items()} == {"shipped": 7, "history": 15, "all": 35}
+    split = {r["split"]: r["count"] for r in tr.prepared(spark, sf0001).groupBy("split").count().collect()}
+    for r in rows.values():
+        assert (r["train_rows"], r["test_rows"]) == (split["train"], split["test"])
+        assert 0 <= r["train_auc"] <= 1 and 0 <= r["test_auc"] <= 1 and 0 <= r["test_f1"] <= 1
