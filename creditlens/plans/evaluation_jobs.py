@@ -102,8 +102,8 @@ def approx_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version (one trial): fold AUCs, their mean, deviation and rank."""
     folds = cv_fold_metrics(spark, data_dir).select("model_version", "cv_fold", "auc")
-    # A version that was never held out keeps its row, without scores.
-    versions = inputs.table(spark, data_dir, "prediction_log").select("model_version").distinct()
+    # A version with scores that was never held out keeps its row, without fold scores.
+    versions = logged_scores(spark, data_dir).select("model_version").distinct()
     wide = (versions.join(folds, "model_version", "left").groupBy("model_version")
             .agg(*[F.max(F.when(F.col("cv_fold") == k, F.col("auc"))).alias(f"split{k}_test_score")
                    for k in range(CV_FOLDS)],

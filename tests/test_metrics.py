@@ -98,3 +98,10 @@ def test_approx_sweep_counts_are_exact(spark, sf001):
     assert joined.where((F.col("tp") != F.col("etp")) | (F.col("fp") != F.col("efp"))
                         | F.col("etp").isNull()).count() == 0
     assert approx.groupBy("model_version", "data_split").count().where("count != 99").count() == 0
+
+
+def test_versions_without_any_score_are_no_trials(spark, tmp_path):
+    rows = [("a", 1, "train", 0, 0.2, 0), ("a", 2, "train", 0, 0.7, 1), ("b", 1, "test", None, 0.3, 0), ("c", 1, "train", 0, None, 0)]
+    (spark.createDataFrame(rows, "model_version string, sk_id_curr long, data_split string, cv_fold int, "
+                                 "probability double, actual int").write.parquet(str(tmp_path / "prediction_log.parquet")))
+    assert [r["model_version"] for r in ev.top_trials(spark, str(tmp_path)).orderBy("position").collect()] == ["a", "b"]
