@@ -28,7 +28,9 @@ def faulty_statements(cards: DataFrame, applicants: DataFrame) -> DataFrame:
     unknown = (cards.select(KEY).where(F.col(KEY).isNotNull()).distinct()
                .join(applicants.select(KEY), KEY, "left_anti").withColumn("unknown_owner", F.lit(True)))
     several = (cards.groupBy(CARD).agg((F.min(KEY) != F.max(KEY)).alias("several_owners")).where("several_owners"))
-    restated = (statements.groupBy(CARD, MONTH).agg((F.count("*") > 1).alias("restated_month"))
+    # A hash tells rows of one card and month apart, so only that is shuffled again.  It leaves nulls out by itself.
+    row_hash = F.xxhash64(*cards.columns, *[F.isnull(c) for c in cards.columns])
+    restated = (cards.groupBy(CARD, MONTH).agg((F.min(row_hash) != F.max(row_hash)).alias("restated_month"))
                 .where("restated_month"))
     nan = F.lit(False)
     for f in cards.schema:
