@@ -203,3 +203,14 @@ def test_explaining_many_rows_of_a_large_tree_takes_bounded_memory():
     assert peak < 200 << 20
     # Each split moves the value by its bit of the leaf's number, whatever the others do.
     assert np.allclose(shap, np.where(x > 0.5, 0.5, -0.5) * 2.0 ** np.arange(8, -1, -1))
+
+
+def test_shallow_trees_are_looked_up_by_the_ways_at_their_splits():
+    leaves = [(1.0, [("a", 0.5, True, True, 0.4), ("b", 0.0, True, False, 0.3)]),
+              (-2.0, [("a", 0.5, True, True, 0.4), ("b", 0.0, False, False, 0.7)]),
+              (3.0, [("a", 0.5, False, True, 0.6)])]
+    walked = treeshap.compile_paths([leaves], ["a", "b", "unused"])
+    tabled = treeshap.add_pattern_tables(treeshap.compile_paths([leaves], ["a", "b", "unused"]))
+    assert tabled[0]["outcomes"].shape == (4, 3)
+    x = np.array([[p, q, 0.0] for p in (0.5, 0.6, np.nan) for q in (0.0, 0.1, np.nan)])
+    assert np.allclose(treeshap.shap_values(x, tabled), treeshap.shap_values(x, walked), atol=1e-12)
