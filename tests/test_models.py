@@ -107,6 +107,10 @@ def test_fit_does_not_depend_on_partitioning(spark, sf0001, algorithm):
     assert found[0] == found[1]
 
 
+def test_deep_forests_keep_the_node_that_each_row_reached():
+    assert models.classifier("random_forest", {})[0].getCacheNodeIds()
+
+
 def test_minimum_gain_limits_splits(spark, sf0001):
     train = tr.prepared(spark, sf0001).where("split = 'train'")
     nodes = {}
