@@ -107,6 +107,11 @@ def test_fit_does_not_depend_on_partitioning(spark, sf0001, algorithm):
     assert found[0] == found[1]
 
 
+def test_training_partitions_grow_before_their_number_does():
+    found = [models.training_partitions(rows) for rows in (0, 50_000, 103_000, 1_000_000, 6_200_000, 60_000_000)]
+    assert found == [1, 1, 3, 12, 13, 120]
+
+
 def test_deep_forests_keep_the_node_that_each_row_reached():
     assert models.classifier("random_forest", {})[0].getCacheNodeIds()
 
