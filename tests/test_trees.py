@@ -214,3 +214,33 @@ def test_shallow_trees_are_looked_up_by_the_ways_at_their_splits():
     assert tabled[0]["outcomes"].shape == (4, 3)
     x = np.array([[p, q, 0.0] for p in (0.5, 0.6, np.nan) for q in (0.0, 0.1, np.nan)])
     assert np.allclose(treeshap.shap_values(x, tabled), treeshap.shap_values(x, walked), atol=1e-12)
+
+
+def test_many_rows_of_a_large_tree_are_explained_by_its_parts(monkeypatch):
+    model = _grown(random.Random(7), 9, list("abcdefg"))
+    compiled = treeshap.compile_paths(trees._paths(model), model.features)
+    x = np.random.default_rng(7).random((5_000, 7))
+    x[::9, 3] = np.nan
+    walked = np.concatenate([treeshap.shap_values(x[i:i + 500], compiled) for i in range(0, len(x), 500)])
+    # A walk for every row takes many times the rows' number of steps; the parts are walked once.
+    walks, real = [], treeshap._walked
+    monkeypatch.setattr(treeshap, "_walked", lambda *a: walks.append(a[3][0]) or real(*a))
+    assert np.allclose(treeshap.shap_values(x, compiled), walked, atol=1e-12)
+    assert walks and max(walks) <= 1 << treeshap.PART_CHOICES
+
+
+def test_leaves_with_too_many_features_are_walked():
+    features = [f"f{i}" for i in range(12)]
+    leaves = [(float(i), [(f, 0.5, True, True, 0.5) for f in features[:i]] + [(f, 0.5, False, True, 0.5) for f in features[i:i + 1]])
+              for i in range(12, -1, -1)]
+    compiled = treeshap.compile_paths([leaves], features)
+    assert not compiled[0]["parts"]
+    x = np.random.default_rng(2).random((2_000, 12))
+    reached = np.where((x > 0.5).any(axis=1), (x > 0.5).argmax(axis=1), 12)
+    base = sum(value * 0.5 ** len(path) for value, path in leaves)
+    assert np.allclose(treeshap.shap_values(x, compiled).sum(axis=1) + base, reached)
+
+
+def test_batches_are_gathered_without_losing_rows():
+    found = list(treeshap.gathered(iter([[1] * 3, [], [2] * 4, [3]]), 5))
+    assert found == [[[1] * 3, [], [2] * 4], [[3]]] and not list(treeshap.gathered(iter([[]])))
