@@ -112,6 +112,14 @@ def test_training_partitions_grow_before_their_number_does():
     assert found == [1, 1, 3, 12, 13, 120]
 
 
+def test_no_training_partition_is_left_to_a_round_of_its_own(spark, monkeypatch):
+    assert [models.in_whole_rounds(n) for n in (1, 5, 12, 13, 24, 120)] == [1, 5, 12, 24, 24, 120]
+    monkeypatch.setattr(models, "TRAINING_PARTITION_ROWS", 10)
+    monkeypatch.setattr(models, "FULL_PARTITION_ROWS", 10)
+    rows = spark.range(130).withColumnRenamed("id", "sk_id_curr")
+    assert models.in_training_order(rows).rdd.getNumPartitions() == 24
+
+
 def test_deep_forests_keep_the_node_that_each_row_reached():
     assert models.classifier("random_forest", {})[0].getCacheNodeIds()
 
